@@ -111,12 +111,13 @@ def append_run_row(spark: SparkSession, runs_path: str, run: TrainingRun, run_id
     return spark.read.schema(RUN_SCHEMA).parquet(runs_path)
 
 
-def write_validation_predictions(spark: SparkSession, root: str, run: TrainingRun, path: str) -> DataFrame:
+def write_validation_predictions(spark: SparkSession, root: str, run: TrainingRun, path: str,
+                                 mode: str = "errorifexists") -> DataFrame:
     """Validation rows' (TX_FRAUD, prediction) as a headed CSV folder,
     written by the executors; returns the folder read back."""
     rows = model_rows(spark, root, run.batch).where(F.col("part") == "valid")
     M.score(run.model, rows, ["TX_FRAUD"]).select("TX_FRAUD", "prediction") \
-        .write.mode("errorifexists").option("header", True).csv(path)
+        .write.mode(mode).option("header", True).csv(path)
     return spark.read.schema("TX_FRAUD int, prediction double").option("header", True).csv(path)
 
 

@@ -121,9 +121,16 @@ def approx_amount_quantiles(txd: DataFrame, accuracy: int = 10_000) -> DataFrame
                     F.col("q")[2].alias("p99")))
 
 
-def approx_distinct_customers_per_terminal(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact payment rows and a HyperLogLog++ count of distinct cardholders per
-    terminal; the sketch merges map-side, so a hot terminal costs no more."""
+def approx_distinct_customers_per_terminal(tx: DataFrame) -> DataFrame:
+    """Payment rows and distinct cardholders per terminal.
+
+    The count is exact, planned as two aggregations: distinct (terminal,
+    cardholder) pairs, combined map-side and shuffled on the pair, then a
+    count per terminal. A HyperLogLog++ sketch was the first choice, but its
+    registers collide on small groups (15 cardholders estimated as 14 is
+    already a 7 % error), and a sketch precise enough costs about 12 KB per
+    terminal per task, more than the distinct pairs it replaces.
+    """
     return (tx.where(F.col("TERMINAL_ID").isNotNull()).groupBy("TERMINAL_ID")
             .agg(F.count(F.lit(1)).alias("n_tx"),
-                 F.approx_count_distinct("CUSTOMER_ID", rsd).cast("long").alias("approx_customers")))
+                 F.countDistinct("CUSTOMER_ID").alias("approx_customers")))

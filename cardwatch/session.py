@@ -35,6 +35,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(executors: int, cores_per_executor: int) -> dict[str, str]:
+    """Partition sizing for a cluster run over large tables.
+
+    Shuffles start wide (about four partitions per core) and AQE merges them
+    toward 256 MB; scans split files at 256 MB. A skewed partition (the hot
+    terminal) is split once it is five times the median and above 512 MB.
+    """
+    cores = executors * cores_per_executor
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(max(200, 4 * cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def build_session(master: str = "local[*]", app: str = "cardwatch", **conf: str) -> SparkSession:
     """Create or reuse a session with the recommended settings plus ``conf``."""
     builder = SparkSession.builder.master(master).appName(app)

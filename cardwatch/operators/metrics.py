@@ -51,8 +51,24 @@ def rule_confusion(df: DataFrame, by: list[str], label: str = "TX_FRAUD", score:
     return c.select(*by, "tp", "fp", "fn", "tn", precision.alias("precision"), recall.alias("recall"))
 
 
+def floor_edge(edges: Column, value: Column, max_size: int = 2048) -> Column:
+    """The largest element of the ascending array ``edges`` that is <= ``value``
+    (given edges[1] <= value), by a binary search of log2(max_size) steps."""
+    steps = max(1, (max_size - 1).bit_length())
+
+    def step(acc, _):
+        mid = F.floor((acc["lo"] + acc["hi"] + 1) / 2).cast("int")
+        up = F.element_at(edges, mid) <= value
+        return F.struct(F.when(up, mid).otherwise(acc["lo"]).alias("lo"),
+                        F.when(up, acc["hi"]).otherwise(mid - 1).alias("hi"))
+
+    start = F.struct(F.lit(1).alias("lo"), F.size(edges).alias("hi"))
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)
+    return F.element_at(edges, found["lo"])
+
+
 def binned_pr_area(df: DataFrame, by: list[str], label: str, score: str, bins: int = 1000,
-                   accuracy: int = 100_000) -> DataFrame:
+                   accuracy: int = 10_000) -> DataFrame:
     """Approximate area under the PR curve of a continuous score per group.
 
     For each threshold t (descending), the point (recall, precision) of
@@ -70,10 +86,9 @@ def binned_pr_area(df: DataFrame, by: list[str], label: str, score: str, bins: i
              .agg(F.array_sort(F.array_distinct(F.concat(F.array(F.min("s")),
                                                          F.percentile_approx("s", probs, accuracy))))
                   .alias("edges")))
-    # Each score falls to the largest edge at or below it; the lowest edge is
-    # the group minimum, so every score has one.
-    binned = (per_score.join(edges, by)
-              .withColumn("edge", F.element_at(F.filter("edges", lambda e: e <= F.col("s")), -1)))
+    # Each score falls to the largest edge at or below it (the lowest edge is
+    # the group minimum, so every score has one), found by binary search.
+    binned = per_score.join(edges, by).withColumn("edge", floor_edge(F.col("edges"), F.col("s")))
     counts = binned.groupBy(*by, "edge").agg(F.sum("p").alias("p"), F.sum("q").alias("q"))
     desc = Window.partitionBy(*by).orderBy(F.desc("edge"))
     cum = (counts.withColumn("tp", F.sum("p").over(desc.rowsBetween(Window.unboundedPreceding, 0)))

@@ -133,6 +133,42 @@ def run_training_job(spark: SparkSession, root: str, batch: str, out_root: str)
     return runs.where(F.col("run_id") == run_id)
 
 
+def train_batches(spark: SparkSession, root: str, batches: list[str], out_root: str, key_by_batch: bool = False,
+                  write_features: bool = False, parallel: int = 4) -> None:
+    """Training runs of several batches. Up to ``parallel`` batches are fitted
+    at once as concurrent Spark jobs, since one batch's fit rarely fills a
+    cluster; each writes only paths of its own (features, model, predictions).
+    The run rows are appended afterwards, one at a time in batch order, so a
+    run row exists only for a batch whose outputs are all written.
+
+    ``key_by_batch`` names the model and prediction paths by batch and
+    overwrites them, for jobs that must redo an interrupted batch; otherwise
+    each run gets a new run id and never overwrites."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from cardwatch.operators.enrich import FEATURE_COLUMNS
+
+    def one(batch: str):
+        run = train_evaluate(spark, root, batch)
+        run_id = batch if key_by_batch else uuid.uuid4().hex
+        mode = "overwrite" if key_by_batch else "errorifexists"
+        if write_features:
+            EN.batch_features(spark, root, batch).select(*FEATURE_COLUMNS) \
+                .write.mode(mode).parquet(f"{out_root}/features/{batch}")
+        model_path = f"{out_root}/models/{run_id}"
+        writer = run.model.write().overwrite() if key_by_batch else run.model.write()
+        writer.save(model_path)
+        write_validation_predictions(spark, root, run, f"{out_root}/predictions/{run_id}", mode=mode)
+        return run, run_id, model_path
+
+    if not batches:
+        return
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(batches)))) as pool:
+        done = list(pool.map(one, batches))
+    for run, run_id, model_path in done:
+        append_run_row(spark, f"{out_root}/runs", run, run_id, model_path)
+
+
 def train_evaluate_forest(spark: SparkSession, root: str, batch: str | None = None,
                           out_root: str | None = None) -> DataFrame:
     """Split, fit, score and report both PR areas for one batch."""
@@ -248,8 +284,7 @@ def weekly_retrain_backfill(spark: SparkSession, root: str, out_root: str | None
     todo = complete_batches(tables.batch_landings(spark, root)).join(done, "batch_name", "left_anti")
     # One small row per pending batch: each is a separate distributed fit.
     pending = sorted(r["batch_name"] for r in todo.select("batch_name").distinct().collect())
-    for batch in pending:
-        run_training_job(spark, root, batch, out_root)
+    train_batches(spark, root, pending, out_root)
     runs = spark.read.schema(RUN_SCHEMA).parquet(runs_path) if path_exists(spark, runs_path) \
         else spark.createDataFrame([], RUN_SCHEMA)
     return runs.where(F.col("batch_name").isin(pending) if pending else F.lit(False)).select(*RESULT_COLUMNS)

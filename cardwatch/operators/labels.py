@@ -122,17 +122,39 @@ def compromised_customer_matches(txd: DataFrame, draws: DataFrame,
     return rows.join(wins, cond).select(wins["week_start"], wins["window_day"], rows["TRANSACTION_ID"])
 
 
+def lowest_fraction(rows: DataFrame, group: list[str], draw, tiebreak: str, denominator: int = 3,
+                    buckets: int = 1 << 16) -> DataFrame:
+    """Exactly floor(n / denominator) rows of each group, those with the
+    lowest ``draw`` (ties by ``tiebreak``), without sorting a whole group.
+
+    The draw is uniform in (0, 1), so a histogram of ``buckets`` equal slices
+    per group (a hash aggregate, combined map-side) locates the slice where
+    the lowest k rows end: rows in lower slices are taken whole, and only the
+    rows of that one slice, about n / buckets of the group, are ranked. A
+    group holding a third of all rows is therefore never sorted in one task.
+    """
+    cand = rows.withColumn("_u", draw).withColumn("_b", F.floor(F.col("_u") * F.lit(buckets)).cast("long"))
+    hist = cand.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    hist = (hist.withColumn("_cum", F.sum("_c").over(upto))
+            .withColumn("_k", F.floor(F.sum("_c").over(Window.partitionBy(*group)) / F.lit(denominator))))
+    cut = (hist.where((F.col("_cum") - F.col("_c") < F.col("_k")) & (F.col("_k") <= F.col("_cum")))
+           .select(*group, F.col("_b").alias("_edge"), (F.col("_k") - F.col("_cum") + F.col("_c")).alias("_r")))
+    marked = cand.join(cut, group)
+    below = marked.where(F.col("_b") < F.col("_edge"))
+    order = Window.partitionBy(*group).orderBy("_u", tiebreak)
+    at_edge = (marked.where(F.col("_b") == F.col("_edge"))
+               .withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= F.col("_r")).drop("_rn"))
+    return below.unionByName(at_edge).drop("_u", "_b", "_edge", "_r")
+
+
 def one_third_pick_sample(matches: DataFrame, denominator: int = 3, salt: str = "pick") -> DataFrame:
     """Exactly floor(n / denominator) candidates of each (week, window day),
-    without replacement: the lowest ``keyed_uniform(salt, date, id)``."""
-    grp = Window.partitionBy("week_start", "window_day")
-    order = grp.orderBy("u", "TRANSACTION_ID")
+    without replacement: the lowest ``keyed_uniform(salt, date, id)``, ties by
+    lower id."""
     draw = keyed_uniform(F.lit(salt), F.date_add("week_start", "window_day"), F.col("TRANSACTION_ID"))
-    ranked = (matches.withColumn("u", draw)
-              .withColumn("n", F.count(F.lit(1)).over(grp))
-              .withColumn("rn", F.row_number().over(order)))
-    return (ranked.where(F.col("rn") <= F.floor(F.col("n") / F.lit(denominator)))
-            .select("week_start", "window_day", "TRANSACTION_ID"))
+    picked = lowest_fraction(matches, ["week_start", "window_day"], draw, "TRANSACTION_ID", denominator)
+    return picked.select("week_start", "window_day", "TRANSACTION_ID")
 
 
 def pick_counts(sample: DataFrame) -> DataFrame:

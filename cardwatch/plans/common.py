@@ -1,5 +1,5 @@
 """Helpers shared by the jobs: reading the landed tables under a root folder,
-the SQL fragments of the reference queries, and write-then-read sinks."""
+the SQL fragments of the expected-result queries, and write-then-read sinks."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwatch.functions.keyed import keyed_uniform_sql
 from cardwatch.sources import tables
 
-# --- SQL fragments (DuckDB) used by the reference queries of the jobs -----
+# --- SQL fragments (DuckDB) used by the expected-result queries -----
 FIRST_START_SQL = "DATE '2018-06-17'"
 TXD_SQL = "txd AS (SELECT DISTINCT * FROM card_transactions)"
 

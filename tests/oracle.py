@@ -1,4 +1,4 @@
-"""Comparison of a job's rows with its reference SQL run by DuckDB over the
+"""Comparison of a job's rows with its expected-result SQL run by DuckDB over the
 same Parquet tables (registered as views under their table names)."""
 
 from __future__ import annotations
@@ -75,10 +75,10 @@ def compare(spark_df, root: str, sql: str) -> tuple[bool, str]:
     cols = list(got.columns)
     missing = [c for c in cols if c not in want.columns]
     if missing:
-        return False, f"reference lacks columns {missing}"
+        return False, f"expected rows lack columns {missing}"
     a, b = rows_of(got, cols), rows_of(want, cols)
     if len(a) != len(b):
-        return False, f"{len(a)} rows, reference {len(b)}"
+        return False, f"{len(a)} rows, expected {len(b)}"
     for x, y in zip(a, b):
         if not all(_close(p, q) for p, q in zip(x, y)):
             return False, f"first difference: {x} vs {y}"

@@ -116,3 +116,18 @@ def test_approx_distinct_within_five_percent(spark, data_dir):
            .where((F.col("n_tx") != F.col("n")) | (F.abs(F.col("approx_customers") - F.col("d")) > 0.05 * F.col("d"))
                   | F.col("n_tx").isNull() | F.col("n").isNull()))
     assert bad.count() == 0
+
+
+def test_lowest_fraction_equals_sorting(spark):
+    from cardwatch.operators.labels import lowest_fraction
+    rnd = random.Random(5)
+    # Two groups, one large; a coarse draw with ties so the tiebreak matters.
+    rows = [(g, i, round(rnd.random(), 3)) for g, n in [("big", 5000), ("small", 7)] for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, id bigint, d double")
+    for buckets in (4, 1 << 16):
+        got = {(r["g"], r["id"]) for r in lowest_fraction(df, ["g"], F.col("d"), "id", 3, buckets).collect()}
+        want = set()
+        for g in ("big", "small"):
+            members = sorted((d, i) for gg, i, d in rows if gg == g)
+            want |= {(g, i) for _, i in members[: len(members) // 3]}
+        assert got == want

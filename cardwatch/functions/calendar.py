@@ -67,3 +67,13 @@ def ntz_to_instant(ts: Column) -> Column:
 def instant_to_ntz(ts: Column) -> Column:
     """Inverse of ``ntz_to_instant``."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+
+
+def seconds_after(start, seconds: Column) -> Column:
+    """The timestamp ``seconds`` after midnight of the date ``start``."""
+    return F.timestamp_add("SECOND", seconds, _date(start).cast("timestamp_ntz"))
+
+
+def day_second_offset(day: Column, second_of_day: Column) -> Column:
+    """Seconds since the batch start of second ``second_of_day`` on day ``day``."""
+    return day.cast("long") * F.lit(86400) + second_of_day.cast("long")

@@ -68,25 +68,35 @@ def timestamp_offset_check(txd: DataFrame) -> DataFrame:
                       F.coalesce(day_ok, F.lit(False)).alias("day_ok"))
 
 
-def chronological_ids(txd: DataFrame, start: str = FIRST_START, days: int = BATCH_DAYS) -> DataFrame:
-    """Dense ids 0..n-1 per event week in (TX_DATETIME, TRANSACTION_ID) order.
+def number_chronologically(rows: DataFrame, tiebreak: list[str], start: str = FIRST_START,
+                           days: int = BATCH_DAYS) -> DataFrame:
+    """Adds ``week_start`` and ``new_id``: dense ids 0..n-1 per ``days``-long
+    batch in (TX_DATETIME, *tiebreak) order; ``tiebreak`` must make the order
+    total.
 
-    A window over a whole week would run in one task. Instead rows are
+    A window over a whole batch would run in one task. Instead rows are
     numbered inside minute buckets, and each bucket is offset by the count of
-    the week's earlier buckets. The bucket-count table is bounded by the
+    the batch's earlier buckets. The bucket-count table is bounded by the
     calendar (10,080 minutes a week), not by the data.
     """
-    rows = (txd.select("TRANSACTION_ID", "TX_DATETIME")
-            .withColumn("week_start", week_start(F.col("TX_DATETIME"), start, days))
-            .withColumn("bucket", F.date_trunc("minute", F.col("TX_DATETIME"))))
-    counts = rows.groupBy("week_start", "bucket").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("week_start").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("week_start", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    inner = Window.partitionBy("week_start", "bucket").orderBy("TX_DATETIME", "TRANSACTION_ID")
-    numbered = rows.withColumn("rn", F.row_number().over(inner))
-    return (numbered.join(offsets, ["week_start", "bucket"])
-            .select("TRANSACTION_ID", "week_start",
-                    (F.col("offset") + F.col("rn") - F.lit(1)).cast("long").alias("new_id")))
+    rows = (rows.withColumn("week_start", week_start(F.col("TX_DATETIME"), start, days))
+            .withColumn("_bucket", F.date_trunc("minute", F.col("TX_DATETIME"))))
+    counts = rows.groupBy("week_start", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("week_start").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("week_start", "_bucket",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inner = Window.partitionBy("week_start", "_bucket").orderBy("TX_DATETIME", *tiebreak)
+    numbered = rows.withColumn("_rn", F.row_number().over(inner))
+    return (numbered.join(offsets, ["week_start", "_bucket"])
+            .withColumn("new_id", (F.col("_offset") + F.col("_rn") - F.lit(1)).cast("long"))
+            .drop("_bucket", "_offset", "_rn"))
+
+
+def chronological_ids(txd: DataFrame, start: str = FIRST_START, days: int = BATCH_DAYS) -> DataFrame:
+    """Dense ids 0..n-1 per event week in (TX_DATETIME, TRANSACTION_ID) order."""
+    rows = txd.select("TRANSACTION_ID", "TX_DATETIME")
+    return number_chronologically(rows, ["TRANSACTION_ID"], start, days).select("TRANSACTION_ID", "week_start",
+                                                                                "new_id")
 
 
 def complete_batches(landings: DataFrame, files: list[str] = LANDED_FILES) -> DataFrame:

@@ -1,37 +1,120 @@
-"""Repeatable synthetic profile attributes for every id of a keyed table, with
-the payment simulator's distributions, for load-test and training tables at
-cluster scale. Each value is a pure function of (table seed, column, id)."""
+"""Repeatable synthetic tables with the payment simulator's distributions, for
+load-test and training tables at cluster scale.
+
+Every value is a pure function of a seed, a name and the row's key (see
+``keyed_uniform``), so results do not depend on partitioning, reruns or the
+number of executors, and no random stream has to be shared between tasks.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.functions.calendar import day_second_offset, seconds_after
 from cardwatch.functions.keyed import keyed_uniform
 
 CUSTOMER_SEED = 0
 TERMINAL_SEED = 1
+# Uniform ranges (lo, hi) of the simulator's profile attributes.
+CUSTOMER_SPEC = {"x_customer_id": (0.0, 100.0), "y_customer_id": (0.0, 100.0), "mean_amount": (5.0, 100.0),
+                 "mean_nb_tx_per_day": (0.0, 4.0)}
+TERMINAL_SPEC = {"x_terminal_id": (0.0, 100.0), "y_terminal_id": (0.0, 100.0)}
+# Time of day ~ N(43200, 20000) seconds, kept only strictly inside the day.
+TIME_MEAN, TIME_STD = 43200.0, 20000.0
+# Poisson terms summed for the daily count; rates stay below 4, where 30
+# terms leave a tail probability below 1e-16.
+POISSON_TERMS = 30
+
+
+def seeded_attributes(ids: DataFrame, key: str, spec: dict[str, tuple[float, float]], seed: int) -> DataFrame:
+    """One row per distinct non-null ``key`` with, per column of ``spec``,
+    ``lo + (hi - lo) * keyed_uniform(seed, column, key)``."""
+    cols = [(F.lit(lo) + F.lit(hi - lo) * keyed_uniform(F.lit(seed), F.lit(name), F.col(key))).alias(name)
+            for name, (lo, hi) in spec.items()]
+    return ids.select(key).where(F.col(key).isNotNull()).distinct().select(key, *cols)
 
 
 def seeded_customer_profiles(ids: DataFrame, key: str = "CUSTOMER_ID", seed: int = CUSTOMER_SEED) -> DataFrame:
     """x, y ~ U(0, 100); mean_amount ~ U(5, 100); std = mean / 2;
     mean_nb_tx_per_day ~ U(0, 4)."""
-    def v(name: str):
-        return keyed_uniform(F.lit(seed), F.lit(name), F.col(key))
-    mean = F.lit(5.0) + F.lit(95.0) * v("mean_amount")
-    return (ids.select(key).where(F.col(key).isNotNull()).distinct()
-            .select(key,
-                    (F.lit(100.0) * v("x_customer_id")).alias("x_customer_id"),
-                    (F.lit(100.0) * v("y_customer_id")).alias("y_customer_id"),
-                    mean.alias("mean_amount"),
-                    (mean / 2).alias("std_amount"),
-                    (F.lit(4.0) * v("mean_nb_tx_per_day")).alias("mean_nb_tx_per_day")))
+    rows = seeded_attributes(ids, key, CUSTOMER_SPEC, seed)
+    return rows.select(key, "x_customer_id", "y_customer_id", "mean_amount",
+                       (F.col("mean_amount") / 2).alias("std_amount"), "mean_nb_tx_per_day")
 
 
 def seeded_terminal_profiles(ids: DataFrame, key: str = "TERMINAL_ID", seed: int = TERMINAL_SEED) -> DataFrame:
     """x, y ~ U(0, 100)."""
-    def v(name: str):
-        return keyed_uniform(F.lit(seed), F.lit(name), F.col(key))
-    return (ids.select(key).where(F.col(key).isNotNull()).distinct()
-            .select(key, (F.lit(100.0) * v("x_terminal_id")).alias("x_terminal_id"),
-                    (F.lit(100.0) * v("y_terminal_id")).alias("y_terminal_id")))
+    return seeded_attributes(ids, key, TERMINAL_SPEC, seed)
+
+
+def poisson_count(rate: Column, u: Column, terms: int = POISSON_TERMS) -> Column:
+    """Inverse-CDF Poisson draw: the number of k whose CDF P(X <= k) is below
+    ``u``, summing the pmf term by term inside one higher-order aggregate."""
+    start = F.struct(F.exp(-rate).alias("p"), F.exp(-rate).alias("cdf"), F.lit(0).alias("n"))
+
+    def step(acc, k):
+        below = F.when(acc["cdf"] < u, 1).otherwise(0)
+        p = acc["p"] * rate / (k + F.lit(1))
+        return F.struct(p.alias("p"), (acc["cdf"] + p).alias("cdf"), (acc["n"] + below).alias("n"))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(terms - 1)), start, step)["n"]
+
+
+def standard_normal(u1: Column, u2: Column) -> Column:
+    """Box-Muller: a N(0, 1) value from two uniforms in (0, 1)."""
+    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+
+
+def round_cents(x: Column) -> Column:
+    """Half-up rounding to two decimals: floor(x * 100 + 0.5) / 100."""
+    return F.floor(x * F.lit(100) + F.lit(0.5)) / F.lit(100.0)
+
+
+def expand_events(profiles: DataFrame, lists: DataFrame, start: str, days: int = 7, seed: int = 0) -> DataFrame:
+    """A batch of payments simulated from cardholder profiles.
+
+    Per cardholder and day (dates from ``start``): a Poisson(mean_nb_tx_per_day)
+    number of payments. Each has a second of day ~ N(43200, 20000), truncated,
+    and discarded (not redrawn) unless strictly inside the day; an amount ~
+    N(mean_amount, std_amount), replaced by U(0, 2 * mean_amount) when
+    negative, rounded to cents; and a terminal drawn uniformly from the
+    cardholder's reachable list (none reachable: no payment). Every draw is
+    keyed on (seed, purpose, cardholder, date, payment number).
+
+    Returns payment rows without ids or labels; (CUSTOMER_ID, TX_TIME_DAYS,
+    ``event_no``) is unique, the tiebreak for chronological numbering.
+    """
+    day_list = F.sequence(F.lit(0), F.lit(days - 1))
+    cust = (profiles.where(F.col("mean_nb_tx_per_day").isNotNull() & F.col("mean_amount").isNotNull()
+                           & F.col("std_amount").isNotNull())
+            .join(lists.where(F.col("nb_terminals") > 0), "CUSTOMER_ID")
+            .select("CUSTOMER_ID", "mean_amount", "std_amount", "mean_nb_tx_per_day", "available_terminals",
+                    "nb_terminals", F.explode(day_list).alias("day")))
+    date = F.date_add(F.lit(start).cast("date"), F.col("day"))
+
+    def u(purpose: str, *extra) -> Column:
+        return keyed_uniform(F.lit(seed), F.lit(purpose), F.col("CUSTOMER_ID"), date, *extra)
+
+    counted = cust.withColumn("n", poisson_count(F.col("mean_nb_tx_per_day"), u("count")))
+    # sequence(1, 0) would count down, so days without payments are dropped first.
+    events = (counted.where(F.col("n") > 0)
+              .withColumn("i", F.explode(F.sequence(F.lit(1), F.col("n")))))
+    i = F.col("i")
+    second = F.floor(F.lit(TIME_MEAN) + F.lit(TIME_STD) * standard_normal(u("time1", i), u("time2", i)))
+    drawn = F.col("mean_amount") + F.col("std_amount") * standard_normal(u("amount1", i), u("amount2", i))
+    amount = round_cents(F.when(drawn < 0, F.lit(2.0) * F.col("mean_amount") * u("amount3", i)).otherwise(drawn))
+    pick = (F.lit(1) + F.floor(u("terminal", i) * F.col("nb_terminals"))).cast("int")
+    timed = (events.withColumn("second", second.cast("long"))
+             .where((F.col("second") > 0) & (F.col("second") < 86400)))
+    offset = day_second_offset(F.col("day"), F.col("second"))
+    return timed.select(
+        seconds_after(start, offset).alias("TX_DATETIME"),
+        "CUSTOMER_ID",
+        F.element_at("available_terminals", pick).alias("TERMINAL_ID"),
+        amount.alias("TX_AMOUNT"),
+        offset.alias("TX_TIME_SECONDS"),
+        F.col("day").cast("int").alias("TX_TIME_DAYS"),
+        i.cast("int").alias("event_no"))

@@ -15,7 +15,7 @@ from cardwatch.operators import enrich as E
 from cardwatch.operators import model as M
 from cardwatch.operators import synthetic as S
 from cardwatch.plans import common as C
-from cardwatch.session import new_run_dir
+from cardwatch.session import new_run_dir, shared_dir
 
 ENRICH_COLUMNS = ["TRANSACTION_ID", "batch_name", "TX_DATETIME", "CUSTOMER_ID", "TERMINAL_ID", "TX_AMOUNT",
                   "TX_FRAUD", "x_customer_id", "y_customer_id", "mean_amount", "std_amount", "mean_nb_tx_per_day",
@@ -80,6 +80,15 @@ def write_batch_feature_table(features: DataFrame, out_root: str, batch: str) ->
     return C.write_parquet(features.select(*E.FEATURE_COLUMNS), f"{out_root}/{batch}")
 
 
+def read_batch_feature_table(spark: SparkSession, out_root: str, batch: str) -> DataFrame:
+    """One batch's training table as written by ``write_batch_feature_table``."""
+    from cardwatch.sources.tables import CUSTOMERS, TERMINALS
+    schema = ("TX_AMOUNT double, TX_FRAUD int, "
+              + ", ".join(f"{c} double" for c in CUSTOMERS.fieldNames()[1:] + TERMINALS.fieldNames()[1:])
+              + ", day_of_week int, hour int")
+    return spark.read.schema(schema).parquet(f"{out_root}/{batch}")
+
+
 def batch_feature_table(spark: SparkSession, root: str, batch: str | None = None,
                         out_root: str | None = None) -> DataFrame:
     """One landed batch as the eleven-column training table, written as
@@ -186,3 +195,33 @@ SELECT TERMINAL_ID,
        100 * {C.u_sql("1", "'y_terminal_id'", "TERMINAL_ID")} AS y_terminal_id
 FROM (SELECT DISTINCT TERMINAL_ID FROM terminal_profiles WHERE TERMINAL_ID IS NOT NULL)
 """
+
+
+def synthetic_transactions(spark: SparkSession, root: str, start: str = "2018-06-17", days: int = 7,
+                           seed: int = 0, r: float = 5.0) -> DataFrame:
+    """A labelled week of simulated payments for every cardholder id landed in
+    the profile tables, built entirely on Spark: repeatable profile attributes
+    and terminal locations for the landed ids, terminals within reach, Poisson
+    daily payments with simulated time, amount and terminal, chronological
+    ids from 0, then the three fraud rules (amounts of picked payments
+    inflated). For load tests and training tables at cluster scale."""
+    from cardwatch.functions.calendar import batch_name_of
+    from cardwatch.operators import labels as L
+    from cardwatch.operators.batches import number_chronologically
+    from cardwatch.operators.spatial import customer_terminal_lists
+
+    cust = S.seeded_customer_profiles(C.customers(spark, root))
+    term = S.seeded_terminal_profiles(C.terminals(spark, root))
+    events = S.expand_events(cust, customer_terminal_lists(cust, term, r), start, days, seed)
+    numbered = number_chronologically(events, ["CUSTOMER_ID", "event_no"], start, days)
+    tx = numbered.select(F.col("new_id").alias("TRANSACTION_ID"), "TX_DATETIME", "CUSTOMER_ID", "TERMINAL_ID",
+                         "TX_AMOUNT", "TX_TIME_SECONDS", "TX_TIME_DAYS",
+                         batch_name_of(F.col("week_start"), days).alias("batch_name"))
+    # The rules read the simulated payments several times: store them once in
+    # the shared checkpoint folder and continue from the stored rows.
+    shared_dir(spark)
+    tx = tx.checkpoint()
+    labelled = L.label_frauds(L.rule_flags(tx, term, cust))
+    return (tx.drop("TX_AMOUNT").join(labelled.drop("week_start"), "TRANSACTION_ID")
+            .select("TRANSACTION_ID", "TX_DATETIME", "CUSTOMER_ID", "TERMINAL_ID", "TX_AMOUNT", "TX_TIME_SECONDS",
+                    "TX_TIME_DAYS", "TX_FRAUD", "TX_FRAUD_SCENARIO", "batch_name"))

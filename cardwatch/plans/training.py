@@ -70,6 +70,19 @@ def with_split(features: DataFrame, seed: int = SPLIT_SEED, weight: float = TRAI
     return features.withColumn("part", F.when(draw < F.lit(weight), "train").otherwise("valid"))
 
 
+def split(df: DataFrame, weights: tuple[float, float] = (TRAIN_WEIGHT, 1 - TRAIN_WEIGHT), seed: int = SPLIT_SEED,
+          key: str | None = "TRANSACTION_ID") -> tuple[DataFrame, DataFrame]:
+    """Training and validation parts. With a ``key`` the split is keyed and
+    does not depend on partitioning; without one it falls back to
+    ``randomSplit``, whose parts change with the input partitioning."""
+    if key is None:
+        first, second = df.randomSplit(list(weights), seed)
+        return first, second
+    draw = keyed_uniform(F.lit(seed), F.col(key))
+    cut = F.lit(weights[0] / sum(weights))
+    return df.where(draw < cut), df.where(draw >= cut)
+
+
 def model_rows(spark: SparkSession, root: str, batch: str) -> DataFrame:
     """Batch ``batch``'s feature rows usable by the model, with the split."""
     return with_split(without_null_features(EN.batch_features(spark, root, batch)))

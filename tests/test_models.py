@@ -71,3 +71,36 @@ def test_backfill_trains_only_missing_batches_once(spark, root, scratch):
     first = TR.weekly_retrain_backfill(spark, root, out_root=scratch).collect()
     again = TR.weekly_retrain_backfill(spark, root, out_root=scratch).collect()
     assert len(first) >= 1 and again == []
+
+
+def test_grouped_area_equals_ml_evaluator(spark):
+    import random
+
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    rnd = random.Random(9)
+    rows = [(g, float(rnd.random() < 0.2), float(rnd.random() < 0.3)) for g in ("a", "b") for _ in range(400)]
+    df = spark.createDataFrame(rows, "g string, y double, p double")
+    ours = {r["g"]: r["area_under_pr"] for r in MT.hard_pr_area(df, ["g"], "y", "p").collect()}
+    ev = BinaryClassificationEvaluator(labelCol="y", rawPredictionCol="p", metricName="areaUnderPR")
+    for g in ("a", "b"):
+        assert ours[g] == pytest.approx(ev.evaluate(df.where(F.col("g") == g)), rel=1e-9)
+
+
+def test_forest_beats_prevalence_on_separable_rows(spark):
+    import random
+
+    from cardwatch.operators import model as M
+    rnd = random.Random(4)
+    rows = []
+    for i in range(2000):
+        amount = rnd.uniform(5, 400)
+        rows.append((i, amount, 1 if amount > 220 else 0, *[rnd.uniform(0, 100) for _ in range(7)],
+                     rnd.randint(1, 7), rnd.randint(0, 23)))
+    cols = ["TRANSACTION_ID", "TX_AMOUNT", "TX_FRAUD", "x_customer_id", "y_customer_id", "mean_amount",
+            "std_amount", "mean_nb_tx_per_day", "x_terminal_id", "y_terminal_id", "day_of_week", "hour"]
+    df = spark.createDataFrame(rows, cols)
+    model = M.fit_forest(df)
+    scored = M.score(model, df, ["TX_FRAUD"]).withColumn("g", F.lit("all"))
+    area = MT.hard_pr_area(scored, ["g"], "TX_FRAUD", "prediction").collect()[0]["area_under_pr"]
+    prevalence = df.agg(F.avg("TX_FRAUD")).collect()[0][0]
+    assert area > 0.95 > prevalence

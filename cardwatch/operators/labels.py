@@ -92,34 +92,50 @@ def daily_compromise_draws(tx: DataFrame, terminals: DataFrame, customers: DataF
     return t.unionByName(c)
 
 
-def compromised_terminal_flags(txd: DataFrame, draws: DataFrame,
-                               days: int = TERMINAL_WINDOW_DAYS) -> DataFrame:
-    """``terminal_fraud`` per distinct payment: some terminal window of its week
-    for its terminal has window_day <= day < window_day + days.
+def _windows(draws: DataFrame, kind: str) -> DataFrame:
+    """The draws of one kind. Their size is bounded by the calendar (n per
+    window date, at most MAX_WINDOW_DATES dates), so they are broadcast."""
+    return F.broadcast(draws.where(F.col("kind") == kind))
+
 
-    The windows are first gathered per (week, terminal), a table the size of
-    the draws, so the payments join a unique key and are never duplicated.
+def with_terminal_flag(txd: DataFrame, draws: DataFrame, days: int = TERMINAL_WINDOW_DAYS) -> DataFrame:
+    """``txd`` with its event week, day and ``terminal_fraud``: some terminal
+    window of its week for its terminal has window_day <= day < window_day + days.
+
+    The windows are gathered per (week, terminal) first, so each payment
+    meets at most one row and is never duplicated.
     """
-    wins = (draws.where(F.col("kind") == "terminal")
-            .groupBy("week_start", F.col("key_id").alias("TERMINAL_ID"))
-            .agg(F.collect_set("window_day").alias("window_days")))
+    wins = F.broadcast(_windows(draws, "terminal")
+                       .groupBy("week_start", F.col("key_id").alias("TERMINAL_ID"))
+                       .agg(F.collect_set("window_day").alias("window_days")))
     rows = with_week(txd).join(wins, ["week_start", "TERMINAL_ID"], "left")
     hit = F.exists(F.coalesce("window_days", F.array().cast("array<int>")),
                    lambda wd: (wd <= F.col("day")) & (F.col("day") < wd + F.lit(days)))
-    return rows.select("TRANSACTION_ID", "week_start",
-                       F.when(hit, 1).otherwise(0).cast("int").alias("terminal_fraud"))
+    return rows.withColumn("terminal_fraud", F.when(hit, 1).otherwise(0).cast("int")).drop("window_days")
+
+
+def compromised_terminal_flags(txd: DataFrame, draws: DataFrame,
+                               days: int = TERMINAL_WINDOW_DAYS) -> DataFrame:
+    """``terminal_fraud`` per distinct payment (see ``with_terminal_flag``)."""
+    return with_terminal_flag(txd, draws, days).select("TRANSACTION_ID", "week_start", "terminal_fraud")
 
 
-def compromised_customer_matches(txd: DataFrame, draws: DataFrame,
+def compromised_customer_matches(tx: DataFrame, draws: DataFrame,
                                  days: int = CUSTOMER_WINDOW_DAYS) -> DataFrame:
     """One row per (cardholder window, payment of that cardholder in the same
-    week with window_day <= day < window_day + days)."""
-    wins = (draws.where(F.col("kind") == "customer")
+    week with window_day <= day < window_day + days).
+
+    ``tx`` may hold repeated rows: the payments meet the broadcast windows in
+    a map-side join and only the matched rows are de-duplicated, so the full
+    payment table is not shuffled here.
+    """
+    wins = (_windows(draws, "customer")
             .select("week_start", "window_day", F.col("key_id").alias("CUSTOMER_ID")))
-    rows = with_week(txd).select("week_start", "CUSTOMER_ID", "day", "TRANSACTION_ID")
+    rows = with_week(tx).select("week_start", "CUSTOMER_ID", "day", "TRANSACTION_ID")
     cond = ((rows["week_start"] == wins["week_start"]) & (rows["CUSTOMER_ID"] == wins["CUSTOMER_ID"])
             & (wins["window_day"] <= rows["day"]) & (rows["day"] < wins["window_day"] + F.lit(days)))
-    return rows.join(wins, cond).select(wins["week_start"], wins["window_day"], rows["TRANSACTION_ID"])
+    return (rows.join(wins, cond).select(wins["week_start"], wins["window_day"], rows["TRANSACTION_ID"])
+            .dropDuplicates())
 
 
 def lowest_fraction(rows: DataFrame, group: list[str], draw, tiebreak: str, denominator: int = 3,
@@ -169,16 +185,19 @@ def inflate_amounts(txd: DataFrame, picks: DataFrame, factor: float = INFLATION_
                        (F.col("TX_AMOUNT") * F.pow(F.lit(factor), n)).alias("TX_AMOUNT"))
 
 
-def rule_flags(txd: DataFrame, terminals: DataFrame, customers: DataFrame,
+def rule_flags(tx: DataFrame, terminals: DataFrame, customers: DataFrame,
                limit: float = AMOUNT_LIMIT) -> DataFrame:
     """Per distinct payment: week_start, the given amount, ``rule1``,
-    ``terminal_fraud`` and ``picks`` - everything the three rules decide on."""
-    draws = daily_compromise_draws(txd, terminals, customers)
-    term = compromised_terminal_flags(txd, draws)
-    picks = pick_counts(one_third_pick_sample(compromised_customer_matches(txd, draws)))
-    return (txd.select("TRANSACTION_ID", "TX_AMOUNT")
-            .join(term, "TRANSACTION_ID")
-            .join(picks, "TRANSACTION_ID", "left")
+    ``terminal_fraud`` and ``picks`` - everything the three rules decide on.
+
+    ``tx`` may hold repeated rows. The payment table is de-duplicated
+    (shuffled) once; the window dates and the rule-3 candidates come from
+    map-side passes over the raw rows.
+    """
+    draws = daily_compromise_draws(tx, terminals, customers)
+    picks = pick_counts(one_third_pick_sample(compromised_customer_matches(tx, draws)))
+    flagged = with_terminal_flag(tx.dropDuplicates(["TRANSACTION_ID"]), draws)
+    return (flagged.join(picks, "TRANSACTION_ID", "left")
             .select("TRANSACTION_ID", "week_start", "TX_AMOUNT",
                     F.coalesce(F.col("TX_AMOUNT") > F.lit(limit), F.lit(False)).alias("rule1"),
                     "terminal_fraud",

@@ -12,10 +12,6 @@ from cardwatch.plans import common as C
 from cardwatch.session import new_run_dir
 
 
-def _txd(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_transactions(C.tx(spark, root))
-
-
 def label_amount_threshold(spark: SparkSession, root: str, limit: float = L.AMOUNT_LIMIT) -> DataFrame:
     """Rule 1 on every payment row (repeats kept)."""
     return L.label_amount_threshold(C.tx(spark, root), limit)
@@ -29,7 +25,7 @@ FROM card_transactions
 
 def daily_compromise_draws(spark: SparkSession, root: str) -> DataFrame:
     """Two terminals and three cardholders drawn per window date."""
-    return L.daily_compromise_draws(_txd(spark, root), C.terminals(spark, root), C.customers(spark, root))
+    return L.daily_compromise_draws(C.tx(spark, root), C.terminals(spark, root), C.customers(spark, root))
 
 
 _DRAWS_SQL = f"""{C.TXD_SQL},
@@ -56,9 +52,9 @@ DAILY_COMPROMISE_DRAWS_SQL = f"WITH {_DRAWS_SQL}\nSELECT * FROM draws"
 
 def compromised_terminal_flags(spark: SparkSession, root: str) -> DataFrame:
     """Rule 2 flag per distinct payment."""
-    txd = _txd(spark, root)
-    draws = L.daily_compromise_draws(txd, C.terminals(spark, root), C.customers(spark, root))
-    return L.compromised_terminal_flags(txd, draws)
+    tx = C.tx(spark, root)
+    draws = L.daily_compromise_draws(tx, C.terminals(spark, root), C.customers(spark, root))
+    return L.compromised_terminal_flags(distinct_transactions(tx), draws)
 
 
 _FLAGS_SQL = _DRAWS_SQL + """,
@@ -76,9 +72,9 @@ COMPROMISED_TERMINAL_FLAGS_SQL = f"WITH {_FLAGS_SQL}\nSELECT * FROM tflag"
 
 def compromised_customer_matches(spark: SparkSession, root: str) -> DataFrame:
     """Rule 3 candidates: (cardholder window, payment in its 14 days)."""
-    txd = _txd(spark, root)
-    draws = L.daily_compromise_draws(txd, C.terminals(spark, root), C.customers(spark, root))
-    return L.compromised_customer_matches(txd, draws)
+    tx = C.tx(spark, root)
+    draws = L.daily_compromise_draws(tx, C.terminals(spark, root), C.customers(spark, root))
+    return L.compromised_customer_matches(tx, draws)
 
 
 COMPROMISED_CUSTOMER_MATCHES_SQL = f"WITH {_FLAGS_SQL}\nSELECT * FROM matches"
@@ -86,9 +82,9 @@ COMPROMISED_CUSTOMER_MATCHES_SQL = f"WITH {_FLAGS_SQL}\nSELECT * FROM matches"
 
 def one_third_pick_sample(spark: SparkSession, root: str) -> DataFrame:
     """A third of each window day's candidates, without replacement."""
-    txd = _txd(spark, root)
-    draws = L.daily_compromise_draws(txd, C.terminals(spark, root), C.customers(spark, root))
-    return L.one_third_pick_sample(L.compromised_customer_matches(txd, draws))
+    tx = C.tx(spark, root)
+    draws = L.daily_compromise_draws(tx, C.terminals(spark, root), C.customers(spark, root))
+    return L.one_third_pick_sample(L.compromised_customer_matches(tx, draws))
 
 
 _SAMPLE_SQL = _FLAGS_SQL + f""",
@@ -109,10 +105,10 @@ ONE_THIRD_PICK_SAMPLE_SQL = f"WITH {_SAMPLE_SQL}\nSELECT * FROM sample"
 
 def inflate_picked_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Amount x 5 per pick, per distinct payment."""
-    txd = _txd(spark, root)
-    draws = L.daily_compromise_draws(txd, C.terminals(spark, root), C.customers(spark, root))
-    picks = L.pick_counts(L.one_third_pick_sample(L.compromised_customer_matches(txd, draws)))
-    return L.inflate_amounts(txd, picks)
+    tx = C.tx(spark, root)
+    draws = L.daily_compromise_draws(tx, C.terminals(spark, root), C.customers(spark, root))
+    picks = L.pick_counts(L.one_third_pick_sample(L.compromised_customer_matches(tx, draws)))
+    return L.inflate_amounts(distinct_transactions(tx), picks)
 
 
 INFLATE_PICKED_AMOUNTS_SQL = f"""WITH {_SAMPLE_SQL}
@@ -124,7 +120,7 @@ def label_frauds(spark: SparkSession, root: str, out_root: str | None = None) ->
     """All three rules on every week; the labelled weeks are written as
     landed batches (partitioned by the week's batch name)."""
     out_root = out_root or new_run_dir(spark, "label_frauds")
-    flags = L.rule_flags(_txd(spark, root), C.terminals(spark, root), C.customers(spark, root))
+    flags = L.rule_flags(C.tx(spark, root), C.terminals(spark, root), C.customers(spark, root))
     labelled = L.label_frauds(flags).withColumn("batch_name", batch_name_of(F.col("week_start")))
     stored = C.write_parquet(labelled.drop("week_start"), f"{out_root}/labelled", ["batch_name"])
     return stored.select("TRANSACTION_ID", "TX_AMOUNT", "TX_FRAUD", "TX_FRAUD_SCENARIO")
@@ -140,7 +136,7 @@ SELECT TRANSACTION_ID, TX_AMOUNT, CASE WHEN sc > 0 THEN 1 ELSE 0 END AS TX_FRAUD
 
 def fraud_scenario_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per week: the frauds each rule adds, in rule order."""
-    return L.scenario_counts(L.rule_flags(_txd(spark, root), C.terminals(spark, root), C.customers(spark, root)))
+    return L.scenario_counts(L.rule_flags(C.tx(spark, root), C.terminals(spark, root), C.customers(spark, root)))
 
 
 FRAUD_SCENARIO_COUNTS_SQL = f"""WITH {_SAMPLE_SQL}

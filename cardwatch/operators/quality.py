@@ -75,17 +75,22 @@ def conflicting_profile_keys(customers: DataFrame, terminals: DataFrame) -> Data
 
 def transaction_quality_report(tx: DataFrame, customers: DataFrame, terminals: DataFrame) -> DataFrame:
     """Per landed batch: rows, distinct payments, repeats, and counts over
-    distinct payments of late rows, null amounts and terminals, unknown keys."""
-    raw = tx.groupBy("batch_name").agg(F.count(F.lit(1)).alias("n_rows"))
-    txd = tx.dropDuplicates(["TRANSACTION_ID"])
-    checked = late_flags(with_key_checks(txd, customers, terminals))
+    distinct payments of late rows, null amounts and terminals, unknown keys.
+
+    One aggregate on the payment id both collapses copies and counts them, so
+    the payment table is scanned and shuffled once.
+    """
+    cols = [c for c in tx.columns if c != "TRANSACTION_ID"]
+    per_tx = tx.groupBy("TRANSACTION_ID").agg(F.count(F.lit(1)).alias("copies"),
+                                              *[F.first(c).alias(c) for c in cols])
+    checked = late_flags(with_key_checks(per_tx, customers, terminals))
     per = checked.groupBy("batch_name").agg(
+        F.sum("copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
         F.count_if(F.col("is_late")).alias("n_late"),
         F.count_if(F.col("TX_AMOUNT").isNull()).alias("n_null_amount"),
         F.count_if(F.col("TERMINAL_ID").isNull()).alias("n_null_terminal"),
         F.count_if(~F.col("known_customer")).alias("n_unknown_customer"),
         F.count_if(F.col("TERMINAL_ID").isNotNull() & ~F.col("known_terminal")).alias("n_unknown_terminal"))
-    return (raw.join(per, "batch_name")
-            .select("batch_name", "n_rows", "n_distinct", (F.col("n_rows") - F.col("n_distinct")).alias("n_repeated"),
-                    "n_late", "n_null_amount", "n_null_terminal", "n_unknown_customer", "n_unknown_terminal"))
+    return per.select("batch_name", "n_rows", "n_distinct", (F.col("n_rows") - F.col("n_distinct")).alias("n_repeated"),
+                      "n_late", "n_null_amount", "n_null_terminal", "n_unknown_customer", "n_unknown_terminal")

@@ -20,6 +20,8 @@ def _txd(spark: SparkSession, root: str) -> DataFrame:
 
 
 def terminal_fraud_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per terminal: payments, frauds, distinct cardholders, money, first and
+    last payment; spots compromised terminals."""
     return R.terminal_fraud_summary(_txd(spark, root))
 
 
@@ -33,6 +35,7 @@ FROM txd WHERE TERMINAL_ID IS NOT NULL GROUP BY TERMINAL_ID
 
 
 def customer_fraud_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per cardholder: payments, frauds, distinct terminals and observed mean spend beside the profile's mean."""
     return R.customer_fraud_summary(_txd(spark, root), C.customers(spark, root))
 
 
@@ -50,6 +53,7 @@ FROM obs LEFT JOIN prof ON obs.CUSTOMER_ID = prof.CUSTOMER_ID
 
 
 def top_terminals_by_volume(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` busiest terminals of each landed batch, with their share of the batch."""
     return R.top_terminals_by_volume(_txd(spark, root), k)
 
 
@@ -64,6 +68,7 @@ FROM rk JOIN tot ON rk.batch_name = tot.batch_name WHERE rank <= 10
 
 
 def customer_daily_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Payments, money and frauds per cardholder and day; the base of velocity checks."""
     return R.customer_daily_spend(_txd(spark, root))
 
 
@@ -76,6 +81,7 @@ FROM txd GROUP BY 1, 2
 
 
 def amount_outliers_vs_profile(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
+    """Payments more than ``k`` standard deviations above the cardholder profile's mean spend."""
     return R.amount_outliers(_txd(spark, root), C.customers(spark, root), k)
 
 
@@ -92,6 +98,7 @@ SELECT * FROM z WHERE z > 3
 
 
 def scenario_mix_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Payments, money and share per landed batch and carried fraud scenario."""
     return R.scenario_mix_by_batch(_txd(spark, root))
 
 
@@ -105,6 +112,7 @@ FROM txd t JOIN tot ON t.batch_name = tot.batch_name GROUP BY 1, 2
 
 
 def fraud_rate_by_hour_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Carried fraud rate per weekday and hour of day."""
     return R.fraud_rate_by_hour_weekday(_txd(spark, root))
 
 
@@ -118,6 +126,7 @@ FROM txd GROUP BY 1, 2
 
 
 def hot_terminal_share(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
+    """Terminals carrying at least ``min_share`` of all payments: the skew the joins must absorb."""
     return R.hot_terminal_share(_txd(spark, root), min_share)
 
 
@@ -131,10 +140,12 @@ SELECT TERMINAL_ID, n_tx, n_tx / total AS share, n_batches FROM per, tot WHERE n
 
 
 def approx_amount_quantiles_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Median, p90 and p99 of amounts per batch from a quantile sketch."""
     return R.approx_amount_quantiles(_txd(spark, root))
 
 
 def approx_distinct_customers_per_terminal(spark: SparkSession, root: str) -> DataFrame:
+    """Payment rows and distinct cardholders per terminal, for reach and skew monitoring."""
     return R.approx_distinct_customers_per_terminal(C.tx(spark, root))
 
 
@@ -171,6 +182,7 @@ FROM m
 
 
 def rule_confusion_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts, precision and recall of the amount rule against the carried labels per batch."""
     return MT.rule_confusion(_rule_scored(spark, root), ["batch_name"], "TX_FRAUD", "score")
 
 

@@ -61,6 +61,7 @@ FROM txd t LEFT JOIN kc ON t.CUSTOMER_ID = kc.CUSTOMER_ID LEFT JOIN kt ON t.TERM
 
 
 def orphan_transaction_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Cardholder and terminal ids used by payments but missing from the profile tables."""
     return Q.orphan_keys(_txd(spark, root), C.customers(spark, root), C.terminals(spark, root))
 
 
@@ -78,6 +79,7 @@ GROUP BY 2
 
 
 def conflicting_profile_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Profile ids landed more than once, with how many distinct versions they have."""
     return Q.conflicting_profile_keys(C.customers(spark, root), C.terminals(spark, root))
 
 
@@ -97,6 +99,7 @@ SELECT 'terminal' AS kind, t.key_id, n_rows, n_versions FROM t JOIN tv ON t.key_
 
 
 def transaction_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed batch: repeats, late rows, null amounts and terminals, unknown keys."""
     return Q.transaction_quality_report(C.tx(spark, root), C.customers(spark, root), C.terminals(spark, root))
 
 
@@ -125,6 +128,7 @@ FROM raw JOIN per ON raw.batch_name = per.batch_name
 
 
 def late_transaction_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed batch: payments that happened in an earlier week, and the largest delay in days."""
     return B.late_transaction_report(_txd(spark, root))
 
 
@@ -156,6 +160,7 @@ SELECT TRANSACTION_ID, batch_name AS landed_batch, event_batch, event_batch <> b
 
 
 def assign_weekly_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Each payment's event week, the next week's start and the week's batch name."""
     return B.assign_weekly_batches(_txd(spark, root))
 
 
@@ -166,6 +171,7 @@ SELECT TRANSACTION_ID, week_start, week_start + 7 AS next_start, event_batch FRO
 
 
 def batch_span_name(spark: SparkSession, root: str) -> DataFrame:
+    """First and last observed date per landed batch and the batch name they form."""
     return B.batch_span_name(_txd(spark, root))
 
 
@@ -180,6 +186,7 @@ FROM s
 
 
 def timestamp_offset_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each payment's time rebuilt from its batch start and second offset, and whether it matches."""
     return B.timestamp_offset_check(_txd(spark, root))
 
 
@@ -194,6 +201,7 @@ FROM r
 
 
 def chronological_transaction_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Dense ids from 0 per event week in time order (ties by payment id)."""
     return B.chronological_ids(_txd(spark, root))
 
 

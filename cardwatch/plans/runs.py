@@ -22,6 +22,7 @@ WHERE model_uri IS NOT NULL ORDER BY started_at DESC, run_id DESC LIMIT 1
 
 
 def latest_run_per_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch: runs, failed runs, and the latest run that saved a model with its validation PR area."""
     return RU.latest_run_per_batch(tables.model_runs(spark, root))
 
 
@@ -39,6 +40,7 @@ FROM agg LEFT JOIN best ON agg.batch_name = best.batch_name
 
 
 def complete_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Batches whose three files have all landed, with when they became complete."""
     return B.complete_batches(tables.batch_landings(spark, root))
 
 
@@ -54,6 +56,7 @@ COMPLETE_BATCHES_SQL = f"WITH {_COMPLETE_SQL}\nSELECT * FROM done"
 
 
 def next_batch_cursor(spark: SparkSession, root: str) -> DataFrame:
+    """Where the weekly schedule resumes: the latest complete batch and the next start date."""
     return B.next_batch_cursor(tables.batch_landings(spark, root))
 
 

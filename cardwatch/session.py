@@ -11,7 +11,6 @@ session without the setting gets a private folder made for it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -98,11 +97,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for the few helpers that use Python's ``os``."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))

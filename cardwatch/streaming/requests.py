@@ -67,6 +67,11 @@ def stream_score_requests(spark: SparkSession, root: str, out_root: str | None =
     return read_epochs(spark, f"{out_root}/predictions", PREDICTION_SCHEMA)
 
 
+def stream_rejects(spark: SparkSession, out_root: str) -> DataFrame:
+    """The rejected records and calls written by ``stream_score_requests``."""
+    return read_epochs(spark, f"{out_root}/rejects", REJECT_SCHEMA)
+
+
 VOLUME_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("endpoint", T.StringType()),

@@ -72,13 +72,6 @@ def stream_batch_fraud_counts(spark: SparkSession, root: str, out_root: str | No
     return latest_per_key(spark, f"{out_root}/counts", COUNTS_SCHEMA, ["batch_name"])
 
 
-CHECKED_SCHEMA = T.StructType([
-    T.StructField("TRANSACTION_ID", T.LongType()),
-    T.StructField("batch_name", T.StringType()),
-    T.StructField("reason", T.StringType()),
-])
-
-
 def stream_validate_transactions(spark: SparkSession, root: str, out_root: str | None = None,
                                  source_root: str | None = None, file_glob: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:

@@ -83,6 +83,11 @@ def test_score_stream_equals_batch(spark, root, scratch):
     a = sorted(tuple(r) for r in got.collect())
     b = sorted(tuple(r) for r in want.collect())
     assert a == b and len(a) == len({r[:2] for r in a})
+    from cardwatch.plans import scoring
+    rejects = {tuple(r) for r in SR.stream_rejects(spark, os.path.join(scratch, "out")).collect()}
+    batch_rejects = {tuple(r) for r in scoring.validated_records(spark, root).where("reason IS NOT NULL")
+                     .select("request_id", "position", "reason").collect()}
+    assert rejects == batch_rejects
 
 
 def test_request_volume_counts_every_call_once(spark, data_dir, scratch):

@@ -26,6 +26,9 @@ N_SLOTS = HOUR_SLOTS + WEEKDAY_SLOTS + len(NUMERIC_FEATURES)
 FOREST = {"numTrees": 10, "maxDepth": 15, "seed": 42, "impurity": "gini", "maxBins": 32,
           "bootstrap": True, "subsamplingRate": 1.0, "featureSubsetStrategy": "auto",
           "minInstancesPerNode": 1}
+# Speed only (the same trees): keep each row's current node between levels
+# instead of re-walking the trees, and split more nodes per pass over the data.
+FOREST_SPEED = {"cacheNodeIds": True, "maxMemoryInMB": 512}
 MODEL_OUTPUTS = ["hour_vec", "dow_vec", "features", "rawPrediction", "probability", "prediction", "leafId"]
 
 
@@ -36,7 +39,7 @@ def forest_pipeline(label: str = "TX_FRAUD", **forest) -> Pipeline:
     assembler = VectorAssembler(inputCols=["hour_vec", "dow_vec", *NUMERIC_FEATURES], outputCol="features",
                                 handleInvalid="error")
     rf = RandomForestClassifier(featuresCol="features", labelCol=label, leafCol="leafId",
-                                **{**FOREST, **forest})
+                                **{**FOREST, **FOREST_SPEED, **forest})
     return Pipeline(stages=[encoder, assembler, rf])
 
 

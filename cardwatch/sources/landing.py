@@ -27,12 +27,21 @@ REQUIRED = ["TRANSACTION_ID", "TX_DATETIME", "CUSTOMER_ID", "TERMINAL_ID", "TX_A
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    """Write a headed CSV folder; fails if ``path`` exists. CSV has no nested
+    types, so array, struct and map columns (a cardholder's terminal list)
+    are written as JSON text."""
+    nested = (T.ArrayType, T.StructType, T.MapType)
+    cols = [F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, nested) else F.col(f.name)
+            for f in df.schema.fields]
+    df.select(*cols).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A landed CSV folder with its declared types."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A landed CSV folder with its declared types; without a schema the
+    types are inferred, which costs an extra pass over the files."""
+    reader = spark.read.options(**CSV_OPTIONS)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    return reader.csv(path)
 
 
 def land_batch(tx: DataFrame, customers: DataFrame, terminals: DataFrame, root: str, batch: str) -> DataFrame:

@@ -166,3 +166,23 @@ def test_complete_batches_and_cursor(spark):
     cursor = B.next_batch_cursor(landings).collect()[0]
     assert cursor == Row(last_complete_batch="17_06_2018-23_06_2018", next_start=dt.date(2018, 6, 24),
                          pending_batches=1)
+
+
+def test_csv_landing_round_trip_and_lists(spark, scratch):
+    from cardwatch.sources import landing as LD
+    tx = tx_rows(spark, [{"TRANSACTION_ID": 1, "TX_AMOUNT": None}, {"TRANSACTION_ID": 1, "TX_AMOUNT": None},
+                         {"TRANSACTION_ID": 2, "TX_DATETIME": TS(2018, 6, 18, 23, 59, 59)},
+                         {"TRANSACTION_ID": 3, "batch_name": "24_06_2018-30_06_2018"}])
+    cust = spark.createDataFrame([(1, 1.5, None, 10.0, 5.0, 1.0)], CUSTOMERS)
+    term = spark.createDataFrame([(1, 1.0, 1.0)], TERMINALS)
+    counts = {r["file_name"]: r["n_rows"] for r in
+              LD.land_batch(tx, cust, term, scratch, "17_06_2018-23_06_2018").collect()}
+    assert counts == {"transactions.csv": 3, "customers.csv": 1, "terminals.csv": 1}
+    back = LD.read_csv(spark, f"{scratch}/17_06_2018-23_06_2018/transactions.csv", TRANSACTIONS)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, tx.where("TRANSACTION_ID < 3").collect()))
+    with pytest.raises(FileExistsError):
+        LD.land_batch(tx, cust, term, scratch, "17_06_2018-23_06_2018")
+    lists = spark.createDataFrame([(1, [3, 5], 2)], "CUSTOMER_ID bigint, available_terminals array<bigint>, "
+                                                    "nb_terminals int")
+    LD.write_csv(lists, f"{scratch}/lists.csv")
+    assert LD.read_csv(spark, f"{scratch}/lists.csv").collect()[0]["available_terminals"] == "[3,5]"

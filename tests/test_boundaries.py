@@ -186,3 +186,37 @@ def test_csv_landing_round_trip_and_lists(spark, scratch):
                                                     "nb_terminals int")
     LD.write_csv(lists, f"{scratch}/lists.csv")
     assert LD.read_csv(spark, f"{scratch}/lists.csv").collect()[0]["available_terminals"] == "[3,5]"
+
+
+def test_second_write_of_a_batch_table_fails(spark, data_dir, scratch):
+    import os
+
+    from pyspark.errors import AnalysisException
+
+    from cardwatch.plans import enrichment
+    root = os.path.join(data_dir, "sf0.001")
+    first = enrichment.batch_feature_table(spark, root, "17_06_2018-23_06_2018", out_root=scratch)
+    assert first.count() > 0
+    back = enrichment.read_batch_feature_table(spark, scratch, "17_06_2018-23_06_2018")
+    assert back.count() == first.count() and back.columns == first.columns
+    with pytest.raises(AnalysisException):
+        enrichment.batch_feature_table(spark, root, "17_06_2018-23_06_2018", out_root=scratch)
+
+
+def test_saturday_at_23_sets_only_numeric_slots(spark):
+    row = spark.createDataFrame([(1, 7, 23, 10.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 0.0)],
+                                "TRANSACTION_ID bigint, day_of_week int, hour int, TX_AMOUNT double, "
+                                "x_customer_id double, y_customer_id double, mean_amount double, std_amount double, "
+                                "mean_nb_tx_per_day double, x_terminal_id double, y_terminal_id double")
+    got = sorted((r["slot"], r["value"]) for r in M.feature_slots(row, ["TRANSACTION_ID"]).collect())
+    # y_terminal_id is 0.0, so slot 37 is not a non-zero slot.
+    assert got == [(30, 10.0), (31, 1.0), (32, 2.0), (33, 3.0), (34, 4.0), (35, 5.0), (36, 6.0)]
+
+
+def test_pick_drops_cardholders_without_terminals(spark):
+    lists = spark.createDataFrame([(1, [4, 8], 2), (2, [], 0)],
+                                  "CUSTOMER_ID bigint, available_terminals array<bigint>, nb_terminals int")
+    tx = tx_rows(spark, [{"TRANSACTION_ID": 10, "CUSTOMER_ID": 1}, {"TRANSACTION_ID": 11, "CUSTOMER_ID": 2},
+                         {"TRANSACTION_ID": 12, "CUSTOMER_ID": 3}])
+    got = G.pick_from_list(tx, lists).collect()
+    assert [r["TRANSACTION_ID"] for r in got] == [10] and got[0]["picked_terminal"] in (4, 8)

@@ -21,6 +21,15 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
+def tables_dir(name: str) -> str:
+    """A folder of tables under TEST_DATA_DIR; tests on the dirty copy
+    (``odd``) are skipped where that copy is not provided."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under TEST_DATA_DIR")
+    return path
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="cardwatch-scratch-")

@@ -11,6 +11,7 @@ from cardwatch.operators import metrics as MT
 from cardwatch.operators import spatial as G
 from cardwatch.plans import monitoring, quality, reach
 from cardwatch.sources.tables import CUSTOMERS, TERMINALS
+from conftest import tables_dir
 
 
 def test_grid_join_equals_brute_force(spark):
@@ -49,7 +50,7 @@ def test_split_is_disjoint_and_complete(spark, data_dir):
 
 
 def test_chronological_ids_are_dense(spark, data_dir):
-    ids = quality.chronological_transaction_ids(spark, os.path.join(data_dir, "odd"))
+    ids = quality.chronological_transaction_ids(spark, tables_dir("odd"))
     per_week = ids.groupBy("week_start").agg(F.count("*").alias("n"), F.min("new_id").alias("lo"),
                                              F.max("new_id").alias("hi"),
                                              F.countDistinct("new_id").alias("d")).collect()

@@ -14,6 +14,7 @@ from cardwatch.plans import enrichment, quality, training
 from cardwatch.streaming import requests as SR
 from cardwatch.streaming import retrain as RT
 from cardwatch.streaming import transactions as ST
+from conftest import tables_dir
 from oracle import compare
 
 
@@ -40,7 +41,7 @@ def stage(tmp, files, folder, upto):
 
 @pytest.fixture(scope="module")
 def root(data_dir):
-    return os.path.join(data_dir, "odd")
+    return tables_dir("odd")
 
 
 def run_twice(spark, root, scratch, table, job, n_parts=6, shuffle=True):

@@ -24,6 +24,18 @@ def land_batch_csv(spark: SparkSession, root: str, batch: str | None = None,
     return LD.land_batch(C.tx(spark, root), C.customers(spark, root), C.terminals(spark, root), out_root, batch)
 
 
+LAND_BATCH_CSV_SQL = """
+WITH b AS (SELECT batch_name FROM card_transactions
+           ORDER BY strptime(substr(batch_name, 1, 10), '%d_%m_%Y') LIMIT 1)
+SELECT (SELECT batch_name FROM b) AS batch_name, 'transactions.csv' AS file_name, count(*) AS n_rows
+FROM card_transactions WHERE batch_name = (SELECT batch_name FROM b)
+UNION ALL
+SELECT (SELECT batch_name FROM b), 'customers.csv', count(*) FROM customer_profiles
+UNION ALL
+SELECT (SELECT batch_name FROM b), 'terminals.csv', count(*) FROM terminal_profiles
+"""
+
+
 def read_landed_batch(spark: SparkSession, batch_folder: str, out_root: str) -> DataFrame:
     """Read ``batch_folder/transactions.csv`` with declared types; write the
     valid rows as the batch's clean Parquet table and the rejected rows with

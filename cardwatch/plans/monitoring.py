@@ -149,6 +149,12 @@ def approx_distinct_customers_per_terminal(spark: SparkSession, root: str) -> Da
     return R.approx_distinct_customers_per_terminal(C.tx(spark, root))
 
 
+APPROX_DISTINCT_CUSTOMERS_PER_TERMINAL_SQL = """
+SELECT TERMINAL_ID, count(*) AS n_tx, count(DISTINCT CUSTOMER_ID) AS approx_customers
+FROM card_transactions WHERE TERMINAL_ID IS NOT NULL GROUP BY TERMINAL_ID
+"""
+
+
 def _rule_scored(spark: SparkSession, root: str) -> DataFrame:
     rows = _txd(spark, root).where(F.col("TX_AMOUNT").isNotNull())
     return rows.withColumn("score", F.when(F.col("TX_AMOUNT") > F.lit(AMOUNT_LIMIT), 1).otherwise(0))

@@ -31,17 +31,60 @@ def distinct_transactions(tx: DataFrame) -> DataFrame:
     return tx.dropDuplicates(["TRANSACTION_ID"])
 
 
-def join_customers(tx: DataFrame, customers: DataFrame) -> DataFrame:
-    return tx.join(customers.select("CUSTOMER_ID", *CUSTOMER_ATTRS), "CUSTOMER_ID", "left")
+# Default skew handling: a key holding at least this share of the payments is
+# hot, and its payments are spread over this many salts.
+HOT_SHARE = 0.01
+SALTS = 32
 
 
-def join_terminals(tx: DataFrame, terminals: DataFrame) -> DataFrame:
-    return tx.join(terminals.select("TERMINAL_ID", *TERMINAL_ATTRS), "TERMINAL_ID", "left")
+def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE) -> list:
+    """Keys holding at least ``min_share`` of the rows of ``df``.
+
+    A one-column hash aggregate, combined map-side, with the total attached
+    from a one-row aggregate. At most 1 / min_share keys qualify, so the
+    list brought to the driver is bounded by the threshold, not the data.
+    """
+    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    shares = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total.withColumn("_k", F.lit(1))), "_k")
+    rows = shares.where(F.col("_n") >= F.lit(min_share) * F.col("_total")).select(key).collect()
+    return sorted(r[key] for r in rows)
+
+
+def salted_left_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, salts: int = SALTS) -> DataFrame:
+    """``fact`` left-joined to ``dim`` on ``key``, with the rows of hot keys
+    spread over ``salts`` partitions instead of one.
+
+    A fact row of a hot key gets a salt from a hash of the row itself (the
+    same on every retry), and the dimension rows of each hot key are
+    replicated once per salt, at most len(hot) x salts x versions rows. Every
+    fact row still meets exactly the dimension rows of its key, so the
+    result equals the plain left join; null and unknown keys keep the row.
+    """
+    if not hot:
+        return fact.join(dim, key, "left")
+    is_hot = F.col(key).isin(hot)
+    salted = fact.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*fact.columns), F.lit(salts)))
+                             .otherwise(F.lit(0)).cast("int"))
+    spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    copies = dim.withColumn("_salt", F.explode(spread))
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def join_customers(tx: DataFrame, customers: DataFrame, hot: list = ()) -> DataFrame:
+    return salted_left_join(tx, customers.select("CUSTOMER_ID", *CUSTOMER_ATTRS), "CUSTOMER_ID", list(hot))
+
+
+def join_terminals(tx: DataFrame, terminals: DataFrame, hot: list = ()) -> DataFrame:
+    return salted_left_join(tx, terminals.select("TERMINAL_ID", *TERMINAL_ATTRS), "TERMINAL_ID", list(hot))
 
 
-def enrich(tx: DataFrame, customers: DataFrame, terminals: DataFrame) -> DataFrame:
-    """Every payment with its profile attributes (left joins, see module doc)."""
-    return join_terminals(join_customers(tx, customers), terminals)
+def enrich(tx: DataFrame, customers: DataFrame, terminals: DataFrame, hot_customers: list = (),
+           hot_terminals: list = ()) -> DataFrame:
+    """Every payment with its profile attributes (left joins, see module doc).
+    Hot keys given (see ``hot_keys``) are salted so that no task carries a
+    whole hot terminal or cardholder when the join shuffles."""
+    return join_terminals(join_customers(tx, customers, hot_customers), terminals, hot_terminals)
 
 
 def add_time_features(df: DataFrame, ts: str = "TX_DATETIME") -> DataFrame:
@@ -50,7 +93,7 @@ def add_time_features(df: DataFrame, ts: str = "TX_DATETIME") -> DataFrame:
 
 
 def feature_table(tx: DataFrame, customers: DataFrame, terminals: DataFrame,
-                  keep_ids: bool = False) -> DataFrame:
+                  keep_ids: bool = False, hot_customers: list = (), hot_terminals: list = ()) -> DataFrame:
     """Payments to the training table: enrich, add weekday and hour, drop ids,
     the timestamp, the time offsets and the label-leaking scenario code.
 
@@ -58,7 +101,7 @@ def feature_table(tx: DataFrame, customers: DataFrame, terminals: DataFrame,
     keyed splits and for writing the table partitioned by batch.
     """
     cols = ["TRANSACTION_ID", "batch_name", "TX_DATETIME", "CUSTOMER_ID", "TERMINAL_ID", "TX_AMOUNT", "TX_FRAUD"]
-    rows = add_time_features(enrich(tx.select(*cols), customers, terminals))
+    rows = add_time_features(enrich(tx.select(*cols), customers, terminals, hot_customers, hot_terminals))
     front = ["batch_name", "TRANSACTION_ID"] if keep_ids else []
     return rows.select(*front, *FEATURE_COLUMNS)
 

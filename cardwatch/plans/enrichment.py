@@ -22,9 +22,17 @@ ENRICH_COLUMNS = ["TRANSACTION_ID", "batch_name", "TX_DATETIME", "CUSTOMER_ID",
                   "x_terminal_id", "y_terminal_id"]
 
 
+def hot_ids(tx: DataFrame) -> dict:
+    """Hot cardholders and terminals of ``tx`` (see ``E.hot_keys``), for the
+    salted joins: two one-column aggregates over the payments."""
+    return {"hot_customers": E.hot_keys(tx, "CUSTOMER_ID"), "hot_terminals": E.hot_keys(tx, "TERMINAL_ID")}
+
+
 def enrich_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Every payment (repeats kept) with its cardholder and terminal attributes."""
-    rows = E.enrich(C.tx(spark, root), C.customers(spark, root), C.terminals(spark, root))
+    """Every payment (repeats kept) with its cardholder and terminal attributes;
+    hot terminals and cardholders are salted in the joins."""
+    tx = C.tx(spark, root)
+    rows = E.enrich(tx, C.customers(spark, root), C.terminals(spark, root), **hot_ids(tx))
     return rows.select(*ENRICH_COLUMNS)
 
 
@@ -53,14 +61,15 @@ FROM card_transactions
 
 def all_batch_features(spark: SparkSession, root: str) -> DataFrame:
     """The feature table of every batch with batch name and payment id."""
-    return E.feature_table(C.tx(spark, root), C.customers(spark, root), C.terminals(spark, root), keep_ids=True)
+    tx = C.tx(spark, root)
+    return E.feature_table(tx, C.customers(spark, root), C.terminals(spark, root), keep_ids=True, **hot_ids(tx))
 
 
 def batch_features(spark: SparkSession, root: str, batch: str) -> DataFrame:
     """The feature table of one landed batch, with batch name and payment id.
     The batch filter is pushed to the Parquet scan of the payments."""
     tx = C.tx(spark, root).where(F.col("batch_name") == batch)
-    return E.feature_table(tx, C.customers(spark, root), C.terminals(spark, root), keep_ids=True)
+    return E.feature_table(tx, C.customers(spark, root), C.terminals(spark, root), keep_ids=True, **hot_ids(tx))
 
 
 def first_batch(spark: SparkSession, root: str) -> str:

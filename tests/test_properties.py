@@ -132,3 +132,20 @@ def test_lowest_fraction_equals_sorting(spark):
             members = sorted((d, i) for gg, i, d in rows if gg == g)
             want |= {(g, i) for _, i in members[: len(members) // 3]}
         assert got == want
+
+
+def test_salted_join_equals_plain_join(spark, data_dir):
+    from cardwatch.operators.enrich import hot_keys, salted_left_join
+    root = os.path.join(data_dir, "odd")
+    if not os.path.isdir(root):
+        root = os.path.join(data_dir, "sf0.01")
+    tx = spark.read.parquet(f"{root}/card_transactions.parquet").select("TRANSACTION_ID", "TERMINAL_ID", "TX_AMOUNT")
+    term = spark.read.parquet(f"{root}/terminal_profiles.parquet")
+    hot = hot_keys(tx, "TERMINAL_ID", 0.01)
+    # The gateway terminal and its two busy neighbours hold about 10 % and 1.5 % each.
+    assert 0 in hot and len(hot) <= 100
+    salted = salted_left_join(tx, term, "TERMINAL_ID", hot, salts=8)
+    plain = tx.join(term, "TERMINAL_ID", "left")
+    cols = plain.columns
+    assert salted.select(*cols).exceptAll(plain).count() == 0
+    assert plain.exceptAll(salted.select(*cols)).count() == 0

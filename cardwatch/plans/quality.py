@@ -202,7 +202,8 @@ FROM r
 
 def chronological_transaction_ids(spark: SparkSession, root: str) -> DataFrame:
     """Dense ids from 0 per event week in time order (ties by payment id)."""
-    return B.chronological_ids(_txd(spark, root))
+    tx = C.tx(spark, root)
+    return B.chronological_ids(distinct_transactions(tx), sample_from=tx)
 
 
 CHRONOLOGICAL_TRANSACTION_IDS_SQL = f"""

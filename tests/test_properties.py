@@ -149,3 +149,23 @@ def test_salted_join_equals_plain_join(spark, data_dir):
     cols = plain.columns
     assert salted.select(*cols).exceptAll(plain).count() == 0
     assert plain.exceptAll(salted.select(*cols)).count() == 0
+
+
+def test_dense_ranks_with_many_buckets_and_a_burst(spark):
+    import datetime as dt
+
+    from cardwatch.operators.batches import dense_ranks
+    rnd = random.Random(8)
+    base = dt.datetime(2018, 6, 17)
+    # A burst: a third of the rows share one instant; the rest spread over two weeks.
+    rows = [(i, base + dt.timedelta(hours=30)) for i in range(0, 1500, 3)]
+    rows += [(i, base + dt.timedelta(seconds=rnd.randrange(14 * 86400))) for i in range(1, 1500) if i % 3]
+    df = (spark.createDataFrame(rows, "TRANSACTION_ID bigint, TX_DATETIME timestamp_ntz")
+          .withColumn("g", F.floor(F.datediff(F.to_date("TX_DATETIME"), F.lit("2018-06-17").cast("date")) / 7)))
+    got = {r["TRANSACTION_ID"]: r["new_id"]
+           for r in dense_ranks(df, "g", ["TX_DATETIME", "TRANSACTION_ID"], bucket_rows=40).collect()}
+    want = {}
+    for g in (0, 1):
+        members = sorted((t, i) for i, t in rows if (t - base).days // 7 == g)
+        want.update({i: rank for rank, (_, i) in enumerate(members)})
+    assert got == want

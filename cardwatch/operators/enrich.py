@@ -11,7 +11,7 @@ stays a sort-merge join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.calendar import day_of_week, hour_of_day
@@ -38,17 +38,29 @@ SALTS = 32
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE) -> list:
-    """Keys holding at least ``min_share`` of the rows of ``df``.
+    """Keys of column ``key`` holding at least ``min_share`` of the rows."""
+    return hot_keys_of(df, [key], min_share)[key]
 
-    A one-column hash aggregate, combined map-side, with the total attached
-    from a one-row aggregate. At most 1 / min_share keys qualify, so the
-    list brought to the driver is bounded by the threshold, not the data.
+
+def hot_keys_of(df: DataFrame, keys: list[str], min_share: float = HOT_SHARE) -> dict[str, list]:
+    """For each column of ``keys``, the values holding at least ``min_share``
+    of the rows of ``df``, found in one pass.
+
+    Each row contributes one (column, value) pair per key column to a hash
+    aggregate combined map-side; the row total comes from the same pass. At
+    most 1 / min_share values per column qualify, so what reaches the driver
+    is bounded by the threshold, not the data.
     """
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    shares = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total.withColumn("_k", F.lit(1))), "_k")
-    rows = shares.where(F.col("_n") >= F.lit(min_share) * F.col("_total")).select(key).collect()
-    return sorted(r[key] for r in rows)
+    pairs = F.array(*[F.struct(F.lit(k).alias("c"), F.col(k).cast("long").alias("v")) for k in keys])
+    counts = (df.select(F.explode(pairs).alias("p")).groupBy("p.c", "p.v")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    # Every row gives one pair per column, so each column's counts sum to the
+    # row total, nulls included.
+    total = F.sum("_n").over(Window.partitionBy("c"))
+    hot = (counts.withColumn("_total", total)
+           .where(F.col("v").isNotNull() & (F.col("_n") >= F.lit(min_share) * F.col("_total")))
+           .select("c", "v").collect())
+    return {k: sorted(r["v"] for r in hot if r["c"] == k) for k in keys}
 
 
 def salted_left_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, salts: int = SALTS) -> DataFrame:

@@ -23,9 +23,10 @@ ENRICH_COLUMNS = ["TRANSACTION_ID", "batch_name", "TX_DATETIME", "CUSTOMER_ID",
 
 
 def hot_ids(tx: DataFrame) -> dict:
-    """Hot cardholders and terminals of ``tx`` (see ``E.hot_keys``), for the
-    salted joins: two one-column aggregates over the payments."""
-    return {"hot_customers": E.hot_keys(tx, "CUSTOMER_ID"), "hot_terminals": E.hot_keys(tx, "TERMINAL_ID")}
+    """Hot cardholders and terminals of ``tx`` (see ``E.hot_keys_of``), for
+    the salted joins: one aggregate over two columns of the payments."""
+    hot = E.hot_keys_of(tx, ["CUSTOMER_ID", "TERMINAL_ID"])
+    return {"hot_customers": hot["CUSTOMER_ID"], "hot_terminals": hot["TERMINAL_ID"]}
 
 
 def enrich_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -221,14 +222,15 @@ def synthetic_transactions(spark: SparkSession, root: str, start: str = "2018-06
 
     cust = S.seeded_customer_profiles(C.customers(spark, root))
     term = S.seeded_terminal_profiles(C.terminals(spark, root))
-    events = S.expand_events(cust, customer_terminal_lists(cust, term, r), start, days, seed)
+    # The simulated payments are stored once in the shared checkpoint folder:
+    # numbering reads them twice (size estimate, then numbering).
+    shared_dir(spark)
+    events = S.expand_events(cust, customer_terminal_lists(cust, term, r), start, days, seed).checkpoint()
     numbered = number_chronologically(events, ["CUSTOMER_ID", "event_no"], start, days)
     tx = numbered.select(F.col("new_id").alias("TRANSACTION_ID"), "TX_DATETIME", "CUSTOMER_ID", "TERMINAL_ID",
                          "TX_AMOUNT", "TX_TIME_SECONDS", "TX_TIME_DAYS",
                          batch_name_of(F.col("week_start"), days).alias("batch_name"))
-    # The rules read the simulated payments several times: store them once in
-    # the shared checkpoint folder and continue from the stored rows.
-    shared_dir(spark)
+    # The rules read the numbered payments several times: store them too.
     tx = tx.checkpoint()
     labelled = L.label_frauds(L.rule_flags(tx, term, cust))
     return (tx.drop("TX_AMOUNT").join(labelled.drop("week_start"), "TRANSACTION_ID")

@@ -83,17 +83,20 @@ def split(df: DataFrame, weights: tuple[float, float] = (TRAIN_WEIGHT, 1 - TRAIN
     return df.where(draw < cut), df.where(draw >= cut)
 
 
-def model_rows(spark: SparkSession, root: str, batch: str) -> DataFrame:
-    """Batch ``batch``'s feature rows usable by the model, with the split."""
-    return with_split(without_null_features(EN.batch_features(spark, root, batch)))
+def model_rows(spark: SparkSession, root: str, batch: str, features: DataFrame | None = None) -> DataFrame:
+    """Batch ``batch``'s feature rows usable by the model, with the split.
+    ``features`` may hold the batch's stored feature rows (with ids) to
+    train from instead of joining the tables again."""
+    rows = features if features is not None else EN.batch_features(spark, root, batch)
+    return with_split(without_null_features(rows))
 
 
-def train_evaluate(spark: SparkSession, root: str, batch: str) -> TrainingRun:
+def train_evaluate(spark: SparkSession, root: str, batch: str, features: DataFrame | None = None) -> TrainingRun:
     """Fit and evaluate the forest of one batch (cached for the session)."""
     key = (spark.sparkContext.applicationId, root, batch)
     if key in _FITTED:
         return _FITTED[key]
-    rows = model_rows(spark, root, batch).persist()
+    rows = model_rows(spark, root, batch, features).persist()
     try:
         model = M.fit_forest(rows.where(F.col("part") == "train"))
         scored = M.score(model, rows, ["part", "TX_FRAUD"])
@@ -125,10 +128,10 @@ def append_run_row(spark: SparkSession, runs_path: str, run: TrainingRun, run_id
 
 
 def write_validation_predictions(spark: SparkSession, root: str, run: TrainingRun, path: str,
-                                 mode: str = "errorifexists") -> DataFrame:
+                                 mode: str = "errorifexists", features: DataFrame | None = None) -> DataFrame:
     """Validation rows' (TX_FRAUD, prediction) as a headed CSV folder,
     written by the executors; returns the folder read back."""
-    rows = model_rows(spark, root, run.batch).where(F.col("part") == "valid")
+    rows = model_rows(spark, root, run.batch, features).where(F.col("part") == "valid")
     M.score(run.model, rows, ["TX_FRAUD"]).select("TX_FRAUD", "prediction") \
         .write.mode(mode).option("header", True).csv(path)
     return spark.read.schema("TX_FRAUD int, prediction double").option("header", True).csv(path)
@@ -159,19 +162,24 @@ def train_batches(spark: SparkSession, root: str, batches: list[str], out_root:
     each run gets a new run id and never overwrites."""
     from concurrent.futures import ThreadPoolExecutor
 
-    from cardwatch.operators.enrich import FEATURE_COLUMNS
-
     def one(batch: str):
-        run = train_evaluate(spark, root, batch)
         run_id = batch if key_by_batch else uuid.uuid4().hex
         mode = "overwrite" if key_by_batch else "errorifexists"
+        stored = None
         if write_features:
-            EN.batch_features(spark, root, batch).select(*FEATURE_COLUMNS) \
-                .write.mode(mode).parquet(f"{out_root}/features/{batch}")
+            # The batch's feature table (with ids) is written once; the fit and
+            # the validation export read the stored rows instead of joining
+            # the tables again.
+            path = f"{out_root}/features/{batch}"
+            feats = EN.batch_features(spark, root, batch)
+            feats.write.mode(mode).parquet(path)
+            stored = spark.read.schema(feats.schema).parquet(path)
+        run = train_evaluate(spark, root, batch, stored)
         model_path = f"{out_root}/models/{run_id}"
         writer = run.model.write().overwrite() if key_by_batch else run.model.write()
         writer.save(model_path)
-        write_validation_predictions(spark, root, run, f"{out_root}/predictions/{run_id}", mode=mode)
+        write_validation_predictions(spark, root, run, f"{out_root}/predictions/{run_id}", mode=mode,
+                                     features=stored)
         return run, run_id, model_path
 
     if not batches:

@@ -64,8 +64,14 @@ def hot_keys_of(df: DataFrame, keys: list[str], min_share: float = HOT_SHARE) ->
 
 
 def salted_left_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, salts: int = SALTS) -> DataFrame:
-    """``fact`` left-joined to ``dim`` on ``key``, with the rows of hot keys
-    spread over ``salts`` partitions instead of one.
+    """``salted_join`` as a left join."""
+    return salted_join(fact, dim, key, hot, salts, "left")
+
+
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, salts: int = SALTS,
+                how: str = "left") -> DataFrame:
+    """``fact`` joined (``how``: left or inner) to ``dim`` on ``key``, with the
+    rows of hot keys spread over ``salts`` partitions instead of one.
 
     A fact row of a hot key gets a salt from a hash of the row itself (the
     same on every retry), and the dimension rows of each hot key are
@@ -74,13 +80,13 @@ def salted_left_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, salts
     result equals the plain left join; null and unknown keys keep the row.
     """
     if not hot:
-        return fact.join(dim, key, "left")
+        return fact.join(dim, key, how)
     is_hot = F.col(key).isin(hot)
     salted = fact.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*fact.columns), F.lit(salts)))
                              .otherwise(F.lit(0)).cast("int"))
     spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     copies = dim.withColumn("_salt", F.explode(spread))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def join_customers(tx: DataFrame, customers: DataFrame, hot: list = ()) -> DataFrame:

@@ -70,8 +70,9 @@ def salted_left_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, salts
 
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, salts: int = SALTS,
                 how: str = "left") -> DataFrame:
-    """``fact`` joined (``how``: left or inner) to ``dim`` on ``key``, with the
-    rows of hot keys spread over ``salts`` partitions instead of one.
+    """``fact`` joined (``how``: left, inner or left_anti) to ``dim`` on
+    ``key``, with the rows of hot keys spread over ``salts`` partitions
+    instead of one.
 
     A fact row of a hot key gets a salt from a hash of the row itself (the
     same on every retry), and the dimension rows of each hot key are

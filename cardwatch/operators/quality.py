@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.operators.batches import late_flags
+from cardwatch.operators.enrich import salted_join
 
 QUARANTINE_REASONS = ["null_amount", "null_terminal", "negative_amount", "unknown_customer",
                       "unknown_terminal", "bad_label"]
@@ -23,10 +24,14 @@ def bad_label(fraud: str = "TX_FRAUD", scenario: str = "TX_FRAUD_SCENARIO"):
             | ((f == 0) & (s > 0)) | ((f == 1) & (s == 0)))
 
 
-def with_key_checks(txd: DataFrame, customers: DataFrame, terminals: DataFrame) -> DataFrame:
-    """Adds ``known_customer`` and ``known_terminal`` (false when absent)."""
-    rows = (txd.join(known_ids(customers, "CUSTOMER_ID", "known_customer"), "CUSTOMER_ID", "left")
-            .join(known_ids(terminals, "TERMINAL_ID", "known_terminal"), "TERMINAL_ID", "left"))
+def with_key_checks(txd: DataFrame, customers: DataFrame, terminals: DataFrame, hot_customers: list = (),
+                    hot_terminals: list = ()) -> DataFrame:
+    """Adds ``known_customer`` and ``known_terminal`` (false when absent).
+    Hot keys given are salted in the joins (see ``salted_join``)."""
+    rows = salted_join(txd, known_ids(customers, "CUSTOMER_ID", "known_customer"), "CUSTOMER_ID",
+                       list(hot_customers))
+    rows = salted_join(rows, known_ids(terminals, "TERMINAL_ID", "known_terminal"), "TERMINAL_ID",
+                       list(hot_terminals))
     return (rows.withColumn("known_customer", F.coalesce("known_customer", F.lit(False)))
             .withColumn("known_terminal", F.coalesce("known_terminal", F.lit(False))))
 
@@ -43,14 +48,17 @@ def quarantine_reason(checked: DataFrame) -> DataFrame:
     return checked.withColumn("reason", reason)
 
 
-def orphan_keys(txd: DataFrame, customers: DataFrame, terminals: DataFrame) -> DataFrame:
-    """Cardholder and terminal ids used by payments but in no profile row."""
-    cust = (txd.join(known_ids(customers, "CUSTOMER_ID", "k"), "CUSTOMER_ID", "left_anti")
+def orphan_keys(txd: DataFrame, customers: DataFrame, terminals: DataFrame, hot_customers: list = (),
+                hot_terminals: list = ()) -> DataFrame:
+    """Cardholder and terminal ids used by payments but in no profile row.
+    Hot keys given are salted in the anti joins (see ``salted_join``)."""
+    cust = (salted_join(txd, known_ids(customers, "CUSTOMER_ID", "k"), "CUSTOMER_ID", list(hot_customers),
+                        how="left_anti")
             .groupBy(F.col("CUSTOMER_ID").alias("key_id"))
             .agg(F.count(F.lit(1)).alias("n_tx"), F.min("TX_DATETIME").alias("first_seen"))
             .select(F.lit("customer").alias("kind"), "key_id", "n_tx", "first_seen"))
-    term = (txd.where(F.col("TERMINAL_ID").isNotNull())
-            .join(known_ids(terminals, "TERMINAL_ID", "k"), "TERMINAL_ID", "left_anti")
+    term = (salted_join(txd.where(F.col("TERMINAL_ID").isNotNull()), known_ids(terminals, "TERMINAL_ID", "k"),
+                        "TERMINAL_ID", list(hot_terminals), how="left_anti")
             .groupBy(F.col("TERMINAL_ID").alias("key_id"))
             .agg(F.count(F.lit(1)).alias("n_tx"), F.min("TX_DATETIME").alias("first_seen"))
             .select(F.lit("terminal").alias("kind"), "key_id", "n_tx", "first_seen"))
@@ -73,7 +81,8 @@ def conflicting_profile_keys(customers: DataFrame, terminals: DataFrame) -> Data
         _versions(terminals, "TERMINAL_ID", "terminal"))
 
 
-def transaction_quality_report(tx: DataFrame, customers: DataFrame, terminals: DataFrame) -> DataFrame:
+def transaction_quality_report(tx: DataFrame, customers: DataFrame, terminals: DataFrame, hot_customers: list = (),
+                               hot_terminals: list = ()) -> DataFrame:
     """Per landed batch: rows, distinct payments, repeats, and counts over
     distinct payments of late rows, null amounts and terminals, unknown keys.
 
@@ -83,7 +92,7 @@ def transaction_quality_report(tx: DataFrame, customers: DataFrame, terminals: D
     cols = [c for c in tx.columns if c != "TRANSACTION_ID"]
     per_tx = tx.groupBy("TRANSACTION_ID").agg(F.count(F.lit(1)).alias("copies"),
                                               *[F.first(c).alias(c) for c in cols])
-    checked = late_flags(with_key_checks(per_tx, customers, terminals))
+    checked = late_flags(with_key_checks(per_tx, customers, terminals, hot_customers, hot_terminals))
     per = checked.groupBy("batch_name").agg(
         F.sum("copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),

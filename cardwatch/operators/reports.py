@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.calendar import day_of_week, hour_of_day
+from cardwatch.operators.enrich import salted_join
 
 
 def attach_total(df: DataFrame, total: DataFrame) -> DataFrame:
@@ -71,16 +72,18 @@ def customer_daily_spend(txd: DataFrame) -> DataFrame:
         F.count_if(F.col("TX_FRAUD") == 1).alias("n_fraud")))
 
 
-def amount_outliers(txd: DataFrame, customers: DataFrame, k: float = 3.0) -> DataFrame:
+def amount_outliers(txd: DataFrame, customers: DataFrame, k: float = 3.0, hot_customers: list = ()) -> DataFrame:
     """Payments with z = (amount - mean) / std above ``k`` against a profile
-    with a single (mean, std) version, std > 0."""
+    with a single (mean, std) version, std > 0. Hot cardholders given are
+    salted in the join (see ``salted_join``)."""
     prof = (customers.where(F.col("CUSTOMER_ID").isNotNull()).groupBy("CUSTOMER_ID")
             .agg(F.collect_set(F.struct("mean_amount", "std_amount")).alias("v"))
             .where(F.size("v") == 1)
             .select("CUSTOMER_ID", F.col("v")[0]["mean_amount"].alias("m"), F.col("v")[0]["std_amount"].alias("s"))
             .where(F.col("m").isNotNull() & F.col("s").isNotNull() & (F.col("s") > 0)))
-    rows = (txd.where(F.col("TX_AMOUNT").isNotNull())
-            .select("TRANSACTION_ID", "CUSTOMER_ID", "TX_AMOUNT", "TX_FRAUD").join(prof, "CUSTOMER_ID"))
+    rows = salted_join(txd.where(F.col("TX_AMOUNT").isNotNull())
+                       .select("TRANSACTION_ID", "CUSTOMER_ID", "TX_AMOUNT", "TX_FRAUD"),
+                       prof, "CUSTOMER_ID", list(hot_customers), how="inner")
     z = (F.col("TX_AMOUNT") - F.col("m")) / F.col("s")
     return (rows.select("TRANSACTION_ID", "CUSTOMER_ID", "TX_AMOUNT", z.alias("z"), "TX_FRAUD")
             .where(F.col("z") > F.lit(k)))

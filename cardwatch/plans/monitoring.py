@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import metrics as MT
 from cardwatch.operators import reports as R
-from cardwatch.operators.enrich import distinct_transactions
+from cardwatch.operators.enrich import distinct_transactions, hot_keys_of
 from cardwatch.operators.labels import AMOUNT_LIMIT
 from cardwatch.plans import common as C
 
@@ -82,7 +82,9 @@ FROM txd GROUP BY 1, 2
 
 def amount_outliers_vs_profile(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
     """Payments more than ``k`` standard deviations above the cardholder profile's mean spend."""
-    return R.amount_outliers(_txd(spark, root), C.customers(spark, root), k)
+    tx = C.tx(spark, root)
+    hot = hot_keys_of(tx, ["CUSTOMER_ID"])["CUSTOMER_ID"]
+    return R.amount_outliers(distinct_transactions(tx), C.customers(spark, root), k, hot)
 
 
 AMOUNT_OUTLIERS_VS_PROFILE_SQL = f"""

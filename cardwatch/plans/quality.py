@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.keyed import keyed_uniform
 from cardwatch.operators import batches as B
 from cardwatch.operators import quality as Q
-from cardwatch.operators.enrich import distinct_transactions
+from cardwatch.operators.enrich import distinct_transactions, hot_keys_of
 from cardwatch.plans import common as C
 from cardwatch.session import new_run_dir
 from cardwatch.sources.tables import TRANSACTIONS
@@ -20,6 +20,12 @@ def _txd(spark: SparkSession, root: str) -> DataFrame:
     return distinct_transactions(C.tx(spark, root))
 
 
+def _hot(tx: DataFrame) -> dict:
+    """Hot cardholders and terminals of the payments, for salted joins."""
+    hot = hot_keys_of(tx, ["CUSTOMER_ID", "TERMINAL_ID"])
+    return {"hot_customers": hot["CUSTOMER_ID"], "hot_terminals": hot["TERMINAL_ID"]}
+
+
 def dedupe_landed_transactions(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """One row per payment, written partitioned by landed batch."""
     out_root = out_root or new_run_dir(spark, "dedupe_landed_transactions")
@@ -33,8 +39,9 @@ def quarantine_bad_transactions(spark: SparkSession, root: str, out_root: str |
     """Each distinct payment with the first reason it fails (null if clean);
     clean rows and quarantined rows are written as two tables."""
     out_root = out_root or new_run_dir(spark, "quarantine_bad_transactions")
-    checked = Q.quarantine_reason(Q.with_key_checks(_txd(spark, root), C.customers(spark, root),
-                                                    C.terminals(spark, root)))
+    tx = C.tx(spark, root)
+    checked = Q.quarantine_reason(Q.with_key_checks(distinct_transactions(tx), C.customers(spark, root),
+                                                    C.terminals(spark, root), **_hot(tx)))
     rows = checked.select(*TX_COLUMNS, "reason")
     # One pass writes both tables: the reason decides the partition folder.
     routed = rows.withColumn("table", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
@@ -62,7 +69,8 @@ FROM txd t LEFT JOIN kc ON t.CUSTOMER_ID = kc.CUSTOMER_ID LEFT JOIN kt ON t.TERM
 
 def orphan_transaction_keys(spark: SparkSession, root: str) -> DataFrame:
     """Cardholder and terminal ids used by payments but missing from the profile tables."""
-    return Q.orphan_keys(_txd(spark, root), C.customers(spark, root), C.terminals(spark, root))
+    tx = C.tx(spark, root)
+    return Q.orphan_keys(distinct_transactions(tx), C.customers(spark, root), C.terminals(spark, root), **_hot(tx))
 
 
 ORPHAN_TRANSACTION_KEYS_SQL = f"""
@@ -100,7 +108,8 @@ SELECT 'terminal' AS kind, t.key_id, n_rows, n_versions FROM t JOIN tv ON t.key_
 
 def transaction_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per landed batch: repeats, late rows, null amounts and terminals, unknown keys."""
-    return Q.transaction_quality_report(C.tx(spark, root), C.customers(spark, root), C.terminals(spark, root))
+    tx = C.tx(spark, root)
+    return Q.transaction_quality_report(tx, C.customers(spark, root), C.terminals(spark, root), **_hot(tx))
 
 
 _WEEK_SQL = f"""{C.TXD_SQL},

@@ -169,3 +169,18 @@ def test_dense_ranks_with_many_buckets_and_a_burst(spark):
         members = sorted((t, i) for i, t in rows if (t - base).days // 7 == g)
         want.update({i: rank for rank, (_, i) in enumerate(members)})
     assert got == want
+
+
+def test_salted_inner_and_anti_joins_equal_plain_joins(spark):
+    from cardwatch.operators.enrich import salted_join
+    rnd = random.Random(12)
+    # Key 0 holds half the rows; keys 90-99 have no dimension row; one key is null.
+    fact = spark.createDataFrame([(i, 0 if i % 2 == 0 else rnd.randrange(100)) for i in range(3000)] + [(9999, None)],
+                                 "id bigint, k bigint")
+    dim = spark.createDataFrame([(k, f"v{k}") for k in range(90)] + [(0, "second version")], "k bigint, v string")
+    for how in ("inner", "left_anti", "left"):
+        salted = salted_join(fact, dim, "k", [0, 5], salts=7, how=how)
+        plain = fact.join(dim, "k", how)
+        cols = plain.columns
+        assert salted.select(*cols).exceptAll(plain).count() == 0
+        assert plain.exceptAll(salted.select(*cols)).count() == 0

@@ -47,6 +47,7 @@ RUN_SCHEMA = T.StructType([
     T.StructField("train_areaUnderPR", T.DoubleType()),
     T.StructField("valid_areaUnderPR", T.DoubleType()),
     T.StructField("model_path", T.StringType()),
+    T.StructField("started_at", T.TimestampNTZType()),
 ])
 RESULT_COLUMNS = ["batch_name", "n_train", "n_valid", "train_areaUnderPR", "valid_areaUnderPR"]
 
@@ -121,12 +122,26 @@ def save_model(model: PipelineModel, path: str) -> str:
 
 
 def append_run_row(spark: SparkSession, runs_path: str, run: TrainingRun, run_id: str, model_path: str) -> DataFrame:
+    """Append one run row (written after the run's outputs) to the runs table."""
+    import datetime as dt
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     row = [(run_id, f"fraud_forest {run.batch}", run.batch, run.n_train, run.n_valid, run.train_area,
-            run.valid_area, model_path)]
+            run.valid_area, model_path, now)]
     spark.createDataFrame(row, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(runs_path)
     return spark.read.schema(RUN_SCHEMA).parquet(runs_path)
 
 
+def latest_saved_model(spark: SparkSession, runs_path: str) -> PipelineModel:
+    """Load the model named by the latest row of a runs table written by
+    these jobs (latest start, then greatest run id): the model a scoring
+    service should serve. Fails when the table holds no run."""
+    runs = spark.read.schema(RUN_SCHEMA).parquet(runs_path)
+    best = runs.agg(F.max_by("model_path", F.struct("started_at", "run_id")).alias("p")).first()
+    if best is None or best["p"] is None:
+        raise RuntimeError(f"no saved model in {runs_path}")
+    return PipelineModel.load(best["p"])
+
+
 def write_validation_predictions(spark: SparkSession, root: str, run: TrainingRun, path: str,
                                  mode: str = "errorifexists", features: DataFrame | None = None) -> DataFrame:
     """Validation rows' (TX_FRAUD, prediction) as a headed CSV folder,

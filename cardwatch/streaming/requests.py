@@ -57,11 +57,18 @@ def score_call_stream(calls: DataFrame, model: PipelineModel, out_root: str) ->
 
 def stream_score_requests(spark: SparkSession, root: str, out_root: str | None = None,
                           source_root: str | None = None, file_glob: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, runs_path: str | None = None) -> DataFrame:
     """Scoring calls validated and scored as they arrive with the current
-    model; one prediction per accepted (request_id, position)."""
+    model; one prediction per accepted (request_id, position).
+
+    The model is the latest one saved in ``runs_path`` (a runs table written
+    by the training jobs) when given, else the forest of the batch of the
+    run history's current run. Without a model the job fails."""
     out_root = out_root or new_run_dir(spark, "stream_score_requests")
-    model = TR.train_evaluate(spark, root, TR.current_batch(spark, root)).model
+    if runs_path:
+        model = TR.latest_saved_model(spark, runs_path)
+    else:
+        model = TR.train_evaluate(spark, root, TR.current_batch(spark, root)).model
     calls = _requests(spark, root, source_root, file_glob, max_files_per_trigger).dropDuplicates(["request_id"])
     score_call_stream(calls, model, out_root)
     return read_epochs(spark, f"{out_root}/predictions", PREDICTION_SCHEMA)

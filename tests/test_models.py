@@ -104,3 +104,16 @@ def test_forest_beats_prevalence_on_separable_rows(spark):
     area = MT.hard_pr_area(scored, ["g"], "TX_FRAUD", "prediction").collect()[0]["area_under_pr"]
     prevalence = df.agg(F.avg("TX_FRAUD")).collect()[0][0]
     assert area > 0.95 > prevalence
+
+
+def test_latest_saved_model_serves_like_the_fitted_one(spark, root, scratch):
+    TR.train_evaluate_forest(spark, root, BATCH, out_root=scratch)
+    model = TR.latest_saved_model(spark, os.path.join(scratch, "runs"))
+    rows = TR.model_rows(spark, root, BATCH)
+    from cardwatch.operators import model as M
+    fitted = TR.train_evaluate(spark, root, BATCH).model
+    a = {r["TRANSACTION_ID"]: r["prediction"] for r in M.score(fitted, rows, ["TRANSACTION_ID"]).collect()}
+    b = {r["TRANSACTION_ID"]: r["prediction"] for r in M.score(model, rows, ["TRANSACTION_ID"]).collect()}
+    assert a == b and len(a) > 0
+    with pytest.raises(Exception):
+        TR.latest_saved_model(spark, os.path.join(scratch, "no-runs"))

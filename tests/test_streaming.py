@@ -116,3 +116,14 @@ def test_retrain_once_per_complete_batch(spark, data_dir, scratch):
     assert ok, msg
     assert got.select("model_path").distinct().count() == got.count()
 
+
+
+def test_score_stream_serves_the_latest_saved_model(spark, data_dir, scratch):
+    from cardwatch.plans import scoring
+    root = os.path.join(data_dir, "sf0.001")
+    batch = training.current_batch(spark, root)
+    training.train_evaluate_forest(spark, root, batch, out_root=os.path.join(scratch, "train"))
+    runs = os.path.join(scratch, "train", "runs")
+    got = SR.stream_score_requests(spark, root, out_root=os.path.join(scratch, "stream"), runs_path=runs)
+    want = training.score_records(training.latest_saved_model(spark, runs), scoring.validated_records(spark, root))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

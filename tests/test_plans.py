@@ -42,3 +42,10 @@ def test_batch_filter_and_columns_reach_the_scan(spark, data_dir):
 def test_chronological_ids_use_no_single_partition_window(spark, data_dir):
     p = plan(quality.chronological_transaction_ids(spark, os.path.join(data_dir, "sf0.001")))
     assert "SinglePartition" not in p
+
+
+def test_enrichment_salts_the_hot_terminal(spark, data_dir):
+    p = plan(enrichment.enrich_transactions(spark, os.path.join(data_dir, "sf0.01")))
+    # Terminal 0 carries about a tenth of the payments, so its join key is salted.
+    assert "xxhash64" in p and "_salt" in p
+    assert "NestedLoopJoin" not in p and "CartesianProduct" not in p

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.calendar import week_start
 from cardwatch.functions.keyed import keyed_uniform
+from cardwatch.session import shared_dir
 
 AMOUNT_LIMIT = 220.0
 TERMINAL_WINDOW_DAYS = 28
@@ -150,6 +151,11 @@ def lowest_fraction(rows: DataFrame, group: list[str], draw, tiebreak: str, deno
     group holding a third of all rows is therefore never sorted in one task.
     """
     cand = rows.withColumn("_u", draw).withColumn("_b", F.floor(F.col("_u") * F.lit(buckets)).cast("long"))
+    # The candidates are read three times below (histogram, rows below the
+    # edge, rows at the edge); store them once in the shared checkpoint folder
+    # instead of deriving them from the payments three times.
+    shared_dir(rows.sparkSession)
+    cand = cand.checkpoint()
     hist = cand.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_c"))
     upto = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     hist = (hist.withColumn("_cum", F.sum("_c").over(upto))
@@ -194,7 +200,10 @@ def rule_flags(tx: DataFrame, terminals: DataFrame, customers: DataFrame,
     (shuffled) once; the window dates and the rule-3 candidates come from
     map-side passes over the raw rows.
     """
-    draws = daily_compromise_draws(tx, terminals, customers)
+    # The draws feed two rules; they are small (five rows per window date)
+    # but every profile key is hashed for every date, so they are computed once.
+    shared_dir(tx.sparkSession)
+    draws = daily_compromise_draws(tx, terminals, customers).checkpoint()
     picks = pick_counts(one_third_pick_sample(compromised_customer_matches(tx, draws)))
     flagged = with_terminal_flag(tx.dropDuplicates(["TRANSACTION_ID"]), draws)
     return (flagged.join(picks, "TRANSACTION_ID", "left")

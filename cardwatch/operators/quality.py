@@ -48,17 +48,25 @@ def quarantine_reason(checked: DataFrame) -> DataFrame:
     return checked.withColumn("reason", reason)
 
 
-def orphan_keys(txd: DataFrame, customers: DataFrame, terminals: DataFrame, hot_customers: list = (),
+def orphan_keys(tx: DataFrame, customers: DataFrame, terminals: DataFrame, hot_customers: list = (),
                 hot_terminals: list = ()) -> DataFrame:
     """Cardholder and terminal ids used by payments but in no profile row.
-    Hot keys given are salted in the anti joins (see ``salted_join``)."""
-    cust = (salted_join(txd, known_ids(customers, "CUSTOMER_ID", "k"), "CUSTOMER_ID", list(hot_customers),
-                        how="left_anti")
+    Hot keys given are salted in the anti joins (see ``salted_join``).
+
+    ``tx`` may hold repeated rows: unknown keys are rare, so the payments are
+    anti-joined first and only the surviving rows are de-duplicated.
+    """
+    cols = ["TRANSACTION_ID", "CUSTOMER_ID", "TERMINAL_ID", "TX_DATETIME"]
+    cust = (salted_join(tx.select(*cols), known_ids(customers, "CUSTOMER_ID", "k"), "CUSTOMER_ID",
+                        list(hot_customers), how="left_anti")
+            .dropDuplicates(["TRANSACTION_ID"])
             .groupBy(F.col("CUSTOMER_ID").alias("key_id"))
             .agg(F.count(F.lit(1)).alias("n_tx"), F.min("TX_DATETIME").alias("first_seen"))
             .select(F.lit("customer").alias("kind"), "key_id", "n_tx", "first_seen"))
-    term = (salted_join(txd.where(F.col("TERMINAL_ID").isNotNull()), known_ids(terminals, "TERMINAL_ID", "k"),
-                        "TERMINAL_ID", list(hot_terminals), how="left_anti")
+    term = (salted_join(tx.select(*cols).where(F.col("TERMINAL_ID").isNotNull()),
+                        known_ids(terminals, "TERMINAL_ID", "k"), "TERMINAL_ID", list(hot_terminals),
+                        how="left_anti")
+            .dropDuplicates(["TRANSACTION_ID"])
             .groupBy(F.col("TERMINAL_ID").alias("key_id"))
             .agg(F.count(F.lit(1)).alias("n_tx"), F.min("TX_DATETIME").alias("first_seen"))
             .select(F.lit("terminal").alias("kind"), "key_id", "n_tx", "first_seen"))

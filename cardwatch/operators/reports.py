@@ -3,8 +3,9 @@ per day, per batch and per hour of the week.
 
 All are hash aggregates with map-side partial aggregation, so a hot terminal
 or cardholder is reduced to one partial row per map task before the shuffle.
-Shares divide by a total computed in the same plan and attached through a
-one-row (or one-row-per-batch) table.
+Shares divide by totals taken from the same aggregate (a window over its few
+rows per batch, or a one-row sum attached by a broadcast), so the payments
+are de-duplicated once per report.
 """
 
 from __future__ import annotations
@@ -22,10 +23,6 @@ def attach_total(df: DataFrame, total: DataFrame) -> DataFrame:
     return df.withColumn("_k", F.lit(1)).join(F.broadcast(total.withColumn("_k", F.lit(1))), "_k").drop("_k")
 
 
-def batch_totals(txd: DataFrame) -> DataFrame:
-    return txd.groupBy("batch_name").agg(F.count(F.lit(1)).alias("batch_total"))
-
-
 def terminal_fraud_summary(txd: DataFrame) -> DataFrame:
     return (txd.where(F.col("TERMINAL_ID").isNotNull()).groupBy("TERMINAL_ID").agg(
         F.count(F.lit(1)).alias("n_tx"),
@@ -55,14 +52,19 @@ def customer_fraud_summary(txd: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def top_terminals_by_volume(txd: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` busiest terminals of each batch; ties by lower id."""
-    per = (txd.where(F.col("TERMINAL_ID").isNotNull())
-           .groupBy("batch_name", "TERMINAL_ID").agg(F.count(F.lit(1)).alias("n_tx")))
+    """The ``k`` busiest terminals of each batch; ties by lower id.
+
+    One aggregate per (batch, terminal), null terminals included, gives both
+    the counts and, through a window over those few rows per batch, the
+    batch totals, so the payments are de-duplicated once.
+    """
+    per = txd.groupBy("batch_name", "TERMINAL_ID").agg(F.count(F.lit(1)).alias("n_tx"))
+    per = per.withColumn("batch_total", F.sum("n_tx").over(Window.partitionBy("batch_name")))
     w = Window.partitionBy("batch_name").orderBy(F.desc("n_tx"), F.asc("TERMINAL_ID"))
-    top = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return (top.join(batch_totals(txd), "batch_name")
-            .select("batch_name", F.col("rank").cast("int").alias("rank"), "TERMINAL_ID", "n_tx",
-                    (F.col("n_tx") / F.col("batch_total")).alias("share")))
+    top = (per.where(F.col("TERMINAL_ID").isNotNull())
+           .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
+    return top.select("batch_name", F.col("rank").cast("int").alias("rank"), "TERMINAL_ID", "n_tx",
+                      (F.col("n_tx") / F.col("batch_total")).alias("share"))
 
 
 def customer_daily_spend(txd: DataFrame) -> DataFrame:
@@ -72,29 +74,34 @@ def customer_daily_spend(txd: DataFrame) -> DataFrame:
         F.count_if(F.col("TX_FRAUD") == 1).alias("n_fraud")))
 
 
-def amount_outliers(txd: DataFrame, customers: DataFrame, k: float = 3.0, hot_customers: list = ()) -> DataFrame:
+def amount_outliers(tx: DataFrame, customers: DataFrame, k: float = 3.0, hot_customers: list = ()) -> DataFrame:
     """Payments with z = (amount - mean) / std above ``k`` against a profile
     with a single (mean, std) version, std > 0. Hot cardholders given are
-    salted in the join (see ``salted_join``)."""
+    salted in the join (see ``salted_join``).
+
+    ``tx`` may hold repeated rows: outliers are rare, so the rows are joined
+    and filtered first and only the survivors are de-duplicated.
+    """
     prof = (customers.where(F.col("CUSTOMER_ID").isNotNull()).groupBy("CUSTOMER_ID")
             .agg(F.collect_set(F.struct("mean_amount", "std_amount")).alias("v"))
             .where(F.size("v") == 1)
             .select("CUSTOMER_ID", F.col("v")[0]["mean_amount"].alias("m"), F.col("v")[0]["std_amount"].alias("s"))
             .where(F.col("m").isNotNull() & F.col("s").isNotNull() & (F.col("s") > 0)))
-    rows = salted_join(txd.where(F.col("TX_AMOUNT").isNotNull())
+    rows = salted_join(tx.where(F.col("TX_AMOUNT").isNotNull())
                        .select("TRANSACTION_ID", "CUSTOMER_ID", "TX_AMOUNT", "TX_FRAUD"),
                        prof, "CUSTOMER_ID", list(hot_customers), how="inner")
     z = (F.col("TX_AMOUNT") - F.col("m")) / F.col("s")
     return (rows.select("TRANSACTION_ID", "CUSTOMER_ID", "TX_AMOUNT", z.alias("z"), "TX_FRAUD")
-            .where(F.col("z") > F.lit(k)))
+            .where(F.col("z") > F.lit(k)).dropDuplicates(["TRANSACTION_ID"]))
 
 
 def scenario_mix_by_batch(txd: DataFrame) -> DataFrame:
+    """Payments, money and share per batch and carried scenario; batch totals
+    from the same aggregate through a window over its few rows per batch."""
     per = txd.groupBy("batch_name", "TX_FRAUD_SCENARIO").agg(
         F.count(F.lit(1)).alias("n_tx"), F.sum("TX_AMOUNT").alias("amount_sum"))
-    return (per.join(batch_totals(txd), "batch_name")
-            .select("batch_name", "TX_FRAUD_SCENARIO", "n_tx", "amount_sum",
-                    (F.col("n_tx") / F.col("batch_total")).alias("share")))
+    return per.select("batch_name", "TX_FRAUD_SCENARIO", "n_tx", "amount_sum",
+                      (F.col("n_tx") / F.sum("n_tx").over(Window.partitionBy("batch_name"))).alias("share"))
 
 
 def fraud_rate_by_hour_weekday(txd: DataFrame) -> DataFrame:
@@ -105,11 +112,13 @@ def fraud_rate_by_hour_weekday(txd: DataFrame) -> DataFrame:
 
 
 def hot_terminal_share(txd: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Terminals carrying at least ``min_share`` of all distinct payments."""
-    per = (txd.where(F.col("TERMINAL_ID").isNotNull()).groupBy("TERMINAL_ID")
-           .agg(F.count(F.lit(1)).alias("n_tx"), F.countDistinct("batch_name").alias("n_batches")))
-    total = txd.agg(F.count(F.lit(1)).alias("total"))
-    return (attach_total(per, total)
+    """Terminals carrying at least ``min_share`` of all distinct payments.
+    The total is summed from the same per-terminal aggregate (null terminals
+    included), so the payments are de-duplicated once."""
+    per = txd.groupBy("TERMINAL_ID").agg(F.count(F.lit(1)).alias("n_tx"),
+                                         F.countDistinct("batch_name").alias("n_batches"))
+    total = per.agg(F.sum("n_tx").alias("total"))
+    return (attach_total(per.where(F.col("TERMINAL_ID").isNotNull()), total)
             .select("TERMINAL_ID", "n_tx", (F.col("n_tx") / F.col("total")).alias("share"), "n_batches")
             .where(F.col("share") >= F.lit(min_share)))
 

@@ -84,7 +84,7 @@ def amount_outliers_vs_profile(spark: SparkSession, root: str, k: float = 3.0) -
     """Payments more than ``k`` standard deviations above the cardholder profile's mean spend."""
     tx = C.tx(spark, root)
     hot = hot_keys_of(tx, ["CUSTOMER_ID"])["CUSTOMER_ID"]
-    return R.amount_outliers(distinct_transactions(tx), C.customers(spark, root), k, hot)
+    return R.amount_outliers(tx, C.customers(spark, root), k, hot)
 
 
 AMOUNT_OUTLIERS_VS_PROFILE_SQL = f"""

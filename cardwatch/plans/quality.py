@@ -70,7 +70,7 @@ FROM txd t LEFT JOIN kc ON t.CUSTOMER_ID = kc.CUSTOMER_ID LEFT JOIN kt ON t.TERM
 def orphan_transaction_keys(spark: SparkSession, root: str) -> DataFrame:
     """Cardholder and terminal ids used by payments but missing from the profile tables."""
     tx = C.tx(spark, root)
-    return Q.orphan_keys(distinct_transactions(tx), C.customers(spark, root), C.terminals(spark, root), **_hot(tx))
+    return Q.orphan_keys(tx, C.customers(spark, root), C.terminals(spark, root), **_hot(tx))
 
 
 ORPHAN_TRANSACTION_KEYS_SQL = f"""

@@ -113,12 +113,12 @@ def fraud_rate_by_hour_weekday(txd: DataFrame) -> DataFrame:
 
 def hot_terminal_share(txd: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Terminals carrying at least ``min_share`` of all distinct payments.
-    The total is summed from the same per-terminal aggregate (null terminals
-    included), so the payments are de-duplicated once."""
-    per = txd.groupBy("TERMINAL_ID").agg(F.count(F.lit(1)).alias("n_tx"),
-                                         F.countDistinct("batch_name").alias("n_batches"))
-    total = per.agg(F.sum("n_tx").alias("total"))
-    return (attach_total(per.where(F.col("TERMINAL_ID").isNotNull()), total)
+    The total (null terminals included) is a one-row aggregate attached by a
+    broadcast."""
+    per = (txd.where(F.col("TERMINAL_ID").isNotNull()).groupBy("TERMINAL_ID")
+           .agg(F.count(F.lit(1)).alias("n_tx"), F.countDistinct("batch_name").alias("n_batches")))
+    total = txd.agg(F.count(F.lit(1)).alias("total"))
+    return (attach_total(per, total)
             .select("TERMINAL_ID", "n_tx", (F.col("n_tx") / F.col("total")).alias("share"), "n_batches")
             .where(F.col("share") >= F.lit(min_share)))
 

@@ -184,3 +184,16 @@ def test_salted_inner_and_anti_joins_equal_plain_joins(spark):
         cols = plain.columns
         assert salted.select(*cols).exceptAll(plain).count() == 0
         assert plain.exceptAll(salted.select(*cols)).count() == 0
+
+
+def test_grid_join_with_a_dense_cell_equals_brute_force(spark):
+    rnd = random.Random(21)
+    # Half of all points crowd into one cell (a city); the rest spread out.
+    pts = [(i, rnd.uniform(50, 54), rnd.uniform(50, 54)) for i in range(200)]
+    pts += [(200 + i, rnd.uniform(0, 100), rnd.uniform(0, 100)) for i in range(200)]
+    left = spark.createDataFrame(pts[::2], "id bigint, x double, y double")
+    right = spark.createDataFrame(pts[1::2], "id bigint, x double, y double")
+    got = {(r["lid"], r["rid"]) for r in G.radius_pairs(left, right, 5.0).collect()}
+    want = {(a, b) for a, ax, ay in pts[::2] for b, bx, by in pts[1::2]
+            if ((ax - bx) * (ax - bx) + (ay - by) * (ay - by)) ** 0.5 < 5.0}
+    assert got == want and len(want) > 1000

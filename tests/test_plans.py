@@ -49,3 +49,18 @@ def test_enrichment_salts_the_hot_terminal(spark, data_dir):
     # Terminal 0 carries about a tenth of the payments, so its join key is salted.
     assert "xxhash64" in p and "_salt" in p
     assert "NestedLoopJoin" not in p and "CartesianProduct" not in p
+
+
+def test_batch_filter_prunes_a_partitioned_payments_folder(spark, data_dir, scratch):
+    src = os.path.join(data_dir, "sf0.001")
+    dst = os.path.join(scratch, "tables")
+    os.makedirs(dst)
+    for t in ["customer_profiles", "terminal_profiles"]:
+        os.symlink(os.path.join(src, f"{t}.parquet"), os.path.join(dst, f"{t}.parquet"))
+    spark.read.parquet(os.path.join(src, "card_transactions.parquet")).write.partitionBy("batch_name") \
+        .parquet(os.path.join(dst, "card_transactions.parquet"))
+    batch = "17_06_2018-23_06_2018"
+    a = enrichment.batch_features(spark, dst, batch)
+    b = enrichment.batch_features(spark, src, batch)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert "PartitionFilters: [isnotnull(batch_name" in plan(a)

@@ -64,3 +64,12 @@ def test_batch_filter_prunes_a_partitioned_payments_folder(spark, data_dir, scra
     b = enrichment.batch_features(spark, src, batch)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert "PartitionFilters: [isnotnull(batch_name" in plan(a)
+
+
+def test_command_line_finds_jobs_by_name():
+    import pytest
+
+    from cardwatch.__main__ import find_job
+    assert find_job("terminal_fraud_summary") is monitoring.terminal_fraud_summary
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")

@@ -53,9 +53,13 @@ def cluster_conf(executors: int, cores_per_executor: int) -> dict[str, str]:
     }
 
 
-def build_session(master: str = "local[*]", app: str = "cardwatch", **conf: str) -> SparkSession:
-    """Create or reuse a session with the recommended settings plus ``conf``."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = None, app: str = "cardwatch", **conf: str) -> SparkSession:
+    """Create or reuse a session with the recommended settings plus ``conf``.
+    Without ``master`` the one given by spark-submit (or Spark's default) is
+    kept."""
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

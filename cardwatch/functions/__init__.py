@@ -1,0 +1 @@
+"""Column functions: keyed repeatable draws and the weekly batch calendar."""

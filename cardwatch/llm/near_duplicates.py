@@ -154,9 +154,9 @@ def close_pairs(prints: DataFrame) -> DataFrame:
 
 
 def duplicate_groups(rows: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """One row for each distinct ``fingerprint`` of ``rows``, with
-    ``component_id``, the smallest document id reachable over links. Null if
-    all ids in a group are null."""
+    """One row for each distinct ``fingerprint`` of ``rows``, with ``component``
+    (the smallest fingerprint reachable over links) and ``component_id`` (the
+    smallest document id reachable; null if all ids in the group are null)."""
     prints = durable(rows.groupBy("fingerprint").agg(F.min(doc_id).alias("first_id")))
     groups = connected_components(close_pairs(prints))
     grouped = prints.join(groups, prints.fingerprint == groups.node, "left").select(
@@ -164,7 +164,7 @@ def duplicate_groups(rows: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     smallest = grouped.where("component != fingerprint").groupBy("component").agg(F.min("first_id").alias("other_id"))
     named = (grouped.where("component = fingerprint").join(smallest, "component", "left")
              .select("component", F.least("first_id", "other_id").alias("component_id")))
-    return grouped.join(named, "component").select("fingerprint", "component_id")
+    return grouped.join(named, "component").select("fingerprint", "component", "component_id")
 
 
 def with_component(docs: DataFrame, keep: list[str], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -173,3 +173,19 @@ def with_component(docs: DataFrame, keep: list[str], doc_id: str = "doc_id", tex
     columns = list(dict.fromkeys([*keep, doc_id]))
     rows = durable(fingerprints(docs, columns, text))
     return rows.join(duplicate_groups(rows, doc_id), "fingerprint").select(*keep, "fingerprint", "component_id")
+
+
+def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The row with the smallest id of each group of near copies, with all its
+    columns. Of rows that share this id, or without any id, the first stays.
+
+    Rows are told apart by their place in the input, so ``docs`` must be read
+    from storage or a checkpoint.
+    """
+    row = F.monotonically_increasing_id()
+    narrow = docs.select(row.alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("body"))
+    rows = durable(fingerprints(narrow, ["row", "id"], "body"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"]
+    chosen = (rows.join(duplicate_groups(rows, "id"), "fingerprint").groupBy("component").agg(first.alias("_row"))
+              .select("_row"))
+    return docs.withColumn("_row", row).join(chosen, "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -3,10 +3,21 @@ DataFrame out, over whole tables and whole texts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import decontaminate, languages, mixing, near_duplicates
+from cardwatch.llm import (
+    class_model,
+    decontaminate,
+    languages,
+    licenses,
+    line_rules,
+    mixing,
+    near_duplicates,
+    pages,
+    quality_model,
+    secret_scan,
+)
 from cardwatch.llm.texts import durable, held_out
 
 
@@ -49,3 +60,57 @@ def simhash_components(spark: SparkSession, root: str) -> DataFrame:
     """doc_id, fingerprint as 16 hex digits, and component_id of every document."""
     rows = near_duplicates.with_component(table(spark, root, "documents"), ["doc_id"])
     return rows.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score
+    of every document. The model learns from nine folds in ten."""
+    docs = table(spark, root, "documents").withColumn("held_out", held_out("doc_id", 10, 0))
+    model, words = class_model.fit_class_model(docs.where("NOT held_out"))
+    scored = class_model.score_texts(docs, model, words, ["doc_id", "held_out"])
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known",
+                         F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """page_id, url, text and n_chars of every page."""
+    found = pages.extract_pages(table(spark, root, "pages"), ["page_id", "url"])
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """doc_id, the number of secrets of each fixed pattern, a digest of their
+    spans, and the spans of all secrets, of every document."""
+    docs = table(spark, root, "documents")
+    found = secret_scan.scan_secrets(docs, secret_scan.fit_formats(docs), ["doc_id"])
+    base = F.filter("secrets", lambda s: s["kind"] != secret_scan.LEARNED)
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    numbers = [(F.size("secrets") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+               for kind in secret_scan.KINDS]
+    return found.select("doc_id", *numbers, F.sha2(spans_text(base), 256).alias("base_sha256"),
+                        spans_text(F.col("secrets")).alias("spans"))
+
+
+def spans_text(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """doc_id, n_words, the places and labels of licence phrases, the labels of
+    all notices and a score, of every document."""
+    found = licenses.scan_licenses(table(spark, root, "documents"), ["doc_id"])
+    return found.select("doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+                        F.array_join("phrase_labels", ",").alias("base_labels"),
+                        F.array_join("labels", ",").alias("labels"), "score")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """doc_id, the votes of the rules, score and kept of every document."""
+    docs = table(spark, root, "documents")
+    return quality_model.score_quality(docs, quality_model.fit_quality(docs), ["doc_id"])
+
+
+def document_rules(spark: SparkSession, root: str) -> DataFrame:
+    """doc_id, the measures of the quality rules, base_failed and kept of every
+    document. A document's source is its host."""
+    return line_rules.apply_line_rules(table(spark, root, "documents"), ["doc_id"])

@@ -4,12 +4,12 @@ batches and where the schedule resumes."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cardwatch.functions.calendar import (BATCH_DAYS, FIRST_START, batch_name_of, batch_start_of,
                                           span_name, week_start)
+from cardwatch.session import shared_dir
 
 LANDED_FILES = ["transactions.csv", "customers.csv", "terminals.csv"]
 
@@ -69,77 +69,40 @@ def timestamp_offset_check(txd: DataFrame) -> DataFrame:
                       F.coalesce(day_ok, F.lit(False)).alias("day_ok"))
 
 
-# Dense numbering: rows per bucket aimed at, sample rows per bucket, and the
-# largest number of buckets (which bounds the sample and the offsets table).
-RANK_BUCKET_ROWS = 1_000_000
-RANK_OVERSAMPLE = 16
-RANK_MAX_BUCKETS = 100_000
-
-
-def _count_at_most(edges: Column, key: Column, size: int) -> Column:
-    """How many elements of the ascending array ``edges`` (``size`` long)
-    are <= ``key``, by a binary search of about log2(size) steps."""
-    steps = max(1, size.bit_length())
-
-    def step(acc, _):
-        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
-        open_range = acc["lo"] < acc["hi"]
-        below = F.element_at(edges, mid + 1) <= key
-        lo = F.when(open_range & below, mid + 1).otherwise(acc["lo"])
-        hi = F.when(open_range & ~below, mid).otherwise(acc["hi"])
-        return F.struct(lo.alias("lo"), hi.alias("hi"))
-
-    start = F.struct(F.lit(0).alias("lo"), F.size(edges).alias("hi"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)["lo"]
+# Dense numbering: rows aimed at in each range of the sort order.
+RANK_RANGE_ROWS = 1_000_000
 
 
 def dense_ranks(rows: DataFrame, group: str, order: list[str], sample_from: DataFrame | None = None,
-                bucket_rows: int = RANK_BUCKET_ROWS, seed: int = 17) -> DataFrame:
+                range_rows: int = RANK_RANGE_ROWS) -> DataFrame:
     """Adds ``new_id``: 0..n-1 within each ``group`` in ``order`` (which must
     make the order total), computed without one task per group.
 
-    Rows are cut into buckets of about ``bucket_rows`` by boundaries taken
-    from a sample of the sort keys (group, *order) - at most
-    RANK_MAX_BUCKETS x RANK_OVERSAMPLE keys reach the driver. Because the
-    boundaries are full sort keys, a burst of rows at one instant is split by
-    the tiebreak too. Each row finds its bucket by binary search; buckets are
-    numbered inside and offset by the counts of the group's earlier buckets
-    (a table of at most one row per bucket and group). Any boundaries give
-    the exact ranks; the sample only decides the balance.
-
-    ``sample_from`` (default ``rows``) supplies the sample and the size
-    estimate; pass the cheaper raw input when ``rows`` is itself the result
-    of a shuffle.
+    Rows are dealt into ranges of the full sort key (group, *order), sorted
+    inside each range and stored once, with their place in it. A burst of rows
+    at one instant is split by the tiebreak too. The stored places become ids by
+    adding the counts of the group's earlier ranges, a table of about one row
+    for each range. Each row costs the same however many ranges there are.
+
+    ``sample_from`` (default ``rows``) supplies the row count that the number
+    of ranges follows; pass the cheaper raw input when ``rows`` is itself the
+    result of a shuffle.
     """
+    n_ranges = max(1, -(-(sample_from if sample_from is not None else rows).count() // range_rows))
     keys = [group, *order]
-    source = (sample_from if sample_from is not None else rows).select(*keys)
-    n = source.count()
-    k = int(min(RANK_MAX_BUCKETS, max(1, -(-n // bucket_rows))))
-    boundaries = []
-    if k > 1:
-        fraction = min(1.0, k * RANK_OVERSAMPLE / n)
-        sample = sorted(tuple(r) for r in source.sample(False, fraction, seed).collect()
-                        if all(v is not None for v in r))
-        boundaries = sorted({sample[i * len(sample) // k] for i in range(1, k)}) if sample else []
-    key = F.struct(*[F.col(c) for c in keys])
-    if boundaries:
-        key_type = rows.select(key.alias("k")).schema["k"].dataType
-        edges = rows.sparkSession.createDataFrame(
-            [(1, boundaries)], T.StructType([T.StructField("_k", T.IntegerType()),
-                                             T.StructField("_edges", T.ArrayType(key_type))]))
-        rows = (rows.withColumn("_k", F.lit(1)).join(F.broadcast(edges), "_k")
-                .withColumn("_bucket", _count_at_most(F.col("_edges"), key, len(boundaries)))
-                .drop("_k", "_edges"))
-    else:
-        rows = rows.withColumn("_bucket", F.lit(0))
-    counts = rows.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    inner = Window.partitionBy(group, "_bucket").orderBy(*order)
-    numbered = rows.withColumn("_rn", F.row_number().over(inner))
-    return (numbered.join(F.broadcast(offsets), [group, "_bucket"])
-            .withColumn("new_id", (F.col("_offset") + F.col("_rn") - F.lit(1)).cast("long"))
-            .drop("_bucket", "_offset", "_rn"))
+    shared_dir(rows.sparkSession)
+    # The number of a row holds its partition above 33 bits for its place there.
+    placed = (rows.repartitionByRange(n_ranges, *keys).sortWithinPartitions(*keys)
+              .withColumn("_place", F.monotonically_increasing_id())
+              .withColumn("_range", F.shiftright("_place", 33)).checkpoint())
+    counts = placed.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(F.col(group).alias("_group"), F.col("_range").alias("_in"),
+                            (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_offset"))
+    same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_in"))
+    return (placed.join(F.broadcast(offsets), same)
+            .withColumn("new_id", (F.col("_offset") + F.col("_place")).cast("long"))
+            .drop("_place", "_range", "_group", "_in", "_offset"))
 
 
 def number_chronologically(rows: DataFrame, tiebreak: list[str], start: str = FIRST_START,

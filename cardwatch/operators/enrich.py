@@ -11,7 +11,7 @@ stays a sort-merge join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.calendar import day_of_week, hour_of_day
@@ -31,35 +31,32 @@ def distinct_transactions(tx: DataFrame) -> DataFrame:
     return tx.dropDuplicates(["TRANSACTION_ID"])
 
 
-# Default skew handling: a key holding at least this share of the payments is
-# hot, and its payments are spread over this many salts.
+# Default skew handling: a key is hot if it holds more than this share of the
+# rows, or more than an average shuffle task gets, if that is less. Its rows are
+# spread over this many salts.
 HOT_SHARE = 0.01
 SALTS = 32
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE) -> list:
-    """Keys of column ``key`` holding at least ``min_share`` of the rows."""
+    """Hot keys of column ``key`` (see ``hot_keys_of``)."""
     return hot_keys_of(df, [key], min_share)[key]
 
 
 def hot_keys_of(df: DataFrame, keys: list[str], min_share: float = HOT_SHARE) -> dict[str, list]:
-    """For each column of ``keys``, the values holding at least ``min_share``
-    of the rows of ``df``, found in one pass.
+    """For each column of ``keys``, the values that hold at least ``min_share``
+    of the rows of ``df``, or an average shuffle task's worth of them.
 
-    Each row contributes one (column, value) pair per key column to a hash
-    aggregate combined map-side; the row total comes from the same pass. At
-    most 1 / min_share values per column qualify, so what reaches the driver
-    is bounded by the threshold, not the data.
+    The row total is a count of its own, so the counts of the values are only
+    aggregated and filtered. At most as many values qualify as there are
+    shuffle partitions (or 1 / min_share), so what reaches the driver does not
+    grow with the data.
     """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least = min(min_share, 1 / parts) * df.count()
     pairs = F.array(*[F.struct(F.lit(k).alias("c"), F.col(k).cast("long").alias("v")) for k in keys])
-    counts = (df.select(F.explode(pairs).alias("p")).groupBy("p.c", "p.v")
-              .agg(F.count(F.lit(1)).alias("_n")))
-    # Every row gives one pair per column, so each column's counts sum to the
-    # row total, nulls included.
-    total = F.sum("_n").over(Window.partitionBy("c"))
-    hot = (counts.withColumn("_total", total)
-           .where(F.col("v").isNotNull() & (F.col("_n") >= F.lit(min_share) * F.col("_total")))
-           .select("c", "v").collect())
+    hot = (df.select(F.explode(pairs).alias("p")).groupBy("p.c", "p.v").agg(F.count(F.lit(1)).alias("n"))
+           .where(F.col("v").isNotNull() & (F.col("n") >= least)).select("c", "v").collect())
     return {k: sorted(r["v"] for r in hot if r["c"] == k) for k in keys}
 
 

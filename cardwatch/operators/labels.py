@@ -28,9 +28,6 @@ CUSTOMER_WINDOW_DAYS = 14
 TERMINALS_PER_DAY = 2
 CUSTOMERS_PER_DAY = 3
 INFLATION_FACTOR = 5.0
-# Largest number of window dates (weeks x days) drawn in one job; the list of
-# dates is a calendar, not data, so it stays far below this.
-MAX_WINDOW_DATES = 200_000
 
 
 def label_amount_threshold(tx: DataFrame, limit: float = AMOUNT_LIMIT) -> DataFrame:
@@ -45,34 +42,27 @@ def with_week(tx: DataFrame) -> DataFrame:
             .withColumn("day", F.col("TX_TIME_DAYS")))
 
 
-def window_slots(tx_weeks: DataFrame) -> list[tuple]:
+def window_slots(tx_weeks: DataFrame) -> DataFrame:
     """(week_start, window_day) for every week with rows and every day from 0
-    to its largest day - 1. One small aggregate row per week reaches the driver."""
-    weeks = (tx_weeks.groupBy("week_start").agg(F.max("day").alias("max_day"))
-             .where(F.col("max_day") > 0).collect())
-    slots = [(w["week_start"], d) for w in weeks for d in range(int(w["max_day"]))]
-    if len(slots) > MAX_WINDOW_DATES:
-        raise ValueError(f"{len(slots)} window dates exceed {MAX_WINDOW_DATES}")
-    return sorted(slots)
+    to its largest day - 1."""
+    weeks = tx_weeks.groupBy("week_start").agg(F.max("day").alias("max_day")).where(F.col("max_day") > 0)
+    return weeks.select("week_start", F.explode(F.sequence(F.lit(0), F.col("max_day") - 1)).alias("window_day"))
 
 
-def draw_keys(keys: DataFrame, key: str, slots: list[tuple], n: int, salt: str, kind: str) -> DataFrame:
+def draw_keys(keys: DataFrame, key: str, slots: DataFrame, n: int, salt: str, kind: str) -> DataFrame:
     """For each slot, the ``n`` distinct keys with the lowest
     ``keyed_uniform(salt, date, key)``, ties by lower key.
 
     Every key is expanded to every slot (the draw needs each key's value on
-    each date); ``dense_rank`` filtered right after the window lets Spark cut
-    each map partition to its best ``n`` per slot before the shuffle, so no
-    task ever holds a whole slot. Repeated ids share a rank and collapse.
+    each date). The slots are a calendar: one value, found once and handed to
+    the expansion as a scalar subquery. ``dense_rank`` filtered right after the
+    window lets Spark cut each map partition to its best ``n`` per slot before
+    the shuffle, so no task ever holds a whole slot. Repeated ids share a rank
+    and collapse.
     """
-    schema = "week_start date, window_day int, kind string, rank int, key_id bigint"
-    spark = keys.sparkSession
-    if not slots:
-        return spark.createDataFrame([], schema)
-    slot_array = F.array(*[F.struct(F.lit(ws).alias("week_start"), F.lit(d).alias("window_day"))
-                           for ws, d in slots])
+    dates = slots.agg(F.collect_list(F.struct("week_start", "window_day"))).scalar()
     exp = (keys.select(F.col(key).alias("key_id")).where(F.col("key_id").isNotNull())
-           .select("key_id", F.explode(slot_array).alias("s"))
+           .select("key_id", F.explode(dates).alias("s"))
            .select("s.week_start", "s.window_day", "key_id"))
     draw = keyed_uniform(F.lit(salt), F.date_add("week_start", "window_day"), F.col("key_id"))
     w = Window.partitionBy("week_start", "window_day").orderBy("u", "key_id")
@@ -94,8 +84,8 @@ def daily_compromise_draws(tx: DataFrame, terminals: DataFrame, customers: DataF
 
 
 def _windows(draws: DataFrame, kind: str) -> DataFrame:
-    """The draws of one kind. Their size is bounded by the calendar (n per
-    window date, at most MAX_WINDOW_DATES dates), so they are broadcast."""
+    """The draws of one kind. There are n for each window date of the calendar,
+    however many payments there are, so they are broadcast."""
     return F.broadcast(draws.where(F.col("kind") == kind))
 
 

@@ -51,10 +51,10 @@ def rule_confusion(df: DataFrame, by: list[str], label: str = "TX_FRAUD", score:
     return c.select(*by, "tp", "fp", "fn", "tn", precision.alias("precision"), recall.alias("recall"))
 
 
-def floor_edge(edges: Column, value: Column, max_size: int = 2048) -> Column:
+def floor_edge(edges: Column, value: Column, max_size: int) -> Column:
     """The largest element of the ascending array ``edges`` that is <= ``value``
     (given edges[1] <= value), by a binary search of log2(max_size) steps."""
-    steps = max(1, (max_size - 1).bit_length())
+    steps = max_size.bit_length()
 
     def step(acc, _):
         mid = F.floor((acc["lo"] + acc["hi"] + 1) / 2).cast("int")
@@ -88,7 +88,7 @@ def binned_pr_area(df: DataFrame, by: list[str], label: str, score: str, bins: i
                   .alias("edges")))
     # Each score falls to the largest edge at or below it (the lowest edge is
     # the group minimum, so every score has one), found by binary search.
-    binned = per_score.join(edges, by).withColumn("edge", floor_edge(F.col("edges"), F.col("s")))
+    binned = per_score.join(edges, by).withColumn("edge", floor_edge(F.col("edges"), F.col("s"), bins))
     counts = binned.groupBy(*by, "edge").agg(F.sum("p").alias("p"), F.sum("q").alias("q"))
     desc = Window.partitionBy(*by).orderBy(F.desc("edge"))
     cum = (counts.withColumn("tp", F.sum("p").over(desc.rowsBetween(Window.unboundedPreceding, 0)))

@@ -74,17 +74,16 @@ def orphan_keys(tx: DataFrame, customers: DataFrame, terminals: DataFrame, hot_c
 
 
 def _versions(profiles: DataFrame, key: str, kind: str) -> DataFrame:
-    cols = [c for c in profiles.columns]
-    return (profiles.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key_id"))
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.size(F.collect_set(F.struct(*cols))).cast("long").alias("n_versions"))
+    versions = profiles.where(F.col(key).isNotNull()).groupBy(*profiles.columns).agg(F.count(F.lit(1)).alias("n"))
+    return (versions.groupBy(F.col(key).alias("key_id"))
+            .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
             .where(F.col("n_rows") > 1)
             .select(F.lit(kind).alias("kind"), "key_id", "n_rows", "n_versions"))
 
 
 def conflicting_profile_keys(customers: DataFrame, terminals: DataFrame) -> DataFrame:
     """Profile ids landed more than once, with their count of distinct rows
-    (nulls equal). The per-id sets hold one entry per version of the id."""
+    (nulls equal)."""
     return _versions(customers, "CUSTOMER_ID", "customer").unionByName(
         _versions(terminals, "TERMINAL_ID", "terminal"))
 

@@ -54,16 +54,16 @@ def customer_fraud_summary(txd: DataFrame, customers: DataFrame) -> DataFrame:
 def top_terminals_by_volume(txd: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest terminals of each batch; ties by lower id.
 
-    One aggregate per (batch, terminal), null terminals included, gives both
-    the counts and, through a window over those few rows per batch, the
-    batch totals, so the payments are de-duplicated once.
+    One aggregate per (batch, terminal), null terminals included, gives the
+    counts, and their sums the batch totals: one row for each batch. Spark cuts
+    each partition to its best ``k`` before the ranks meet.
     """
     per = txd.groupBy("batch_name", "TERMINAL_ID").agg(F.count(F.lit(1)).alias("n_tx"))
-    per = per.withColumn("batch_total", F.sum("n_tx").over(Window.partitionBy("batch_name")))
+    totals = per.groupBy("batch_name").agg(F.sum("n_tx").alias("batch_total"))
     w = Window.partitionBy("batch_name").orderBy(F.desc("n_tx"), F.asc("TERMINAL_ID"))
     top = (per.where(F.col("TERMINAL_ID").isNotNull())
            .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
-    return top.select("batch_name", F.col("rank").cast("int").alias("rank"), "TERMINAL_ID", "n_tx",
+    return top.join(totals, "batch_name").select("batch_name", F.col("rank").cast("int").alias("rank"), "TERMINAL_ID", "n_tx",
                       (F.col("n_tx") / F.col("batch_total")).alias("share"))
 
 
@@ -82,10 +82,10 @@ def amount_outliers(tx: DataFrame, customers: DataFrame, k: float = 3.0, hot_cus
     ``tx`` may hold repeated rows: outliers are rare, so the rows are joined
     and filtered first and only the survivors are de-duplicated.
     """
-    prof = (customers.where(F.col("CUSTOMER_ID").isNotNull()).groupBy("CUSTOMER_ID")
-            .agg(F.collect_set(F.struct("mean_amount", "std_amount")).alias("v"))
-            .where(F.size("v") == 1)
-            .select("CUSTOMER_ID", F.col("v")[0]["mean_amount"].alias("m"), F.col("v")[0]["std_amount"].alias("s"))
+    prof = (customers.where(F.col("CUSTOMER_ID").isNotNull())
+            .select("CUSTOMER_ID", "mean_amount", "std_amount").distinct().groupBy("CUSTOMER_ID")
+            .agg(F.count(F.lit(1)).alias("n"), F.first("mean_amount").alias("m"), F.first("std_amount").alias("s"))
+            .where(F.col("n") == 1)
             .where(F.col("m").isNotNull() & F.col("s").isNotNull() & (F.col("s") > 0)))
     rows = salted_join(tx.where(F.col("TX_AMOUNT").isNotNull())
                        .select("TRANSACTION_ID", "CUSTOMER_ID", "TX_AMOUNT", "TX_FRAUD"),

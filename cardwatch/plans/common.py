@@ -48,6 +48,9 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
                   mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet and return the written table read back, so
     callers continue from the stored rows instead of recomputing the plan."""
+    if partition_by:
+        # Rows of a partition meet before the write, in tasks of even size.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

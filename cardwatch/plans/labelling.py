@@ -117,12 +117,16 @@ SELECT TRANSACTION_ID, picks, TX_AMOUNT * pow(5, picks) AS TX_AMOUNT FROM flags
 
 
 def label_frauds(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """All three rules on every week; the labelled weeks are written as
-    landed batches (partitioned by the week's batch name)."""
+    """All three rules on every week. The labelled weeks are written with all
+    columns of landed payments to ``out_root/card_transactions.parquet``,
+    partitioned by batch, so every job on payments can read them there."""
     out_root = out_root or new_run_dir(spark, "label_frauds")
-    flags = L.rule_flags(C.tx(spark, root), C.terminals(spark, root), C.customers(spark, root))
+    tx = C.tx(spark, root)
+    flags = L.rule_flags(tx, C.terminals(spark, root), C.customers(spark, root))
     labelled = L.label_frauds(flags).withColumn("batch_name", batch_name_of(F.col("week_start")))
-    stored = C.write_parquet(labelled.drop("week_start"), f"{out_root}/labelled", ["batch_name"])
+    given = distinct_transactions(tx).drop("TX_AMOUNT", "TX_FRAUD", "TX_FRAUD_SCENARIO", "batch_name")
+    rows = given.join(labelled, "TRANSACTION_ID").select(*tx.columns)
+    stored = C.write_parquet(rows, f"{out_root}/card_transactions.parquet", ["batch_name"])
     return stored.select("TRANSACTION_ID", "TX_AMOUNT", "TX_FRAUD", "TX_FRAUD_SCENARIO")
 
 

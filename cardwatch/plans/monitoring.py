@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators import metrics as MT
 from cardwatch.operators import reports as R
 from cardwatch.operators.enrich import distinct_transactions, hot_keys_of
+from cardwatch.operators.rolling import customer_velocity, terminal_risk
 from cardwatch.operators.labels import AMOUNT_LIMIT
 from cardwatch.plans import common as C
 
@@ -206,3 +207,38 @@ def area_under_pr_probability(spark: SparkSession, root: str) -> DataFrame:
     """Binned PR area of the amount itself as a continuous score, per batch."""
     rows = _txd(spark, root).where(F.col("TX_AMOUNT").isNotNull())
     return MT.binned_pr_area(rows, ["batch_name"], "TX_FRAUD", "TX_AMOUNT")
+
+
+def customer_velocity_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Each payment with its cardholder's count and mean amount over the last 1,
+    7 and 30 days."""
+    return customer_velocity(distinct_transactions(C.tx(spark, root)))
+
+
+def _velocity_sql() -> str:
+    columns = [f"""count(*) OVER (w RANGE BETWEEN INTERVAL {d * 86400 - 1} SECOND PRECEDING AND CURRENT ROW) AS n_tx_{d}d,
+       avg(TX_AMOUNT) OVER (w RANGE BETWEEN INTERVAL {d * 86400 - 1} SECOND PRECEDING AND CURRENT ROW) AS mean_amount_{d}d"""
+               for d in (1, 7, 30)]
+    frames = ",\n       ".join(columns).replace("(w ", "(PARTITION BY CUSTOMER_ID ORDER BY TX_DATETIME ")
+    return f"WITH {C.TXD_SQL}\nSELECT TRANSACTION_ID, CUSTOMER_ID, {frames}\nFROM txd"
+
+
+CUSTOMER_VELOCITY_WINDOWS_SQL = _velocity_sql()
+
+
+def terminal_risk_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Each terminal's payments and frauds over the last 7 and 28 days, by date."""
+    return terminal_risk(distinct_transactions(C.tx(spark, root)))
+
+
+TERMINAL_RISK_WINDOWS_SQL = f"""
+WITH {C.TXD_SQL},
+d AS (SELECT TERMINAL_ID, CAST(TX_DATETIME AS DATE) AS day, TX_FRAUD FROM txd WHERE TERMINAL_ID IS NOT NULL),
+dates AS (SELECT DISTINCT TERMINAL_ID, CAST(day + age AS DATE) AS as_of_date
+          FROM d, (SELECT CAST(unnest(range(28)) AS INTEGER) AS age) WHERE day + age <= (SELECT max(day) FROM d))
+SELECT a.TERMINAL_ID, as_of_date, count(*) FILTER (WHERE day > as_of_date - 7) AS n_tx_7d,
+       count(*) FILTER (WHERE day > as_of_date - 7 AND TX_FRAUD = 1) AS n_fraud_7d, count(*) AS n_tx_28d,
+       count(*) FILTER (WHERE TX_FRAUD = 1) AS n_fraud_28d
+FROM dates a JOIN d ON a.TERMINAL_ID = d.TERMINAL_ID AND day BETWEEN as_of_date - 27 AND as_of_date
+GROUP BY 1, 2
+"""

@@ -8,9 +8,9 @@ predictions of each. Its model is saved under a path of its own, the
 validation (label, prediction) pairs are written as CSV, and a run row is
 appended to the runs table last.
 
-Fitted models are kept per (application, tables root, batch) for the life of
-the session, so the jobs of one session that need the same batch's model fit
-it once.
+Nothing is kept between jobs: each fit reads the tables as they are. Jobs that
+score with the current model load it from a runs table when given one, and fit
+the current run's batch anew otherwise.
 """
 
 from __future__ import annotations
@@ -62,7 +62,11 @@ class TrainingRun:
     valid_area: float
 
 
-_FITTED: dict[tuple, TrainingRun] = {}
+class NoTrainingRows(ValueError):
+    """A batch has no row to train on."""
+
+
+FAILURE_SCHEMA = "batch_name string, reason string"
 
 
 def with_split(features: DataFrame, seed: int = SPLIT_SEED, weight: float = TRAIN_WEIGHT) -> DataFrame:
@@ -93,26 +97,21 @@ def model_rows(spark: SparkSession, root: str, batch: str, features: DataFrame |
 
 
 def train_evaluate(spark: SparkSession, root: str, batch: str, features: DataFrame | None = None) -> TrainingRun:
-    """Fit and evaluate the forest of one batch (cached for the session)."""
-    key = (spark.sparkContext.applicationId, root, batch)
-    if key in _FITTED:
-        return _FITTED[key]
+    """Fit and evaluate the forest of one batch."""
     rows = model_rows(spark, root, batch, features).persist()
     try:
+        if rows.where(F.col("part") == "train").isEmpty():
+            raise NoTrainingRows(f"batch {batch} has no training rows")
         model = M.fit_forest(rows.where(F.col("part") == "train"))
         scored = M.score(model, rows, ["part", "TX_FRAUD"])
         # Two rows (train, valid) of aggregate metrics reach the driver.
         res = {r["part"]: r for r in MT.hard_pr_area(scored, ["part"], "TX_FRAUD", "prediction").collect()}
     finally:
         rows.unpersist()
-    if "train" not in res:
-        raise ValueError(f"batch {batch} has no training rows")
     valid = res.get("valid")
-    run = TrainingRun(batch, model, int(res["train"]["n_rows"]), int(valid["n_rows"]) if valid else 0,
-                      float(res["train"]["area_under_pr"]),
-                      float(valid["area_under_pr"]) if valid else None)
-    _FITTED[key] = run
-    return run
+    return TrainingRun(batch, model, int(res["train"]["n_rows"]), int(valid["n_rows"]) if valid else 0,
+                       float(res["train"]["area_under_pr"]),
+                       float(valid["area_under_pr"]) if valid else None)
 
 
 def save_model(model: PipelineModel, path: str) -> str:
@@ -153,13 +152,14 @@ def write_validation_predictions(spark: SparkSession, root: str, run: TrainingRu
 
 
 def run_training_job(spark: SparkSession, root: str, batch: str, out_root: str) -> DataFrame:
-    """A full training run of ``batch``: fit and evaluate, save the model
-    under its run path, write the validation pairs, append the run row last.
-    Returns the run's row of the runs table."""
-    run = train_evaluate(spark, root, batch)
+    """A full training run of ``batch``: write its feature rows once, fit and
+    evaluate from them, save the model under its run path, write the validation
+    pairs, append the run row last. Returns the run's row of the runs table."""
     run_id = uuid.uuid4().hex
+    stored = C.write_parquet(EN.batch_features(spark, root, batch), f"{out_root}/features/{run_id}")
+    run = train_evaluate(spark, root, batch, stored)
     model_path = save_model(run.model, f"{out_root}/models/{run_id}")
-    write_validation_predictions(spark, root, run, f"{out_root}/predictions/{run_id}")
+    write_validation_predictions(spark, root, run, f"{out_root}/predictions/{run_id}", features=stored)
     runs = append_run_row(spark, f"{out_root}/runs", run, run_id, model_path)
     return runs.where(F.col("run_id") == run_id)
 
@@ -169,15 +169,29 @@ def train_batches(spark: SparkSession, root: str, batches: list[str], out_root:
     """Training runs of several batches. Up to ``parallel`` batches are fitted
     at once as concurrent Spark jobs, since one batch's fit rarely fills a
     cluster; each writes only paths of its own (features, model, predictions).
-    The run rows are appended afterwards, one at a time in batch order, so a
-    run row exists only for a batch whose outputs are all written.
+    A batch's run row is appended, one at a time, as soon as its outputs are all
+    written. A batch without training rows gets a row in ``out_root/failures``
+    instead and holds up no other.
 
     ``key_by_batch`` names the model and prediction paths by batch and
     overwrites them, for jobs that must redo an interrupted batch; otherwise
     each run gets a new run id and never overwrites."""
     from concurrent.futures import ThreadPoolExecutor
+    from threading import Lock
+
+    appending = Lock()
 
-    def one(batch: str):
+    def one(batch: str) -> None:
+        try:
+            run, run_id, model_path = outputs(batch)
+        except NoTrainingRows as failure:
+            failed = spark.createDataFrame([(batch, str(failure))], FAILURE_SCHEMA)
+            failed.write.mode("overwrite").parquet(f"{out_root}/failures/{batch}")
+            return
+        with appending:
+            append_run_row(spark, f"{out_root}/runs", run, run_id, model_path)
+
+    def outputs(batch: str) -> tuple[TrainingRun, str, str]:
         run_id = batch if key_by_batch else uuid.uuid4().hex
         mode = "overwrite" if key_by_batch else "errorifexists"
         stored = None
@@ -200,9 +214,7 @@ def train_batches(spark: SparkSession, root: str, batches: list[str], out_root:
     if not batches:
         return
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(batches)))) as pool:
-        done = list(pool.map(one, batches))
-    for run, run_id, model_path in done:
-        append_run_row(spark, f"{out_root}/runs", run, run_id, model_path)
+        list(pool.map(one, batches))
 
 
 def train_evaluate_forest(spark: SparkSession, root: str, batch: str | None = None,
@@ -280,11 +292,20 @@ def current_batch(spark: SparkSession, root: str) -> str:
     return row["batch_name"]
 
 
-def score_drift_by_batch(spark: SparkSession, root: str) -> DataFrame:
+def serving_model(spark: SparkSession, root: str, runs_path: str | None = None) -> PipelineModel:
+    """The current model: the latest one saved in ``runs_path`` (a runs table
+    written by these jobs) when given, else the forest of the run history's
+    current batch, fitted anew. Fails when there is none."""
+    if runs_path:
+        return latest_saved_model(spark, runs_path)
+    return train_evaluate(spark, root, current_batch(spark, root)).model
+
+
+def score_drift_by_batch(spark: SparkSession, root: str, runs_path: str | None = None) -> DataFrame:
     """Share of each batch the current model flags, beside the label rate."""
-    run = train_evaluate(spark, root, current_batch(spark, root))
+    model = serving_model(spark, root, runs_path)
     rows = without_null_features(EN.all_batch_features(spark, root))
-    scored = M.score(run.model, rows, ["batch_name", "TX_FRAUD"])
+    scored = M.score(model, rows, ["batch_name", "TX_FRAUD"])
     return scored.groupBy("batch_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg(F.col("TX_FRAUD").cast("double")).alias("label_rate"),
@@ -298,14 +319,15 @@ def score_records(model: PipelineModel, validated: DataFrame) -> DataFrame:
             .select("request_id", "position", F.col("prediction").cast("int").alias("isfraud")))
 
 
-def score_request_payloads(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def score_request_payloads(spark: SparkSession, root: str, out_root: str | None = None,
+                           runs_path: str | None = None) -> DataFrame:
     """Every accepted scoring record scored with the current model; rejects
     go to their own table. Fails when no model is available."""
     out_root = out_root or new_run_dir(spark, "score_request_payloads")
-    run = train_evaluate(spark, root, current_batch(spark, root))
+    model = serving_model(spark, root, runs_path)
     validated = C.write_parquet(SC.validated_records(spark, root), f"{out_root}/validated")
     SC.write_rejects(validated, out_root)
-    return score_records(run.model, validated)
+    return score_records(model, validated)
 
 
 def weekly_retrain_backfill(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

@@ -65,10 +65,7 @@ def stream_score_requests(spark: SparkSession, root: str, out_root: str | None =
     by the training jobs) when given, else the forest of the batch of the
     run history's current run. Without a model the job fails."""
     out_root = out_root or new_run_dir(spark, "stream_score_requests")
-    if runs_path:
-        model = TR.latest_saved_model(spark, runs_path)
-    else:
-        model = TR.train_evaluate(spark, root, TR.current_batch(spark, root)).model
+    model = TR.serving_model(spark, root, runs_path)
     calls = _requests(spark, root, source_root, file_glob, max_files_per_trigger).dropDuplicates(["request_id"])
     score_call_stream(calls, model, out_root)
     return read_epochs(spark, f"{out_root}/predictions", PREDICTION_SCHEMA)

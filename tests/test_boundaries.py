@@ -97,7 +97,7 @@ def test_picked_twice_inflates_by_25_and_wins_scenario(spark):
 
 def test_one_day_week_has_no_windows(spark):
     tx = L.with_week(tx_rows(spark, [{"TRANSACTION_ID": 1, "TX_TIME_DAYS": 0}]))
-    assert L.window_slots(tx) == []
+    assert L.window_slots(tx).isEmpty()
 
 
 def test_hard_pr_area(spark):

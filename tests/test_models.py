@@ -117,3 +117,24 @@ def test_latest_saved_model_serves_like_the_fitted_one(spark, root, scratch):
     assert a == b and len(a) > 0
     with pytest.raises(Exception):
         TR.latest_saved_model(spark, os.path.join(scratch, "no-runs"))
+
+
+def test_a_run_follows_the_tables_and_a_bad_batch_holds_up_no_other(spark, data_dir, scratch):
+    """More rows in a batch change its next run. A batch whose payments all lack
+    an amount is reported, and the others still get their run rows."""
+    source = os.path.join(data_dir, "sf0.001")
+    tx = spark.read.parquet(f"{source}/card_transactions.parquet")
+    names = [r[0] for r in tx.select("batch_name").distinct().orderBy("batch_name").limit(3).collect()]
+    for name in ("customer_profiles", "terminal_profiles"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    tx = tx.where(F.col("batch_name").isin(names)).withColumn(
+        "TX_AMOUNT", F.when(F.col("batch_name") != names[1], F.col("TX_AMOUNT")))
+    early = tx.where((F.col("batch_name") != names[0]) | (F.col("TX_TIME_DAYS") < 3))
+    early.write.parquet(f"{scratch}/card_transactions.parquet")
+    before = TR.train_evaluate(spark, scratch, names[0]).n_train
+    TR.train_batches(spark, scratch, names, f"{scratch}/out")
+    runs = spark.read.parquet(f"{scratch}/out/runs")
+    assert sorted(r["batch_name"] for r in runs.collect()) == [names[0], names[2]]
+    assert [r["batch_name"] for r in spark.read.parquet(f"{scratch}/out/failures/*").collect()] == [names[1]]
+    tx.exceptAll(early).write.mode("append").parquet(f"{scratch}/card_transactions.parquet")
+    assert TR.train_evaluate(spark, scratch, names[0]).n_train > before

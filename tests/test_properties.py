@@ -163,7 +163,7 @@ def test_dense_ranks_with_many_buckets_and_a_burst(spark):
     df = (spark.createDataFrame(rows, "TRANSACTION_ID bigint, TX_DATETIME timestamp_ntz")
           .withColumn("g", F.floor(F.datediff(F.to_date("TX_DATETIME"), F.lit("2018-06-17").cast("date")) / 7)))
     got = {r["TRANSACTION_ID"]: r["new_id"]
-           for r in dense_ranks(df, "g", ["TX_DATETIME", "TRANSACTION_ID"], bucket_rows=40).collect()}
+           for r in dense_ranks(df, "g", ["TX_DATETIME", "TRANSACTION_ID"], range_rows=40).collect()}
     want = {}
     for g in (0, 1):
         members = sorted((t, i) for i, t in rows if (t - base).days // 7 == g)
@@ -197,3 +197,22 @@ def test_grid_join_with_a_dense_cell_equals_brute_force(spark):
     want = {(a, b) for a, ax, ay in pts[::2] for b, bx, by in pts[1::2]
             if ((ax - bx) * (ax - bx) + (ay - by) * (ay - by)) ** 0.5 < 5.0}
     assert got == want and len(want) > 1000
+
+
+def test_binned_area_with_more_bins_than_two_thousand(spark):
+    """5,000 bins over 8,000 distinct scores stay within 2 % of the exact area."""
+    import random
+
+    from cardwatch.operators.metrics import binned_pr_area
+    rnd = random.Random(3)
+    rows = [("g", i / 8000, int(rnd.random() < i / 8000)) for i in range(8000)]
+    got = binned_pr_area(spark.createDataFrame(rows, "g string, s double, y int"), ["g"], "y", "s", bins=5000)
+    tp = fp = area = recall = 0
+    precision = None
+    total = sum(y for _, _, y in rows)
+    for _, _, y in sorted(rows, key=lambda r: -r[1]):
+        tp, fp = tp + y, fp + 1 - y
+        p, r = tp / (tp + fp), tp / total
+        area += (r - recall) * (p + (p if precision is None else precision)) / 2
+        precision, recall = p, r
+    assert abs(got.first()["area_under_pr"] - area) < 0.02 * area

@@ -127,3 +127,20 @@ def test_score_stream_serves_the_latest_saved_model(spark, data_dir, scratch):
     got = SR.stream_score_requests(spark, root, out_root=os.path.join(scratch, "stream"), runs_path=runs)
     want = training.score_records(training.latest_saved_model(spark, runs), scoring.validated_records(spark, root))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_streams_read_folder_tables(spark, data_dir, scratch, partitioned):
+    """A table stored as a folder, partitioned by batch or not, gives the same
+    rows as one file, with default arguments."""
+    source = os.path.join(data_dir, "sf0.001")
+    for name in ("card_transactions", "customer_profiles", "terminal_profiles", "scoring_requests"):
+        writer = spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write
+        if partitioned and name == "card_transactions":
+            writer = writer.partitionBy("batch_name")
+        writer.parquet(f"{scratch}/{name}.parquet")
+    for job in (ST.stream_batch_fraud_counts, ST.stream_feature_table):
+        # A sum of amounts depends on the order of the rows in its last digits.
+        one, many = job(spark, source).drop("amount_sum"), job(spark, scratch).drop("amount_sum")
+        assert many.count() == one.count() > 0
+        assert many.select(*one.columns).exceptAll(one).isEmpty()

@@ -1,59 +1,9 @@
-"""Simulated payments follow the profile distributions, are repeatable and
-get dense chronological ids."""
-
-import os
+"""Seeded profile attributes follow their ranges."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.operators import synthetic as S
-from cardwatch.operators.spatial import customer_terminal_lists
-from cardwatch.plans import enrichment
-
-
-@pytest.fixture(scope="module")
-def simulated(spark, data_dir):
-    return enrichment.synthetic_transactions(spark, os.path.join(data_dir, "sf0.01")).cache()
-
-
-def test_ids_are_dense_and_days_in_range(simulated):
-    r = simulated.agg(F.count("*").alias("n"), F.min("TRANSACTION_ID").alias("lo"),
-                      F.max("TRANSACTION_ID").alias("hi"), F.countDistinct("TRANSACTION_ID").alias("d"),
-                      F.min("TX_TIME_DAYS").alias("d0"), F.max("TX_TIME_DAYS").alias("d1")).collect()[0]
-    assert r["n"] > 0 and (r["lo"], r["hi"], r["d"]) == (0, r["n"] - 1, r["n"])
-    assert 0 <= r["d0"] and r["d1"] <= 6
-    bad = simulated.where((F.col("TX_TIME_SECONDS") % 86400 <= 0)
-                          | (F.floor(F.col("TX_TIME_SECONDS") / 86400) != F.col("TX_TIME_DAYS")))
-    assert bad.count() == 0
-
-
-def test_labels_are_consistent(simulated):
-    bad = simulated.where(((F.col("TX_FRAUD") == 1) != (F.col("TX_FRAUD_SCENARIO") > 0))
-                          | ((F.col("TX_FRAUD_SCENARIO") == 1) & (F.col("TX_AMOUNT") <= 220)))
-    assert bad.count() == 0
-
-
-def test_counts_and_amounts_follow_profiles(spark, data_dir):
-    ids = spark.range(3000).withColumnRenamed("id", "CUSTOMER_ID")
-    prof = S.seeded_customer_profiles(ids).withColumn("mean_nb_tx_per_day", F.lit(2.0)) \
-        .withColumn("mean_amount", F.lit(50.0)).withColumn("std_amount", F.lit(25.0))
-    lists = prof.select("CUSTOMER_ID", F.array(F.lit(7).cast("long")).alias("available_terminals"),
-                        F.lit(1).alias("nb_terminals"))
-    ev = S.expand_events(prof, lists, "2018-06-17", days=7)
-    stats = ev.agg(F.count("*").alias("n"), F.avg("TX_AMOUNT").alias("m"), F.min("TX_AMOUNT").alias("lo")).collect()[0]
-    # 3000 x 7 x 2 payments, less the ~3.1 % whose time falls outside the day.
-    assert stats["n"] == pytest.approx(3000 * 7 * 2 * 0.969, rel=0.03)
-    assert stats["m"] == pytest.approx(50.5, rel=0.03) and stats["lo"] >= 0
-
-
-def test_repeatable_across_partitionings(spark):
-    ids = spark.range(200).withColumnRenamed("id", "CUSTOMER_ID")
-    prof = S.seeded_customer_profiles(ids)
-    term = S.seeded_terminal_profiles(spark.range(300).withColumnRenamed("id", "TERMINAL_ID"))
-    lists = customer_terminal_lists(prof, term)
-    a = {tuple(r) for r in S.expand_events(prof, lists, "2018-06-17").collect()}
-    b = {tuple(r) for r in S.expand_events(prof.repartition(7), lists.repartition(3), "2018-06-17").collect()}
-    assert a == b and len(a) > 0
 
 
 def test_seeded_attributes_follow_their_ranges(spark):

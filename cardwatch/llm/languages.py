@@ -177,11 +177,14 @@ def infer_languages(docs: DataFrame, model: LanguageModel, keep: list[str], text
     return rows.mapInArrow(run, schema)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.5,
+def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.0,
                     text: str = "text") -> DataFrame:
-    """The rows of ``docs`` in which one language holds at least ``min_share``
-    of the text, with all their columns. Rows without a text or without any
-    letter go."""
+    """The rows of ``docs`` whose language can be told, with all their columns:
+    rows without a text or without any letter go. Texts that mix known languages
+    stay, unless none of them holds at least ``min_share``. A model without
+    languages only looks for letters."""
+    if not model.languages:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
     place = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

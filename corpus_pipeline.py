@@ -17,8 +17,8 @@ SOURCE_WEIGHTS = [5, 2, 1]
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that are mostly in one language. Those without a letter go.
-    Languages are learned from the documents that carry one."""
+    """Documents whose language, or mix of languages, can be told. Those without
+    a letter go. Languages are learned from the documents that carry one."""
     return languages.keep_identified(docs, languages.fit_languages(docs))
 
 

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.llm.texts import durable
+
 # Labels and notices. Phrases count only as they stand; notices may differ in a
 # few words.
 PHRASES = [("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved")]
@@ -71,6 +73,8 @@ def find_notices(rows: DataFrame, row: str = "row", text: str = "text") -> DataF
     diagonals = hits.groupBy("row", "notice", "label", "exact", "pairs",
                              (F.col("at") - F.col("place")).alias("diagonal")).agg(
         F.count(F.lit(1)).alias("hits"), F.min("at").alias("start"), (F.max("at") + 2).alias("end"))
+    # Both kinds of notice read the hits, which are few; the pairs are not.
+    diagonals = durable(diagonals)
     phrases = diagonals.where(F.col("exact") & (F.col("hits") == F.col("pairs"))).select(
         "row", "label", "exact", "start", "end", F.lit(1.0).alias("covered"))
     in_order = Window.partitionBy("row", "notice").orderBy("diagonal")

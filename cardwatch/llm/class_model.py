@@ -189,21 +189,41 @@ def exchange_classes(pairs: np.ndarray, classes: int, fixed: int, sweeps: int =
     return class_of
 
 
+def frequent_words(words: DataFrame) -> tuple[list[bytes], np.ndarray]:
+    """The most frequent words, ``FREQUENT`` at most, and their counts, most
+    frequent first after the end token.
+
+    Which counts are high enough is read off a histogram with 16 steps for each
+    doubling, so the vocabulary is filtered and never sorted.
+    """
+    step = F.floor(16 * F.log2("n")).cast("int")
+    least, total = None, 0
+    for row in words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        total += row["count"]
+        if total >= FREQUENT:
+            break
+        least = row["step"]
+    top = words.where((F.col("word") != F.lit(END)) & (step >= F.lit(least))).toArrow()
+    end = words.where(F.col("word") == F.lit(END)).first()
+    order = sorted(zip(top.column("n").to_pylist(), top.column("word").to_pylist(), strict=True),
+                   key=lambda x: (-x[0], x[1]))
+    return [END, *[w for _, w in order]], np.array([end["n"] if end else 0, *[n for n, _ in order]], np.int64)
+
+
 def fit_class_model(texts: DataFrame, text: str = "text") -> tuple[ClassModel, DataFrame]:
     """The model learned from all rows of ``texts``, and the full table of word
     counts (word, n)."""
     texts = texts.select(F.col(text).cast("binary").alias("text"))
     words = durable(count_words(texts))
     train_tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = words.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(FREQUENT).toArrow()
-    frequent, counts = top.column("word").to_pylist() or [END], top.column("n").to_numpy()
+    frequent, counts = frequent_words(words)
     endings: Counter = Counter()
     for word, n in zip(frequent[OWN_UNITS:], counts[OWN_UNITS:].tolist(), strict=True):
         endings[word[-3:]] += n
     suffixes = [s for s, _ in sorted(endings.items(), key=lambda x: (-x[1], x[0]))[:SUFFIX_UNITS - 1]]
     numbers = Units([], suffixes)
     unit_of = np.array([i if i < OWN_UNITS else OWN_UNITS - 1 - numbers[w] for i, w in enumerate(frequent)])
-    model = ClassModel(frequent, suffixes, counts if len(counts) else np.zeros(1, np.int64), unit_of,
+    model = ClassModel(frequent, suffixes, counts, unit_of,
                        np.empty(0), np.empty(0), np.empty(0), train_tokens, vocabulary)
     pairs = count_pairs(texts, model)
     class_of = exchange_classes(pairs, CLASSES, fixed=0)

@@ -109,17 +109,19 @@ def add_time_features(df: DataFrame, ts: str = "TX_DATETIME") -> DataFrame:
 
 
 def feature_table(tx: DataFrame, customers: DataFrame, terminals: DataFrame,
-                  keep_ids: bool = False, hot_customers: list = (), hot_terminals: list = ()) -> DataFrame:
+                  keep_ids: bool = False, hot_customers: list = (), hot_terminals: list = (),
+                  also: list[str] = ()) -> DataFrame:
     """Payments to the training table: enrich, add weekday and hour, drop ids,
     the timestamp, the time offsets and the label-leaking scenario code.
 
     With ``keep_ids`` the batch name and payment id are kept in front, for
-    keyed splits and for writing the table partitioned by batch.
+    keyed splits and for writing the table partitioned by batch. ``also`` names
+    further columns to keep: CUSTOMER_ID, TERMINAL_ID or TX_DATETIME.
     """
     cols = ["TRANSACTION_ID", "batch_name", "TX_DATETIME", "CUSTOMER_ID", "TERMINAL_ID", "TX_AMOUNT", "TX_FRAUD"]
     rows = add_time_features(enrich(tx.select(*cols), customers, terminals, hot_customers, hot_terminals))
     front = ["batch_name", "TRANSACTION_ID"] if keep_ids else []
-    return rows.select(*front, *FEATURE_COLUMNS)
+    return rows.select(*front, *also, *FEATURE_COLUMNS)
 
 
 def without_null_features(features: DataFrame) -> DataFrame:

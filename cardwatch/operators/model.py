@@ -5,17 +5,19 @@ Vector layout (hour 23 and Saturday encode as all zeros, as with
 ``dropLast``): slots 0-22 hours 0-22, slots 23-29 weekday values 0-6, slots
 30-37 TX_AMOUNT, x_customer_id, y_customer_id, mean_amount, std_amount,
 mean_nb_tx_per_day, x_terminal_id, y_terminal_id, unscaled. The encoders
-learn their width from the training rows and reject wider values at scoring
-(``handleInvalid='error'``) instead of guessing.
+know the whole calendar, so a batch without late hours gives the same slots and
+its model can score every hour. Values outside the calendar are rejected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators.enrich import NUMERIC_FEATURES
@@ -32,25 +34,32 @@ FOREST_SPEED = {"cacheNodeIds": True, "maxMemoryInMB": 512}
 MODEL_OUTPUTS = ["hour_vec", "dow_vec", "features", "rawPrediction", "probability", "prediction", "leafId"]
 
 
-def forest_pipeline(label: str = "TX_FRAUD", **forest) -> Pipeline:
-    """Unfitted encoders, assembler and forest."""
-    encoder = OneHotEncoder(inputCols=["hour", "day_of_week"], outputCols=["hour_vec", "dow_vec"],
-                            dropLast=True, handleInvalid="error")
-    assembler = VectorAssembler(inputCols=["hour_vec", "dow_vec", *NUMERIC_FEATURES], outputCol="features",
+def time_encoder(spark: SparkSession) -> OneHotEncoderModel:
+    """One-hot encoder of hour and weekday, as wide as the calendar."""
+    last = spark.createDataFrame([(HOUR_SLOTS, WEEKDAY_SLOTS)], "hour int, day_of_week int")
+    return OneHotEncoder(inputCols=["hour", "day_of_week"], outputCols=["hour_vec", "dow_vec"],
+                         dropLast=True, handleInvalid="error").fit(last)
+
+
+def forest_pipeline(spark: SparkSession, label: str = "TX_FRAUD", extra: Sequence[str] = (), **forest) -> Pipeline:
+    """Encoders, assembler and unfitted forest. Columns ``extra`` follow the 38
+    slots."""
+    encoder = time_encoder(spark)
+    assembler = VectorAssembler(inputCols=["hour_vec", "dow_vec", *NUMERIC_FEATURES, *extra], outputCol="features",
                                 handleInvalid="error")
     rf = RandomForestClassifier(featuresCol="features", labelCol=label, leafCol="leafId",
                                 **{**FOREST, **FOREST_SPEED, **forest})
     return Pipeline(stages=[encoder, assembler, rf])
 
 
-def fit_forest(train: DataFrame, label: str = "TX_FRAUD", **forest) -> PipelineModel:
+def fit_forest(train: DataFrame, label: str = "TX_FRAUD", extra: Sequence[str] = (), **forest) -> PipelineModel:
     """Fit on the training rows. The forest scans its input several times
     (metadata, split candidates, binned points), so the rows are persisted
     for the fit and released after it."""
-    rows = train.select(*NUMERIC_FEATURES, "day_of_week", "hour", F.col(label).cast("double").alias(label))
+    rows = train.select(*NUMERIC_FEATURES, *extra, "day_of_week", "hour", F.col(label).cast("double").alias(label))
     rows = rows.persist()
     try:
-        return forest_pipeline(label, **forest).fit(rows)
+        return forest_pipeline(train.sparkSession, label, extra, **forest).fit(rows)
     finally:
         rows.unpersist()
 
@@ -67,6 +76,15 @@ def tree_summary(model: PipelineModel) -> list[tuple]:
             for i, t in enumerate(forest.trees)]
 
 
+def slot_importances(model: PipelineModel) -> list[tuple]:
+    """(slot, feature, importance) of each of the 38 slots: the impurity a slot's
+    splits remove, by rows reaching them, as a share of each tree and averaged
+    over the trees. Model metadata, read on the driver."""
+    names = ["hour"] * HOUR_SLOTS + ["day_of_week"] * WEEKDAY_SLOTS + NUMERIC_FEATURES
+    values = forest_of(model).featureImportances.toArray()
+    return [(slot, name, float(value)) for slot, (name, value) in enumerate(zip(names, values, strict=True))]
+
+
 def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus the fraud ``probability`` and the hard
     ``prediction`` (1.0 when the probability is above 0.5)."""

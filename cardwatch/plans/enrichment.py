@@ -60,17 +60,23 @@ FROM card_transactions
 """
 
 
+def features_of(spark: SparkSession, root: str, tx: DataFrame, also: list[str] = ()) -> DataFrame:
+    """The feature table of the payments ``tx`` with the profiles under ``root``,
+    with batch name, payment id and the columns ``also``."""
+    return E.feature_table(tx, C.customers(spark, root), C.terminals(spark, root), keep_ids=True, also=also,
+                           **hot_ids(tx))
+
+
 def all_batch_features(spark: SparkSession, root: str) -> DataFrame:
     """The feature table of every batch with batch name and payment id."""
-    tx = C.tx(spark, root)
-    return E.feature_table(tx, C.customers(spark, root), C.terminals(spark, root), keep_ids=True, **hot_ids(tx))
+    return features_of(spark, root, C.tx(spark, root))
 
 
-def batch_features(spark: SparkSession, root: str, batch: str) -> DataFrame:
-    """The feature table of one landed batch, with batch name and payment id.
-    The batch filter is pushed to the Parquet scan of the payments."""
-    tx = C.tx(spark, root).where(F.col("batch_name") == batch)
-    return E.feature_table(tx, C.customers(spark, root), C.terminals(spark, root), keep_ids=True, **hot_ids(tx))
+def batch_features(spark: SparkSession, root: str, batch: str, also: list[str] = ()) -> DataFrame:
+    """The feature table of one landed batch, with batch name, payment id and the
+    columns ``also``. The batch filter is pushed to the Parquet scan of the
+    payments."""
+    return features_of(spark, root, C.tx(spark, root).where(F.col("batch_name") == batch), also)
 
 
 def first_batch(spark: SparkSession, root: str) -> str:

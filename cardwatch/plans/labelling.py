@@ -9,6 +9,7 @@ from cardwatch.functions.calendar import batch_name_of
 from cardwatch.operators import labels as L
 from cardwatch.operators.enrich import distinct_transactions
 from cardwatch.plans import common as C
+from cardwatch.plans import enrichment as EN
 from cardwatch.session import new_run_dir
 
 
@@ -116,28 +117,52 @@ SELECT TRANSACTION_ID, picks, TX_AMOUNT * pow(5, picks) AS TX_AMOUNT FROM flags
 """
 
 
-def label_frauds(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """All three rules on every week. The labelled weeks are written with all
-    columns of landed payments to ``out_root/card_transactions.parquet``,
-    partitioned by batch, so every job on payments can read them there."""
-    out_root = out_root or new_run_dir(spark, "label_frauds")
+def land_relabelled(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Each payment once, labelled by all three rules and landed in the batch of
+    the week it happened in. The payments are written with all their columns to
+    ``out_root/card_transactions.parquet``, partitioned by batch, so every job on
+    payments can read them there. Fails if that table exists."""
     tx = C.tx(spark, root)
     flags = L.rule_flags(tx, C.terminals(spark, root), C.customers(spark, root))
     labelled = L.label_frauds(flags).withColumn("batch_name", batch_name_of(F.col("week_start")))
     given = distinct_transactions(tx).drop("TX_AMOUNT", "TX_FRAUD", "TX_FRAUD_SCENARIO", "batch_name")
     rows = given.join(labelled, "TRANSACTION_ID").select(*tx.columns)
-    stored = C.write_parquet(rows, f"{out_root}/card_transactions.parquet", ["batch_name"])
+    return C.write_parquet(rows, f"{out_root}/card_transactions.parquet", ["batch_name"])
+
+
+def label_frauds(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """All three rules on every week, landed as full batches (see
+    ``land_relabelled``)."""
+    stored = land_relabelled(spark, root, out_root or new_run_dir(spark, "label_frauds"))
     return stored.select("TRANSACTION_ID", "TX_AMOUNT", "TX_FRAUD", "TX_FRAUD_SCENARIO")
 
 
-LABEL_FRAUDS_SQL = f"""WITH {_SAMPLE_SQL},
-lab AS (SELECT TRANSACTION_ID, TX_AMOUNT * pow(5, picks) AS TX_AMOUNT,
+_LABELLED_SQL = f"""{_SAMPLE_SQL},
+lab AS (SELECT TRANSACTION_ID, week_start, TX_AMOUNT * pow(5, picks) AS TX_AMOUNT,
                CASE WHEN picks > 0 THEN 3 WHEN terminal_fraud = 1 THEN 2 WHEN rule1 THEN 1 ELSE 0 END AS sc
-        FROM flags)
+        FROM flags)"""
+
+LABEL_FRAUDS_SQL = f"""WITH {_LABELLED_SQL}
 SELECT TRANSACTION_ID, TX_AMOUNT, CASE WHEN sc > 0 THEN 1 ELSE 0 END AS TX_FRAUD, sc AS TX_FRAUD_SCENARIO FROM lab
 """
 
 
+def relabelled_training_table(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The training table of the payments as the three rules label them: lands
+    the relabelled payments as full batches, then builds the features of every
+    batch from the landed tables."""
+    out_root = out_root or new_run_dir(spark, "relabelled_training_table")
+    land_relabelled(spark, root, out_root)
+    return EN.features_of(spark, root, C.tx(spark, out_root))
+
+
+RELABELLED_TRAINING_TABLE_SQL = f"""WITH {_LABELLED_SQL},
+landed AS (SELECT lab.TRANSACTION_ID, {C.batch_name_sql("lab.week_start")} AS batch_name, lab.TX_AMOUNT,
+                  CASE WHEN sc > 0 THEN 1 ELSE 0 END AS TX_FRAUD, txd.CUSTOMER_ID, txd.TERMINAL_ID, txd.TX_DATETIME
+           FROM lab JOIN txd ON lab.TRANSACTION_ID = txd.TRANSACTION_ID)
+{EN.ALL_BATCHES_FEATURE_TABLE_SQL.replace("card_transactions", "landed")}"""
+
+
 def fraud_scenario_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per week: the frauds each rule adds, in rule order."""
     return L.scenario_counts(L.rule_flags(C.tx(spark, root), C.terminals(spark, root), C.customers(spark, root)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators import metrics as MT
 from cardwatch.operators import reports as R
 from cardwatch.operators.enrich import distinct_transactions, hot_keys_of
-from cardwatch.operators.rolling import customer_velocity, terminal_risk
+from cardwatch.operators.rolling import common_points, customer_velocity, terminal_risk
 from cardwatch.operators.labels import AMOUNT_LIMIT
 from cardwatch.plans import common as C
 
@@ -226,6 +226,27 @@ def _velocity_sql() -> str:
 CUSTOMER_VELOCITY_WINDOWS_SQL = _velocity_sql()
 
 
+def common_point_of_compromise(spark: SparkSession, root: str, days: int = 28) -> DataFrame:
+    """Terminals where many cardholders paid in the ``days`` before their cards
+    were misused: the likely places of theft."""
+    tx = C.tx(spark, root)
+    return common_points(tx, hot_keys_of(tx, ["CUSTOMER_ID"])["CUSTOMER_ID"], days)
+
+
+COMMON_POINT_OF_COMPROMISE_SQL = f"""
+WITH {C.TXD_SQL},
+misused AS (SELECT CUSTOMER_ID, min(TX_DATETIME) AS t0 FROM txd
+            WHERE TX_FRAUD_SCENARIO = 3 AND CUSTOMER_ID IS NOT NULL GROUP BY 1),
+exposed AS (SELECT TERMINAL_ID, count(DISTINCT t.CUSTOMER_ID) AS n_exposed, min(TX_DATETIME) AS first_exposure,
+                   max(TX_DATETIME) AS last_exposure
+            FROM txd t JOIN misused m ON t.CUSTOMER_ID = m.CUSTOMER_ID
+            WHERE TX_DATETIME >= t0 - INTERVAL 28 DAY AND TX_DATETIME < t0 AND TERMINAL_ID IS NOT NULL GROUP BY 1),
+everyone AS (SELECT TERMINAL_ID, count(DISTINCT CUSTOMER_ID) AS n_customers FROM txd GROUP BY 1)
+SELECT e.TERMINAL_ID, n_exposed, n_customers, n_exposed / n_customers AS share, first_exposure, last_exposure
+FROM exposed e JOIN everyone a ON e.TERMINAL_ID = a.TERMINAL_ID
+"""
+
+
 def terminal_risk_windows(spark: SparkSession, root: str) -> DataFrame:
     """Each terminal's payments and frauds over the last 7 and 28 days, by date."""
     return terminal_risk(distinct_transactions(C.tx(spark, root)))

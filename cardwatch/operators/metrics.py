@@ -16,6 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.session import shared_dir
+
+# Rows aimed at in each range of a running total.
+RANGE_ROWS = 1_000_000
+
 
 def confusion_counts(df: DataFrame, by: list[str], label: str, score: str) -> DataFrame:
     """tp, fp, fn, tn per group for a 0/1 ``score`` against a 0/1 ``label``."""
@@ -102,3 +107,57 @@ def binned_pr_area(df: DataFrame, by: list[str], label: str, score: str, bins: i
     area = prev.groupBy(*by).agg(F.sum(trap).alias("area"), F.max("total_pos").alias("total_pos"))
     return area.select(*by, F.when(F.col("total_pos") > 0, F.col("area")).otherwise(F.lit(0.0))
                        .alias("area_under_pr"))
+
+
+def running_total(rows: DataFrame, group: list[str], value: str, amount: str, total: str,
+                  range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Adds ``total``: the sum of ``amount`` over the group's rows up to ``value``,
+    which occurs once in a group.
+
+    Rows are dealt into ranges of (group, value) and stored. A range is summed on
+    its own, and the sums of the group's earlier ranges are added, so no task
+    holds a whole group.
+    """
+    shared_dir(rows.sparkSession)
+    rows = rows.checkpoint()
+    ranges = max(1, -(-rows.count() // range_rows))
+    placed = rows.repartitionByRange(ranges, *group, value).withColumn("_range", F.spark_partition_id()).checkpoint()
+    inside = Window.partitionBy(*group, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (placed.groupBy(*group, "_range").agg(F.sum(amount).alias("_sum"))
+               .select(*group, "_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_earlier")))
+    return (placed.withColumn("_inside", F.sum(amount).over(inside)).join(earlier, [*group, "_range"])
+            .withColumn(total, F.col("_inside") + F.col("_earlier")).drop("_range", "_inside", "_earlier"))
+
+
+def distribution_gaps(served: DataFrame, trained: DataFrame, by: str, features: list[str],
+                      range_rows: int = RANGE_ROWS) -> DataFrame:
+    """For each value of ``by`` and each feature, how far the ``served`` values lie
+    from the ``trained`` ones: numbers, means, and ``max_gap``, the greatest
+    difference between the two shares of values up to any point (the two-sample
+    Kolmogorov-Smirnov statistic), exact.
+
+    Between two served values only the training share moves, and only upwards, so
+    the greatest difference is found at a served value or just below one.
+    """
+    def counted(rows: DataFrame, keys: list[str], n: str) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
+                          for f in features])
+        return (rows.select(*keys, F.explode(pairs).alias("p")).select(*keys, "p.*")
+                .groupBy(*keys, "feature", "value").agg(F.count(F.lit(1)).alias(n)))
+
+    def summed(counts: DataFrame, keys: list[str], n: str, name: str) -> DataFrame:
+        return counts.groupBy(*keys, "feature").agg(
+            F.sum(n).alias(f"n_{name}"), (F.sum(F.col("value") * F.col(n)) / F.sum(n)).alias(f"{name}_mean"))
+
+    ours = running_total(counted(served, [by], "n"), [by, "feature"], "value", "n", "n_upto", range_rows)
+    theirs = counted(trained, [], "m")
+    points = (theirs.union(ours.select("feature", "value", F.lit(0).cast("long")))
+              .groupBy("feature", "value").agg(F.sum("m").alias("m")))
+    points = running_total(points, ["feature"], "value", "m", "m_upto", range_rows)
+    totals = summed(ours, [by], "n", "served").join(summed(theirs, [], "m", "train"), "feature")
+    n, m, n_all, m_all = F.col("n_upto"), F.col("m_upto"), F.col("n_served"), F.col("n_train")
+    gap = F.greatest(F.abs(n / n_all - m / m_all), F.abs((n - F.col("n")) / n_all - (m - F.col("m")) / m_all))
+    names = ["n_served", "n_train", "served_mean", "train_mean"]
+    return (ours.join(points, ["feature", "value"]).join(totals, [by, "feature"])
+            .groupBy(by, "feature", *names).agg(F.max(gap).alias("max_gap")))

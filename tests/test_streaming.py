@@ -6,6 +6,7 @@ shuffled order, streams the first part, stops, lands the rest and restarts.
 """
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,7 +104,10 @@ def test_request_volume_counts_every_call_once(spark, data_dir, scratch):
     assert totals[0] == calls.count()
     assert totals[1] == records.count()
     assert totals[2] == records.where("reason IS NOT NULL").count()
-    assert got.groupBy("window_start", "endpoint").count().where("count > 1").count() == 0
+    per_hour = Counter((c["received_at"].replace(minute=0, second=0, microsecond=0), c["endpoint"])
+                       for c in calls.collect())
+    assert {(r["window_start"], r["endpoint"]): r["n_calls"] for r in got.collect()} == per_hour
+    assert got.count() == len(per_hour)
 
 
 def test_retrain_once_per_complete_batch(spark, data_dir, scratch):
@@ -115,7 +119,9 @@ def test_retrain_once_per_complete_batch(spark, data_dir, scratch):
                       "GROUP BY 1) WHERE n = 3")
     assert ok, msg
     assert got.select("model_path").distinct().count() == got.count()
-
+    run = got.orderBy("batch_name").first()
+    parts = Counter(r["part"] for r in training.model_rows(spark, root, run["batch_name"]).select("part").collect())
+    assert (run["n_train"], run["n_valid"]) == (parts["train"], parts["valid"])
 
 
 def test_score_stream_serves_the_latest_saved_model(spark, data_dir, scratch):

@@ -8,17 +8,19 @@ letter and a digit is then scored by each automaton. A run counts as a further
 secret if a format makes it about as likely as it makes its own examples.
 
 Automata read characters by kind: digits, hexadecimal letters, other
-lower-case letters, capitals, and each mark. They are learned from at most
-``MAX_EXAMPLES`` examples of each kind, the first in a hashed order.
+lower-case letters, capitals, and each mark. They are learned from all examples
+of a kind, or from about ``MAX_EXAMPLES`` drawn by hash if there are more.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from dataclasses import dataclass, field
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.texts import durable, map_texts
@@ -173,10 +175,13 @@ def find_secrets(text: str | None, formats: list) -> list[tuple[int, int, str]]:
     if not text:
         return []
     base = pattern_spans(text)
+    starts = [s[0] for s in base]
+    reach = [0, *accumulate((s[1] for s in base), max)]
     more = []
     for m in CANDIDATE.finditer(text) if formats else ():
         run = m[0]
-        if any(s[0] < m.end() and m.start() < s[1] for s in base):
+        # The furthest end of the spans that start before the run's end.
+        if reach[bisect_left(starts, m.end())] > m.start():
             continue
         if not (any(c in DIGITS for c in run) and any(c.isalpha() for c in run)):
             continue
@@ -196,11 +201,10 @@ def fit_formats(docs: DataFrame, text: str = "text", max_examples: int = MAX_EXA
 
     found = durable(map_texts(docs, [], text, "found array<struct<kind: string, secret: string>>", lambda: examples,
                               binary=False).select(F.inline("found")).distinct())
-    first = Window.partitionBy("kind").orderBy(F.xxhash64("secret"), "secret")
-    chosen = found.withColumn("place", F.row_number().over(first)).where(F.col("place") <= max_examples)
     by_kind: dict[str, list[str]] = {}
-    for row in chosen.orderBy("kind", "place").collect():
-        by_kind.setdefault(row["kind"], []).append(row["secret"])
+    for kind, n in sorted(found.groupBy("kind").count().collect()):
+        drawn = F.pmod(F.xxhash64("secret"), F.lit(n)) < max_examples
+        by_kind[kind] = sorted(r["secret"] for r in found.where((F.col("kind") == kind) & drawn).collect())
     return learn_formats(by_kind)
 
 

@@ -22,12 +22,16 @@ FEATURE_COLUMNS = ["TX_AMOUNT", "TX_FRAUD", *CUSTOMER_ATTRS, *TERMINAL_ATTRS, "d
 MODEL_INPUTS = [*NUMERIC_FEATURES, "day_of_week", "hour"]
 
 
-def distinct_transactions(tx: DataFrame) -> DataFrame:
+def distinct_transactions(tx: DataFrame, *columns: str) -> DataFrame:
     """One row per TRANSACTION_ID; repeated landings of a payment are copies.
 
-    A hash aggregate on the id, partial on the map side, so copies landed in
-    the same file collapse before the shuffle.
+    With ``columns``, the rows keep only the id and these. As copies are equal in
+    all columns, the rows can then be compared whole, which hashes them. Picking
+    one row for each id sorts the payments as soon as a text column is kept.
+    Either way copies landed in the same file collapse before the shuffle.
     """
+    if columns:
+        return tx.select(*dict.fromkeys(["TRANSACTION_ID", *columns])).distinct()
     return tx.dropDuplicates(["TRANSACTION_ID"])
 
 

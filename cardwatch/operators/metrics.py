@@ -5,10 +5,9 @@ for a 0/1 score: with one threshold the curve is (0, P) -> (R, P) -> (1, pi),
 so the area is ``R*P + (1-R)*(P+pi)/2`` from four counts per group. It is one
 aggregation, so any number of groups (batches, runs) cost one pass.
 
-``binned_pr_area`` handles a continuous score: scores are cut into at most
-``bins`` quantile bins per group, each bin's lower edge becoming a threshold,
-and the trapezoid area is summed over those thresholds. Only per-bin counts
-(at most ``bins`` rows a group) meet in one task.
+``score_pr_area`` handles a continuous score with every distinct score as a
+threshold. Its running counts are made over ranges of scores, so a group may
+have any number of them.
 """
 
 from __future__ import annotations
@@ -56,63 +55,33 @@ def rule_confusion(df: DataFrame, by: list[str], label: str = "TX_FRAUD", score:
     return c.select(*by, "tp", "fp", "fn", "tn", precision.alias("precision"), recall.alias("recall"))
 
 
-def floor_edge(edges: Column, value: Column, max_size: int) -> Column:
-    """The largest element of the ascending array ``edges`` that is <= ``value``
-    (given edges[1] <= value), by a binary search of log2(max_size) steps."""
-    steps = max_size.bit_length()
-
-    def step(acc, _):
-        mid = F.floor((acc["lo"] + acc["hi"] + 1) / 2).cast("int")
-        up = F.element_at(edges, mid) <= value
-        return F.struct(F.when(up, mid).otherwise(acc["lo"]).alias("lo"),
-                        F.when(up, acc["hi"]).otherwise(mid - 1).alias("hi"))
-
-    start = F.struct(F.lit(1).alias("lo"), F.size(edges).alias("hi"))
-    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)
-    return F.element_at(edges, found["lo"])
-
-
-def binned_pr_area(df: DataFrame, by: list[str], label: str, score: str, bins: int = 1000,
-                   accuracy: int = 10_000) -> DataFrame:
-    """Approximate area under the PR curve of a continuous score per group.
-
-    For each threshold t (descending), the point (recall, precision) of
-    'score >= t'; the curve starts at (0, precision of the first point);
-    trapezoids over recall. Thresholds are the lower edges of up to ``bins``
-    quantile bins of the group's scores. Groups without a positive label
-    give 0.
-    """
-    # Counts per distinct score first: the rows meet the bin edges already
-    # reduced, and the edges come from the same small table.
-    per_score = (df.select(*by, F.col(score).cast("double").alias("s"), (F.col(label) == 1).alias("pos"))
-                 .groupBy(*by, "s").agg(F.count_if("pos").alias("p"), F.count_if(~F.col("pos")).alias("q")))
-    probs = [i / bins for i in range(1, bins)]
-    edges = (per_score.groupBy(*by)
-             .agg(F.array_sort(F.array_distinct(F.concat(F.array(F.min("s")),
-                                                         F.percentile_approx("s", probs, accuracy))))
-                  .alias("edges")))
-    # Each score falls to the largest edge at or below it (the lowest edge is
-    # the group minimum, so every score has one), found by binary search.
-    binned = per_score.join(edges, by).withColumn("edge", floor_edge(F.col("edges"), F.col("s"), bins))
-    counts = binned.groupBy(*by, "edge").agg(F.sum("p").alias("p"), F.sum("q").alias("q"))
-    desc = Window.partitionBy(*by).orderBy(F.desc("edge"))
-    cum = (counts.withColumn("tp", F.sum("p").over(desc.rowsBetween(Window.unboundedPreceding, 0)))
-           .withColumn("fp", F.sum("q").over(desc.rowsBetween(Window.unboundedPreceding, 0)))
-           .withColumn("total_pos", F.sum("p").over(Window.partitionBy(*by))))
-    pts = (cum.withColumn("recall", F.try_divide(F.col("tp"), F.col("total_pos")))
-           .withColumn("precision", F.try_divide(F.col("tp"), F.col("tp") + F.col("fp"))))
-    prev = (pts.withColumn("r0", F.coalesce(F.lag("recall").over(desc), F.lit(0.0)))
-            .withColumn("p0", F.coalesce(F.lag("precision").over(desc), F.col("precision"))))
-    trap = (F.col("recall") - F.col("r0")) * (F.col("precision") + F.col("p0")) / 2
-    area = prev.groupBy(*by).agg(F.sum(trap).alias("area"), F.max("total_pos").alias("total_pos"))
-    return area.select(*by, F.when(F.col("total_pos") > 0, F.col("area")).otherwise(F.lit(0.0))
-                       .alias("area_under_pr"))
-
-
-def running_total(rows: DataFrame, group: list[str], value: str, amount: str, total: str,
+def score_pr_area(df: DataFrame, by: list[str], label: str, score: str,
                   range_rows: int = RANGE_ROWS) -> DataFrame:
-    """Adds ``total``: the sum of ``amount`` over the group's rows up to ``value``,
-    which occurs once in a group.
+    """Exact area under the PR curve of a continuous score per group.
+
+    Each distinct score t, from high to low, gives the point (recall, precision)
+    of 'score >= t'. The curve starts at (0, precision of the first point), and
+    trapezoids over recall are added up. Recall rises by a score's own share of
+    the positive labels, so the area is the mean, over positive labels, of the
+    precision halfway to the point before. Groups without a positive label give
+    0. Rows without a score are left out.
+    """
+    positive = F.col(label) == 1
+    # Running totals go upwards, so scores are negated.
+    per_score = (df.where(F.col(score).isNotNull()).groupBy(*by, (-F.col(score).cast("double")).alias("_value"))
+                 .agg(F.count_if(positive).alias("_p"), F.count_if(~positive).alias("_q")))
+    curve = running_totals(per_score, by, "_value", {"_p": "_tp", "_q": "_fp"}, range_rows)
+    tp, n = F.col("_tp"), F.col("_tp") + F.col("_fp")
+    precision = F.try_divide(tp, n)
+    before = F.coalesce(F.try_divide(tp - F.col("_p"), n - F.col("_p") - F.col("_q")), precision)
+    area = F.try_divide(F.sum(F.col("_p") * (precision + before) / 2), F.sum("_p"))
+    return curve.groupBy(*by).agg(F.coalesce(area, F.lit(0.0)).alias("area_under_pr"))
+
+
+def running_totals(rows: DataFrame, group: list[str], value: str, totals: dict[str, str],
+                   range_rows: int = RANGE_ROWS) -> DataFrame:
+    """For each amount and total in ``totals``, adds the total: the sum of the
+    amount over the group's rows up to ``value``, which occurs once in a group.
 
     Rows are dealt into ranges of (group, value) and stored. A range is summed on
     its own, and the sums of the group's earlier ranges are added, so no task
@@ -124,10 +93,11 @@ def running_total(rows: DataFrame, group: list[str], value: str, amount: str, to
     placed = rows.repartitionByRange(ranges, *group, value).withColumn("_range", F.spark_partition_id()).checkpoint()
     inside = Window.partitionBy(*group, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = (placed.groupBy(*group, "_range").agg(F.sum(amount).alias("_sum"))
-               .select(*group, "_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_earlier")))
-    return (placed.withColumn("_inside", F.sum(amount).over(inside)).join(earlier, [*group, "_range"])
-            .withColumn(total, F.col("_inside") + F.col("_earlier")).drop("_range", "_inside", "_earlier"))
+    earlier = (placed.groupBy(*group, "_range").agg(*[F.sum(a).alias(f"_sum_{a}") for a in totals])
+               .select(*group, "_range", *[F.coalesce(F.sum(f"_sum_{a}").over(before), F.lit(0)).alias(f"_earlier_{a}")
+                                           for a in totals]))
+    sums = [(F.sum(a).over(inside) + F.col(f"_earlier_{a}")).alias(t) for a, t in totals.items()]
+    return placed.join(earlier, [*group, "_range"]).select(*rows.columns, *sums)
 
 
 def distribution_gaps(served: DataFrame, trained: DataFrame, by: str, features: list[str],
@@ -150,11 +120,11 @@ def distribution_gaps(served: DataFrame, trained: DataFrame, by: str, features:
         return counts.groupBy(*keys, "feature").agg(
             F.sum(n).alias(f"n_{name}"), (F.sum(F.col("value") * F.col(n)) / F.sum(n)).alias(f"{name}_mean"))
 
-    ours = running_total(counted(served, [by], "n"), [by, "feature"], "value", "n", "n_upto", range_rows)
+    ours = running_totals(counted(served, [by], "n"), [by, "feature"], "value", {"n": "n_upto"}, range_rows)
     theirs = counted(trained, [], "m")
     points = (theirs.union(ours.select("feature", "value", F.lit(0).cast("long")))
               .groupBy("feature", "value").agg(F.sum("m").alias("m")))
-    points = running_total(points, ["feature"], "value", "m", "m_upto", range_rows)
+    points = running_totals(points, ["feature"], "value", {"m": "m_upto"}, range_rows)
     totals = summed(ours, [by], "n", "served").join(summed(theirs, [], "m", "train"), "feature")
     n, m, n_all, m_all = F.col("n_upto"), F.col("m_upto"), F.col("n_served"), F.col("n_train")
     gap = F.greatest(F.abs(n / n_all - m / m_all), F.abs((n - F.col("n")) / n_all - (m - F.col("m")) / m_all))

@@ -16,8 +16,8 @@ from cardwatch.operators.labels import AMOUNT_LIMIT
 from cardwatch.plans import common as C
 
 
-def _txd(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_transactions(C.tx(spark, root))
+def _txd(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return distinct_transactions(C.tx(spark, root), *columns)
 
 
 def terminal_fraud_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +55,7 @@ FROM obs LEFT JOIN prof ON obs.CUSTOMER_ID = prof.CUSTOMER_ID
 
 def top_terminals_by_volume(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` busiest terminals of each landed batch, with their share of the batch."""
-    return R.top_terminals_by_volume(_txd(spark, root), k)
+    return R.top_terminals_by_volume(_txd(spark, root, "batch_name", "TERMINAL_ID"), k)
 
 
 TOP_TERMINALS_BY_VOLUME_SQL = f"""
@@ -102,7 +102,7 @@ SELECT * FROM z WHERE z > 3
 
 def scenario_mix_by_batch(spark: SparkSession, root: str) -> DataFrame:
     """Payments, money and share per landed batch and carried fraud scenario."""
-    return R.scenario_mix_by_batch(_txd(spark, root))
+    return R.scenario_mix_by_batch(_txd(spark, root, "batch_name", "TX_FRAUD_SCENARIO", "TX_AMOUNT"))
 
 
 SCENARIO_MIX_BY_BATCH_SQL = f"""
@@ -130,7 +130,7 @@ FROM txd GROUP BY 1, 2
 
 def hot_terminal_share(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
     """Terminals carrying at least ``min_share`` of all payments: the skew the joins must absorb."""
-    return R.hot_terminal_share(_txd(spark, root), min_share)
+    return R.hot_terminal_share(_txd(spark, root, "batch_name", "TERMINAL_ID"), min_share)
 
 
 HOT_TERMINAL_SHARE_SQL = f"""
@@ -144,7 +144,7 @@ SELECT TERMINAL_ID, n_tx, n_tx / total AS share, n_batches FROM per, tot WHERE n
 
 def approx_amount_quantiles_by_batch(spark: SparkSession, root: str) -> DataFrame:
     """Median, p90 and p99 of amounts per batch from a quantile sketch."""
-    return R.approx_amount_quantiles(_txd(spark, root))
+    return R.approx_amount_quantiles(_txd(spark, root, "batch_name", "TX_AMOUNT"))
 
 
 def approx_distinct_customers_per_terminal(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +159,7 @@ FROM card_transactions WHERE TERMINAL_ID IS NOT NULL GROUP BY TERMINAL_ID
 
 
 def _rule_scored(spark: SparkSession, root: str) -> DataFrame:
-    rows = _txd(spark, root).where(F.col("TX_AMOUNT").isNotNull())
+    rows = _txd(spark, root, "batch_name", "TX_AMOUNT", "TX_FRAUD").where(F.col("TX_AMOUNT").isNotNull())
     return rows.withColumn("score", F.when(F.col("TX_AMOUNT") > F.lit(AMOUNT_LIMIT), 1).otherwise(0))
 
 
@@ -204,9 +204,9 @@ FROM c
 
 
 def area_under_pr_probability(spark: SparkSession, root: str) -> DataFrame:
-    """Binned PR area of the amount itself as a continuous score, per batch."""
-    rows = _txd(spark, root).where(F.col("TX_AMOUNT").isNotNull())
-    return MT.binned_pr_area(rows, ["batch_name"], "TX_FRAUD", "TX_AMOUNT")
+    """PR area of the amount itself as a continuous score, per batch."""
+    rows = _txd(spark, root, "batch_name", "TX_AMOUNT", "TX_FRAUD").where(F.col("TX_AMOUNT").isNotNull())
+    return MT.score_pr_area(rows, ["batch_name"], "TX_FRAUD", "TX_AMOUNT")
 
 
 def customer_velocity_windows(spark: SparkSession, root: str) -> DataFrame:

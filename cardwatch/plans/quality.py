@@ -16,8 +16,8 @@ from cardwatch.sources.tables import TRANSACTIONS
 TX_COLUMNS = [f.name for f in TRANSACTIONS.fields]
 
 
-def _txd(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_transactions(C.tx(spark, root))
+def _txd(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return distinct_transactions(C.tx(spark, root), *columns)
 
 
 def _hot(tx: DataFrame) -> dict:
@@ -29,7 +29,7 @@ def _hot(tx: DataFrame) -> dict:
 def dedupe_landed_transactions(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """One row per payment, written partitioned by landed batch."""
     out_root = out_root or new_run_dir(spark, "dedupe_landed_transactions")
-    return C.write_parquet(_txd(spark, root).select(*TX_COLUMNS), f"{out_root}/transactions", ["batch_name"])
+    return C.write_parquet(_txd(spark, root, *TX_COLUMNS), f"{out_root}/transactions", ["batch_name"])
 
 
 DEDUPE_LANDED_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM card_transactions"
@@ -40,7 +40,7 @@ def quarantine_bad_transactions(spark: SparkSession, root: str, out_root: str |
     clean rows and quarantined rows are written as two tables."""
     out_root = out_root or new_run_dir(spark, "quarantine_bad_transactions")
     tx = C.tx(spark, root)
-    checked = Q.quarantine_reason(Q.with_key_checks(distinct_transactions(tx), C.customers(spark, root),
+    checked = Q.quarantine_reason(Q.with_key_checks(distinct_transactions(tx, *TX_COLUMNS), C.customers(spark, root),
                                                     C.terminals(spark, root), **_hot(tx)))
     rows = checked.select(*TX_COLUMNS, "reason")
     # One pass writes both tables: the reason decides the partition folder.
@@ -138,7 +138,7 @@ FROM raw JOIN per ON raw.batch_name = per.batch_name
 
 def late_transaction_report(spark: SparkSession, root: str) -> DataFrame:
     """Per landed batch: payments that happened in an earlier week, and the largest delay in days."""
-    return B.late_transaction_report(_txd(spark, root))
+    return B.late_transaction_report(_txd(spark, root, "batch_name", "TX_DATETIME"))
 
 
 LATE_TRANSACTION_REPORT_SQL = f"""
@@ -154,7 +154,7 @@ def reassign_late_transactions(spark: SparkSession, root: str, out_root: str | N
     """Landed and event batch of each payment; the payments are written
     partitioned by the batch of the week they happened in."""
     out_root = out_root or new_run_dir(spark, "reassign_late_transactions")
-    rows = B.with_event_week(_txd(spark, root))
+    rows = B.with_event_week(_txd(spark, root, *TX_COLUMNS))
     moved = rows.select(*[c for c in TX_COLUMNS if c != "batch_name"],
                         F.col("batch_name").alias("landed_batch"), "event_batch")
     stored = C.write_parquet(moved, f"{out_root}/transactions", ["event_batch"])
@@ -181,7 +181,7 @@ SELECT TRANSACTION_ID, week_start, week_start + 7 AS next_start, event_batch FRO
 
 def batch_span_name(spark: SparkSession, root: str) -> DataFrame:
     """First and last observed date per landed batch and the batch name they form."""
-    return B.batch_span_name(_txd(spark, root))
+    return B.batch_span_name(_txd(spark, root, "batch_name", "TX_DATETIME"))
 
 
 BATCH_SPAN_NAME_SQL = f"""
@@ -196,7 +196,8 @@ FROM s
 
 def timestamp_offset_check(spark: SparkSession, root: str) -> DataFrame:
     """Each payment's time rebuilt from its batch start and second offset, and whether it matches."""
-    return B.timestamp_offset_check(_txd(spark, root))
+    return B.timestamp_offset_check(
+        _txd(spark, root, "batch_name", "TX_DATETIME", "TX_TIME_SECONDS", "TX_TIME_DAYS"))
 
 
 TIMESTAMP_OFFSET_CHECK_SQL = f"""

@@ -75,22 +75,24 @@ def _exact_pr_area(pairs):
     return area
 
 
-def test_binned_pr_area_is_close_to_exact(spark, data_dir):
+def test_pr_area_of_amounts(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     got = {r["batch_name"]: r["area_under_pr"] for r in monitoring.area_under_pr_probability(spark, root).collect()}
     rows = (spark.read.parquet(f"{root}/card_transactions.parquet").dropDuplicates(["TRANSACTION_ID"])
             .where("TX_AMOUNT IS NOT NULL").select("batch_name", "TX_AMOUNT", "TX_FRAUD").collect())
     for batch in got:
         exact = _exact_pr_area([(r["TX_AMOUNT"], r["TX_FRAUD"]) for r in rows if r["batch_name"] == batch])
-        assert got[batch] == pytest.approx(exact, rel=0.02)
+        assert got[batch] == pytest.approx(exact)
 
 
-def test_binned_pr_area_with_few_bins_and_ties(spark):
+@pytest.mark.parametrize("range_rows", [1_000_000, 7])
+def test_pr_area_with_ties_in_one_and_in_many_ranges(spark, range_rows):
     rnd = random.Random(3)
     pairs = [(round(rnd.random(), 2), 1 if rnd.random() < 0.3 else 0) for _ in range(3000)]
-    df = spark.createDataFrame([("g", s, y) for s, y in pairs], "g string, s double, y int")
-    got = MT.binned_pr_area(df, ["g"], "y", "s", bins=1000).collect()[0]["area_under_pr"]
-    assert got == pytest.approx(_exact_pr_area(pairs), rel=0.02)
+    rows = [("g", s, y) for s, y in pairs] + [("g", None, 1), ("none", 0.5, 0)]
+    df = spark.createDataFrame(rows, "g string, s double, y int")
+    got = {r["g"]: r["area_under_pr"] for r in MT.score_pr_area(df, ["g"], "y", "s", range_rows).collect()}
+    assert got == {"g": pytest.approx(_exact_pr_area(pairs)), "none": 0.0}
 
 
 def test_approx_quantiles_within_rank_tolerance(spark, data_dir):
@@ -199,14 +201,10 @@ def test_grid_join_with_a_dense_cell_equals_brute_force(spark):
     assert got == want and len(want) > 1000
 
 
-def test_binned_area_with_more_bins_than_two_thousand(spark):
-    """5,000 bins over 8,000 distinct scores stay within 2 % of the exact area."""
-    import random
-
-    from cardwatch.operators.metrics import binned_pr_area
+def test_pr_area_of_many_distinct_scores(spark):
     rnd = random.Random(3)
     rows = [("g", i / 8000, int(rnd.random() < i / 8000)) for i in range(8000)]
-    got = binned_pr_area(spark.createDataFrame(rows, "g string, s double, y int"), ["g"], "y", "s", bins=5000)
+    got = MT.score_pr_area(spark.createDataFrame(rows, "g string, s double, y int"), ["g"], "y", "s", range_rows=1500)
     tp = fp = area = recall = 0
     precision = None
     total = sum(y for _, _, y in rows)
@@ -215,4 +213,4 @@ def test_binned_area_with_more_bins_than_two_thousand(spark):
         p, r = tp / (tp + fp), tp / total
         area += (r - recall) * (p + (p if precision is None else precision)) / 2
         precision, recall = p, r
-    assert abs(got.first()["area_under_pr"] - area) < 0.02 * area
+    assert got.first()["area_under_pr"] == pytest.approx(area)

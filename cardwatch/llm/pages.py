@@ -5,7 +5,8 @@ it can from a block's length, its share of stop words and its share of linked
 text. The second pass gives the undecided blocks, mostly short ones, the label
 of the nearest decided neighbours. The edges of an article count as decided
 text, and so does the edge of a menu, header, footer, sidebar or form as
-decided boilerplate, so nothing is inherited across them.
+decided boilerplate, so nothing is inherited across them. An element can also be
+marked as boilerplate by its class or id alone; an article inside it is text.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame
 from cardwatch.llm.texts import map_texts
 
 TEXT, BOILERPLATE, UNDECIDED = 1, 0, None
+# Boilerplate by class or id only. The second kind has articles of its own.
+NAMED, NAMED_OTHERS = 2, 3
 
 # Blocks of fewer characters are never decided by their words.
 SHORT = 70
@@ -44,8 +47,15 @@ strike strong sub sup time tt u var wbr
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # A new element of the first kind ends an open one of the same kind.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
-# Words in a class or id that mark boilerplate.
+# Words that mark boilerplate when a class or id has no others but PLACES and
+# numbers: "site-header" and "widget-3" do, "no-sidebar" and "entry-header" do not.
 BOILERPLATE_NAMES = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|cookies?|consent|disclaimer|footer|header|login|masthead|menu|modal|nav\w*"
+    r"|newsletter|notices?|pagination|popup|promo\w*|share|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget"
+    r"|comments?|related|respond")
+OTHERS_NAMES = frozenset("comment comments related respond".split())
+PLACES = frozenset("area bar bottom box left links list page primary right secondary section site top".split())
+NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|header|login|masthead"
     r"|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|respond|share|sidebar|signup|social"
     r"|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
@@ -69,19 +79,32 @@ class Block:
         return " ".join(unescape("".join(self.parts)).split())
 
 
+def name_label(names: str, around: int | None) -> int | None:
+    """What the classes and ids of an element say about its content."""
+    label = None
+    for name in names.lower().split():
+        words = [w for w in re.split("[-_]+", name) if w and w not in PLACES and not w.isdigit()]
+        if not words or not all(map(BOILERPLATE_NAMES.fullmatch, words)) or (around == TEXT and words == ["header"]):
+            continue
+        if not OTHERS_NAMES.isdisjoint(words):
+            return NAMED_OTHERS
+        label = NAMED
+    return label
+
+
 def element_label(tag: str, attributes: str, around: int | None) -> int | None:
     """What an element says about its content; None if nothing new. Nothing
-    inside boilerplate is text again, and an article's own header is text."""
-    if around == BOILERPLATE:
-        return None
-    if tag in ("body", "html"):
+    inside a boilerplate tag is text again, and an article's own header is text.
+    Comments and related pages are often articles too, so only the main element
+    is text inside those."""
+    if around == BOILERPLATE or tag in ("body", "html"):
         return None
     if tag in BOILERPLATE_TAGS and not (tag == "header" and around == TEXT):
         return BOILERPLATE
-    names = " ".join("".join(m) for m in NAMES.findall(attributes)) if attributes else ""
-    if names and BOILERPLATE_NAMES.search(names):
-        return BOILERPLATE
-    return TEXT if tag in ARTICLE_TAGS else None
+    if tag in ARTICLE_TAGS and (tag == "main" or around != NAMED_OTHERS):
+        return TEXT
+    names = " ".join("".join(m) for m in NAMES.findall(attributes)) if attributes and around != NAMED_OTHERS else ""
+    return name_label(names, around) if names else None
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -133,7 +156,7 @@ def blocks_of(html: str) -> list[Block]:
 
 def decide(block: Block, text: str) -> int | None:
     """First pass: a block on its own."""
-    if block.inside == BOILERPLATE or block.linked > MAX_LINKED * len(text):
+    if block.inside in (BOILERPLATE, NAMED, NAMED_OTHERS) or block.linked > MAX_LINKED * len(text):
         return BOILERPLATE
     words = text.lower().split()
     stop_words = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words)

@@ -2,7 +2,9 @@
 
 A page is cut into blocks at its block-level tags. The first pass decides what
 it can from a block's length, its share of stop words and its share of linked
-text. The second pass gives the undecided blocks, mostly short ones, the label
+text. Where the stop words fit less than half of a page's long blocks, its
+language has others, and all long blocks with few links are text. The second
+pass gives the undecided blocks, mostly short ones, the label
 of the nearest decided neighbours. The edges of an article count as decided
 text, and so does the edge of a menu, header, footer, sidebar or form as
 decided boilerplate, so nothing is inherited across them. An element can also be
@@ -155,7 +157,7 @@ def blocks_of(html: str) -> list[Block]:
 
 
 def decide(block: Block, text: str) -> int | None:
-    """First pass: a block on its own."""
+    """A block on its own."""
     if block.inside in (BOILERPLATE, NAMED, NAMED_OTHERS) or block.linked > MAX_LINKED * len(text):
         return BOILERPLATE
     words = text.lower().split()
@@ -163,6 +165,22 @@ def decide(block: Block, text: str) -> int | None:
     return TEXT if len(text) >= SHORT and stop_words >= MIN_STOP_WORDS * len(words) else UNDECIDED
 
 
+def length(text: str) -> int:
+    """Characters of a text; one of a script without spaces, such as Chinese,
+    says as much as three letters."""
+    return len(text) if text.isascii() else len(text) + 2 * sum(c >= "\u2e80" or "\u0e00" <= c < "\u1000" for c in text)
+
+
+def decide_all(blocks: list[Block], texts: list[str]) -> list[int | None]:
+    """First pass over a page, in any language."""
+    labels = [decide(b, t) for b, t in zip(blocks, texts, strict=True)]
+    sizes = {i: n for i, label in enumerate(labels) if label != BOILERPLATE and (n := length(texts[i])) >= SHORT}
+    if 2 * sum(n for i, n in sizes.items() if labels[i] == TEXT) < sum(sizes.values()):
+        for i in sizes:
+            labels[i] = TEXT
+    return labels
+
+
 def inherit(blocks: list[Block], labels: list[int | None]) -> list[int]:
     """Second pass: an undecided block becomes text if the nearest decided
     block on one side of it is text, and no boilerplate is nearer on the other.
@@ -198,7 +216,7 @@ def main_text(html: str | None) -> str:
     page and for one without text."""
     blocks = blocks_of(html) if html else []
     texts = [b.text() for b in blocks]
-    labels = inherit(blocks, [decide(b, t) for b, t in zip(blocks, texts, strict=True)])
+    labels = inherit(blocks, decide_all(blocks, texts))
     return "\n".join(t for t, label in zip(texts, labels, strict=True) if label == TEXT and t)
 
 

@@ -5,7 +5,9 @@ of credentials. For each kind, the examples form a prefix tree, and states of
 the tree that continue alike are merged (the ALERGIA test), which leaves a
 small probabilistic automaton. Every other word-like run of characters with a
 letter and a digit is then scored by each automaton. A run counts as a further
-secret if a format makes it about as likely as it makes its own examples.
+secret if a format makes it about as likely as it makes its own examples. Short
+runs can also be words such as "version2". They count only if the format makes
+them likelier than the ordinary words of the texts do.
 
 Automata read characters by kind: digits, hexadecimal letters, other
 lower-case letters, capitals, and each mark. They are learned from all examples
@@ -17,6 +19,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
+from collections import Counter
 from dataclasses import dataclass, field
 from itertools import accumulate
 
@@ -34,7 +37,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_ASSIGN, MIN_ACCESS = 8, 16
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+RUN = r"[A-Za-z0-9+/_=-]"
+# Runs of fewer characters are compared with ordinary words.
+WORD_LENGTH = 16
 MAX_EXAMPLES = 2000
 # Confidence of the test that two states differ.
 ALPHA = 0.05
@@ -42,6 +47,7 @@ ALPHA = 0.05
 BELOW = 0.02
 DIGITS, HEX_LETTERS = frozenset("0123456789"), frozenset("abcdef")
 STOP = "$"
+SYMBOLS = "0azA+/_=-"
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str, int]]:
@@ -156,6 +162,34 @@ def likelihood(automaton: list, example: str) -> float:
     return total / (len(example) + 1)
 
 
+def word_pairs(text: str | None) -> Counter:
+    """Counts of neighbouring symbols in the ordinary words of a text, those
+    with a letter that are no part of a fixed pattern. A word starts and ends
+    with ``STOP``."""
+    pairs: Counter = Counter()
+    if text:
+        place = 0
+        for start, end in [*(s[:2] for s in pattern_spans(text)), (len(text), len(text))]:
+            for run in re.findall(RUN + "+", text[place:start]):
+                if any(map(str.isalpha, run)):
+                    shape = STOP + symbols(run) + STOP
+                    pairs.update(map(str.__add__, shape, shape[1:]))
+            place = max(place, end)
+    return pairs
+
+
+def word_automaton(pairs: dict[str, int]) -> list[tuple[dict[str, float], dict[str, int]]]:
+    """Ordinary words in the form of ``infer_automaton``, with a state for each
+    symbol before. Each pair of symbols counts half a time more than it was seen."""
+    following = {symbol: i + 1 for i, symbol in enumerate(SYMBOLS)}
+    states = []
+    for before in STOP + SYMBOLS:
+        counts = {symbol: pairs.get(before + symbol, 0) + 0.5 for symbol in SYMBOLS + STOP}
+        total = sum(counts.values())
+        states.append(({symbol: math.log10(n / total) for symbol, n in counts.items()}, following))
+    return states
+
+
 def learn_formats(examples: dict[str, list[str]]) -> list[tuple[list, float, int, int]]:
     """(automaton, threshold, shortest, longest) of each kind with examples. The
     lengths are those of its examples."""
@@ -171,14 +205,16 @@ def learn_formats(examples: dict[str, list[str]]) -> list[tuple[list, float, int
 
 def find_secrets(text: str | None, formats: list) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all secrets: those of the patterns, and runs in a
-    learned format that touch none of them."""
+    learned format that touch none of them. A format may end with the automaton
+    of ordinary words."""
     if not text:
         return []
     base = pattern_spans(text)
     starts = [s[0] for s in base]
     reach = [0, *accumulate((s[1] for s in base), max)]
     more = []
-    for m in CANDIDATE.finditer(text) if formats else ():
+    shortest = min((f[2] for f in formats), default=0)
+    for m in re.finditer(f"{RUN}{{{shortest},}}", text) if formats else ():
         run = m[0]
         # The furthest end of the spans that start before the run's end.
         if reach[bisect_left(starts, m.end())] > m.start():
@@ -186,8 +222,9 @@ def find_secrets(text: str | None, formats: list) -> list[tuple[int, int, str]]:
         if not (any(c in DIGITS for c in run) and any(c.isalpha() for c in run)):
             continue
         shape = symbols(run)
-        if any(low <= len(run) <= high and likelihood(automaton, shape) >= least
-               for automaton, least, low, high in formats):
+        if any(low <= len(run) <= high and (score := likelihood(automaton, shape)) >= least
+               and (len(run) >= WORD_LENGTH or not words or score > likelihood(words[0], shape))
+               for automaton, least, low, high, *words in formats):
             more.append((m.start(), m.end(), LEARNED))
     order = {kind: i for i, kind in enumerate((*KINDS, LEARNED))}
     return sorted([s[:3] for s in base] + more, key=lambda s: (s[0], order[s[2]]))
@@ -205,7 +242,13 @@ def fit_formats(docs: DataFrame, text: str = "text", max_examples: int = MAX_EXA
     for kind, n in sorted(found.groupBy("kind").count().collect()):
         drawn = F.pmod(F.xxhash64("secret"), F.lit(n)) < max_examples
         by_kind[kind] = sorted(r["secret"] for r in found.where((F.col("kind") == kind) & drawn).collect())
-    return learn_formats(by_kind)
+    formats = learn_formats(by_kind)
+    if all(f[2] >= WORD_LENGTH for f in formats):
+        return formats
+    counted = map_texts(docs, [], text, "pairs map<string, long>", lambda: lambda texts: [[
+        list(word_pairs(t).items()) for t in texts]], binary=False).select(F.explode("pairs").alias("pair", "n"))
+    words = word_automaton({r["pair"]: r["n"] for r in counted.groupBy("pair").agg(F.sum("n").alias("n")).collect()})
+    return [(*f, words) for f in formats]
 
 
 def scan_secrets(docs: DataFrame, formats: list, keep: list[str], text: str = "text") -> DataFrame:

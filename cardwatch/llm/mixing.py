@@ -23,6 +23,9 @@ SHARD_WORDS = 1_000_000
 MAX_BLOCK_WORDS = 1024
 # A source with the smallest target still gets about so many blocks.
 BLOCKS_PER_SOURCE = 500
+# Texts at a shard's cut stay whole if they hold at most this share of what the
+# mix takes of the shard.
+MAX_ERROR = 0.01
 # Tables of sources and shards are broadcast up to so many rows (about 100
 # bytes each); above that they are joined by shuffling.
 BROADCAST_ROWS = 100_000
@@ -114,7 +117,9 @@ def plan_mix(rows: DataFrame, weights: list[float], share: float = 1.5, max_repe
     ``sources`` has source, source_size, weight, target and shards, the number
     of its shards. ``shards`` says what the mix takes of each shard: every
     document ``passes`` times, those with a key below ``cut_key`` once more,
-    and ``cut_words`` words of each document at that key.
+    and ``cut_words`` words of each document at that key. ``whole_words`` is the
+    same to the nearest whole document, unless that would miss the target by
+    more than ``MAX_ERROR`` allows.
     """
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = durable(source_targets(cyclic_weights(sizes, weights), share, max_repeats)
@@ -130,17 +135,20 @@ def plan_mix(rows: DataFrame, weights: list[float], share: float = 1.5, max_repe
     given = apportion(durable(shards), "shard_target", round((total or 0) / block), ["source", "shard"])
     blocks = F.greatest(F.lit(1), F.round(F.col("shard_size") / block))
     taken = F.least(F.col("seats"), max_repeats * blocks)
-    given = given.select("source", "shard", F.floor(taken / blocks).alias("passes"),
+    given = given.select("source", "shard", "shard_target", F.floor(taken / blocks).alias("passes"),
                          F.round((taken % blocks) * F.col("shard_size") / blocks).cast("long").alias("cut"))
     given = durable(given)
     before = Window.partitionBy("source", "shard").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
     placed = units.withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0)))
+    cut_words = F.round((F.col("g.cut") - F.col("u.start")) / F.col("u.copies")).cast("long")
+    whole_words = (F.when(F.col("u.size") > MAX_ERROR * F.col("g.shard_target"), cut_words)
+                   .when(2 * (F.col("g.cut") - F.col("u.start")) >= F.col("u.size"), F.col("u.size")).otherwise(0))
     at_cut = (placed.alias("u").join(small_enough(given).alias("g"),
                                      F.col("u.source").eqNullSafe(F.col("g.source"))
                                      & (F.col("u.shard") == F.col("g.shard")))
               .where("u.start <= g.cut AND g.cut < u.start + u.size")
               .select("g.source", "g.shard", "g.passes", F.col("u.key").alias("cut_key"),
-                      F.round((F.col("g.cut") - F.col("u.start")) / F.col("u.copies")).cast("long").alias("cut_words")))
+                      cut_words.alias("cut_words"), whole_words.alias("whole_words")))
     return sources, durable(at_cut)
 
 
@@ -173,8 +181,8 @@ def first_words(text: Column, n: Column) -> Column:
 def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.5, max_repeats: int = 2,
                     seed: int = 42) -> DataFrame:
     """The mix itself: the rows of ``docs`` as often as the mix takes them, with
-    all their columns. The text of a last, partial copy ends where the mix
-    stops; ``n_chars``, where there is one, follows the text.
+    all their columns. Only a text too long to be left out or taken whole is cut
+    where the mix stops; ``n_chars``, where there is one, follows the text.
 
     Helper columns start with ``_mix_``. Documents without a word go.
     """
@@ -186,7 +194,8 @@ def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.5, m
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_mix_row")
     rows = docs.select(row, F.col("source"), order_key(seed, "doc_id", "text").alias("key"),
                        word_count(F.col("text")).alias("size"))
-    copies = (take_mix(rows, sources, shards).where("taken > 0")
+    whole = shards.withColumn("cut_words", F.col("whole_words"))
+    copies = (take_mix(rows, sources, whole).where("taken > 0")
               .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))))
               .withColumn("_mix_words", F.least("size", F.col("taken") - (F.col("_mix_copy") - 1) * F.col("size"))))
     text = F.when(F.col("_mix_words") == F.col("size"), F.col("_mix_row.text")).otherwise(

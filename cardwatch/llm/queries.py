@@ -7,19 +7,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm import (
+    alignment,
     class_model,
     decontaminate,
     languages,
     licenses,
     line_rules,
+    manifest,
     mixing,
     near_duplicates,
     pages,
     quality_model,
+    repeats,
     secret_scan,
 )
 from cardwatch.llm.texts import durable, held_out
 
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -114,3 +119,29 @@ def document_rules(spark: SparkSession, root: str) -> DataFrame:
     """doc_id, the measures of the quality rules, base_failed and kept of every
     document. A document's source is its host."""
     return line_rules.apply_line_rules(table(spark, root, "documents"), ["doc_id"])
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """doc_id, leaf, subroot, root, proof_sha256, folded_root and verified of every
+    document. One in five is checked with its text changed to lower case, so those
+    with capital letters fail."""
+    docs = table(spark, root, "documents")
+    leaf, changed = (manifest.row_digest([F.col(c) for c in ("doc_id", "source", "lang", "n_chars")] + [text])
+                     for text in (F.col("text"), F.translate("text", UPPER, LOWER)))
+    rows = docs.select("doc_id", "source", F.col("doc_id").alias("id"), leaf.alias("leaf"),
+                       F.when(held_out("doc_id", 5, 0), changed).otherwise(leaf).alias("claimed"))
+    return manifest.prove_rows(rows, ["doc_id"]).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """doc_id, n_a, n_b, n_groups, n_links, n_shared, n_best, count_sum and
+    groups_sha256 of every document, for the two vocabularies in the folder that
+    TOKENIZER_DIR names."""
+    return alignment.align_tokens(table(spark, root, "documents"), ["doc_id"])
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """doc_id, n_words, n_removed and the digest of the kept words of every document,
+    without any passage of 35 words that stands elsewhere too."""
+    kept = repeats.remove_repeats(table(spark, root, "documents"), ["doc_id"])
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

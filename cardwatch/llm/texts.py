@@ -32,16 +32,18 @@ def held_out(key: str, folds: int, fold: int) -> Column:
 
 
 def map_texts(rows: DataFrame, keep: list[str], text: str, added: str,
-              make: Callable[[], Callable[[list], Iterable[list]]], binary: bool = True) -> DataFrame:
+              make: Callable[[], Callable[..., Iterable[list]]], binary: bool = True,
+              also: Iterable[str] = ()) -> DataFrame:
     """One output row for each row: the columns ``keep``, then the columns
     ``added`` (as DDL) worked out from the column ``text``.
 
     ``make`` is called once in each task. What it returns takes a list of texts
     (``bytes`` if ``binary``, else ``str``; None for null) and gives a list of
-    values for each added column.
+    values for each added column. The values of the columns ``also`` come as
+    further lists.
     """
     source = F.col(text).cast("binary") if binary else F.col(text)
-    picked = rows.select(*keep, source.alias("_text"))
+    picked = rows.select(*keep, source.alias("_text"), *also)
     fields = T.StructType.fromDDL(added).fields
     schema = T.StructType(picked.schema.fields[:len(keep)] + fields)
     names, n_kept = schema.fieldNames(), len(keep)
@@ -50,7 +52,7 @@ def map_texts(rows: DataFrame, keep: list[str], text: str, added: str,
         work = make()
         types = [to_arrow_type(f.dataType) for f in fields]
         for batch in batches:
-            values = work(batch.column(n_kept).to_pylist())
+            values = work(*[column.to_pylist() for column in batch.columns[n_kept:]])
             arrays = [pa.array(v, type=t) for v, t in zip(values, types, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:n_kept], *arrays], names=names)
 

@@ -35,9 +35,9 @@ WINDOW = 35
 ANCHOR = 8
 # Words worked on at a time; a longer text is worked on alone.
 SLICE = 1 << 20
-# Anchors with several forms are marked in a bitmap of this many bits (8 MB). In a
-# corpus that fills it, more phrases are looked up window by window than need be.
-MARKS = 1 << 26
+# Anchors worth another look are marked in a bitmap of this many bits (16 MB). In a
+# corpus that fills it, more phrases are looked up than need be.
+MARKS = 1 << 27
 BITMAP_BITS = 32_768
 # Odd numbers that mix the bits of a hash.
 MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -142,10 +142,14 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     stands in another place too. They may overlap."""
     spark = rows.sparkSession
     path = new_run_dir(spark, "repeats")
+    anchors = map_phrases(rows, "anchor long", lambda row, p: {"anchor": p.anchor.view(np.int64)})
+    shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    common = spark.sparkContext.broadcast(bitmap(shared))
 
     def narrow(row: np.ndarray, p: Phrases) -> dict:
-        return {"row": row, "start": p.start.astype(np.int32), "n": p.n.astype(np.int32),
-                "anchor": p.anchor.view(np.int64), "words": p.words.view(np.int64)}
+        chosen = marked(p.anchor, common.value)
+        return {"row": row[chosen], "start": p.start[chosen].astype(np.int32), "n": p.n[chosen].astype(np.int32),
+                "anchor": p.anchor[chosen].view(np.int64), "words": p.words[chosen].view(np.int64)}
 
     schema = "row long, start int, n int, anchor long, words long"
     map_phrases(rows, schema, narrow).write.parquet(f"{path}/phrases")

@@ -51,29 +51,3 @@ def day_of_week(ts: Column) -> Column:
 
 def hour_of_day(ts: Column) -> Column:
     return F.hour(ts)
-
-
-_EPOCH_NTZ = "1970-01-01 00:00:00"
-
-
-def ntz_to_instant(ts: Column) -> Column:
-    """A zone-less timestamp as the instant of that wall time in UTC, for
-    operators that need zoned timestamps (watermarks); independent of the
-    session time zone, so hour windows stay aligned to whole wall-clock hours."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), ts)
-    return F.timestamp_micros(micros)
-
-
-def instant_to_ntz(ts: Column) -> Column:
-    """Inverse of ``ntz_to_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
-
-
-def seconds_after(start, seconds: Column) -> Column:
-    """The timestamp ``seconds`` after midnight of the date ``start``."""
-    return F.timestamp_add("SECOND", seconds, _date(start).cast("timestamp_ntz"))
-
-
-def day_second_offset(day: Column, second_of_day: Column) -> Column:
-    """Seconds since the batch start of second ``second_of_day`` on day ``day``."""
-    return day.cast("long") * F.lit(86400) + second_of_day.cast("long")

@@ -87,10 +87,7 @@ def running_totals(rows: DataFrame, group: list[str], value: str, totals: dict[s
     its own, and the sums of the group's earlier ranges are added, so no task
     holds a whole group.
     """
-    shared_dir(rows.sparkSession)
-    rows = rows.checkpoint()
-    ranges = max(1, -(-rows.count() // range_rows))
-    placed = rows.repartitionByRange(ranges, *group, value).withColumn("_range", F.spark_partition_id()).checkpoint()
+    placed = in_ranges(rows, group, value, range_rows)
     inside = Window.partitionBy(*group, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     earlier = (placed.groupBy(*group, "_range").agg(*[F.sum(a).alias(f"_sum_{a}") for a in totals])
@@ -100,6 +97,15 @@ def running_totals(rows: DataFrame, group: list[str], value: str, totals: dict[s
     return placed.join(earlier, [*group, "_range"]).select(*rows.columns, *sums)
 
 
+def in_ranges(rows: DataFrame, group: list[str], value: str, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """``rows`` stored in ranges of (group, value) of about ``range_rows`` rows, with
+    the number of each row's range in ``_range``."""
+    shared_dir(rows.sparkSession)
+    rows = rows.checkpoint()
+    ranges = max(1, -(-rows.count() // range_rows))
+    return rows.repartitionByRange(ranges, *group, value).withColumn("_range", F.spark_partition_id()).checkpoint()
+
+
 def distribution_gaps(served: DataFrame, trained: DataFrame, by: str, features: list[str],
                       range_rows: int = RANGE_ROWS) -> DataFrame:
     """For each value of ``by`` and each feature, how far the ``served`` values lie

@@ -56,3 +56,11 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def replace_partitions(df: DataFrame, path: str, by: str) -> DataFrame:
+    """Write ``df`` partitioned by the column ``by``, replacing only the partitions
+    that it has rows for. The files of all others stay. Returns the whole table."""
+    (df.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(by).parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

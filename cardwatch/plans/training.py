@@ -164,12 +164,21 @@ def run_training_job(spark: SparkSession, root: str, batch: str, out_root: str)
     return runs.where(F.col("run_id") == run_id)
 
 
+def stored_features(spark: SparkSession, root: str, batches: list[str], path: str, also: list[str] = ()) -> DataFrame:
+    """The feature rows of ``batches`` with the columns ``also``, stored by batch
+    under ``path``. The payments of all batches are joined to the profiles in one
+    pass; what reads a batch later reads only its own folder."""
+    tx = C.tx(spark, root).where(F.col("batch_name").isin(batches))
+    return C.replace_partitions(EN.features_of(spark, root, tx, also), path, "batch_name")
+
+
 def train_batches(spark: SparkSession, root: str, batches: list[str], out_root: str, key_by_batch: bool = False,
-                  write_features: bool = False, parallel: int = 4) -> None:
-    """Training runs of several batches. Up to ``parallel`` batches are fitted
-    at once as concurrent Spark jobs, since one batch's fit rarely fills a
-    cluster; each writes only paths of its own (features, model, predictions).
-    A batch's run row is appended, one at a time, as soon as its outputs are all
+                  features: DataFrame | None = None, parallel: int = 4) -> None:
+    """Training runs of several batches, from their feature rows: ``features``, or
+    else those under ``out_root/features``, built in one pass for all batches. Up
+    to ``parallel`` batches are fitted at once as concurrent Spark jobs, since one
+    batch's fit rarely fills a cluster; each writes only paths of its own. A
+    batch's run row is appended, one at a time, as soon as its outputs are all
     written. A batch without training rows gets a row in ``out_root/failures``
     instead and holds up no other.
 
@@ -179,6 +188,10 @@ def train_batches(spark: SparkSession, root: str, batches: list[str], out_root:
     from concurrent.futures import ThreadPoolExecutor
     from threading import Lock
 
+    if not batches:
+        return
+    if features is None:
+        features = stored_features(spark, root, batches, f"{out_root}/features")
     appending = Lock()
 
     def one(batch: str) -> None:
@@ -194,25 +207,15 @@ def train_batches(spark: SparkSession, root: str, batches: list[str], out_root:
     def outputs(batch: str) -> tuple[TrainingRun, str, str]:
         run_id = batch if key_by_batch else uuid.uuid4().hex
         mode = "overwrite" if key_by_batch else "errorifexists"
-        stored = None
-        if write_features:
-            # The batch's feature table (with ids) is written once; the fit and
-            # the validation export read the stored rows instead of joining
-            # the tables again.
-            path = f"{out_root}/features/{batch}"
-            feats = EN.batch_features(spark, root, batch)
-            feats.write.mode(mode).parquet(path)
-            stored = spark.read.schema(feats.schema).parquet(path)
-        run = train_evaluate(spark, root, batch, stored)
+        of_batch = features.where(F.col("batch_name") == batch)
+        run = train_evaluate(spark, root, batch, of_batch)
         model_path = f"{out_root}/models/{run_id}"
         writer = run.model.write().overwrite() if key_by_batch else run.model.write()
         writer.save(model_path)
         write_validation_predictions(spark, root, run, f"{out_root}/predictions/{run_id}", mode=mode,
-                                     features=stored)
+                                     features=of_batch)
         return run, run_id, model_path
 
-    if not batches:
-        return
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(batches)))) as pool:
         list(pool.map(one, batches))
 

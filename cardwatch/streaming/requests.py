@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardwatch.functions.calendar import instant_to_ntz, ntz_to_instant
 from cardwatch.operators import records as RC
 from cardwatch.plans import training as TR
 from cardwatch.session import new_run_dir
@@ -29,7 +28,6 @@ REJECT_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType()),
     T.StructField("reason", T.StringType()),
 ])
-LATENESS = "2 hours"
 
 
 def _requests(spark: SparkSession, root: str, source_root: str | None, file_glob: str | None,
@@ -87,32 +85,29 @@ VOLUME_SCHEMA = T.StructType([
 
 def request_volume(calls: DataFrame) -> DataFrame:
     """Calls, record rows and rejected rows per one-hour window of
-    ``event_time`` (the arrival time as an instant) and endpoint. Every call
+    ``received_at`` and endpoint. Every call
     keeps at least one row (an empty list included), and the row at its
     first position counts the call."""
     rows = RC.validate_records(RC.explode_records(calls, keep_empty=True))
     is_record = F.coalesce(F.col("reason"), F.lit("")) != "empty"
     first = F.col("position").isNull() | (F.col("position") == 0)
-    return (rows.groupBy(F.window("event_time", "1 hour").alias("w"), "endpoint")
+    return (rows.groupBy(F.window("received_at", "1 hour").alias("w"), "endpoint")
             .agg(F.sum(F.when(first, 1).otherwise(0)).cast("long").alias("n_calls"),
                  F.sum(F.when(is_record, 1).otherwise(0)).cast("long").alias("n_records"),
                  F.sum(F.when(is_record & F.col("reason").isNotNull(), 1).otherwise(0)).cast("long")
                  .alias("n_rejected"))
-            .select(instant_to_ntz(F.col("w.start")).alias("window_start"), "endpoint", "n_calls", "n_records",
+            .select(F.col("w.start").alias("window_start"), "endpoint", "n_calls", "n_records",
                     "n_rejected"))
 
 
 def stream_request_volume(spark: SparkSession, root: str, out_root: str | None = None,
                           source_root: str | None = None, file_glob: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly calls and records per endpoint. A watermark of two hours on the
-    arrival time lets calls up to two hours out of order still count in their
-    window, and bounds the de-duplication and window state."""
+    """Running hourly calls and records per endpoint. A call counts in its hour
+    however late it comes: call ids and counts are kept in the stream's state for
+    good (in RocksDB at scale)."""
     out_root = out_root or new_run_dir(spark, "stream_request_volume")
-    calls = (_requests(spark, root, source_root, file_glob, max_files_per_trigger)
-             .withColumn("event_time", ntz_to_instant(F.col("received_at")))
-             .withWatermark("event_time", LATENESS)
-             .dropDuplicates(["request_id", "event_time"]))
+    calls = _requests(spark, root, source_root, file_glob, max_files_per_trigger).dropDuplicates(["request_id"])
     writer = request_volume(calls).writeStream.outputMode("update").foreachBatch(epoch_sink(f"{out_root}/volume"))
     run_until_consumed(writer, f"{out_root}/checkpoint")
     return latest_per_key(spark, f"{out_root}/volume", VOLUME_SCHEMA, ["window_start", "endpoint"])

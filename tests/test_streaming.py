@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.plans import enrichment, quality, training
+from cardwatch.streaming import alerts as ST_ALERTS
 from cardwatch.streaming import requests as SR
 from cardwatch.streaming import retrain as RT
 from cardwatch.streaming import transactions as ST
@@ -19,13 +20,9 @@ from conftest import tables_dir
 from oracle import compare
 
 
-def land_in_parts(spark, root, table, folder, n_parts, shuffle=True):
-    """Write ``table`` as ``n_parts`` files, in a shuffled row order or, with
-    ``shuffle=False``, as consecutive slices of the table's own order."""
-    # One input partition, so the generated ids follow the table's row order.
-    df = spark.read.parquet(f"{root}/{table}.parquet").coalesce(1).withColumn("_o", F.monotonically_increasing_id())
-    if shuffle:
-        df = df.withColumn("_o", F.rand(11))
+def land_in_parts(spark, root, table, folder, n_parts):
+    """Write ``table`` as ``n_parts`` files, in a shuffled row order."""
+    df = spark.read.parquet(f"{root}/{table}.parquet").coalesce(1).withColumn("_o", F.rand(11))
     tmp = f"{folder}-all"
     df.repartitionByRange(n_parts, "_o").sortWithinPartitions("_o").drop("_o").write.parquet(tmp)
     files = sorted(f for f in os.listdir(tmp) if f.endswith(".parquet"))
@@ -45,20 +42,18 @@ def root(data_dir):
     return tables_dir("odd")
 
 
-def run_twice(spark, root, scratch, table, job, n_parts=6, shuffle=True):
-    """Stream the first half of the files, stop, land the rest, restart.
-    Shuffled tables go one file per micro-batch; ordered ones keep their
-    order by taking each run's files in one micro-batch."""
+def run_twice(spark, root, scratch, table, job, n_parts=6):
+    """Stream the first half of the files, one at a time, stop, land the rest and
+    restart."""
     folder = os.path.join(scratch, table)
-    tmp, files = land_in_parts(spark, root, table, folder, n_parts, shuffle)
+    tmp, files = land_in_parts(spark, root, table, folder, n_parts)
     out_root = os.path.join(scratch, "out")
-    per_trigger = 1 if shuffle else None
     stage(tmp, files, folder, len(files) // 2)
     job(spark, root, out_root=out_root, source_root=folder, file_glob="part-*.parquet",
-        max_files_per_trigger=per_trigger)
+        max_files_per_trigger=1)
     stage(tmp, files, folder, len(files))
     return job(spark, root, out_root=out_root, source_root=folder, file_glob="part-*.parquet",
-               max_files_per_trigger=per_trigger)
+               max_files_per_trigger=1)
 
 
 def test_feature_stream_equals_batch(spark, root, scratch):
@@ -92,11 +87,9 @@ def test_score_stream_equals_batch(spark, root, scratch):
     assert rejects == batch_rejects
 
 
-def test_request_volume_counts_every_call_once(spark, data_dir, scratch):
-    # Calls keep the table's arrival order (the dirty copy is shuffled, so the
-    # clean tables are used): late calls are at most two hours out of order.
-    root = os.path.join(data_dir, "sf0.01")
-    got = run_twice(spark, root, scratch, "scoring_requests", SR.stream_request_volume, shuffle=False)
+def test_request_volume_counts_every_call_once(spark, root, scratch):
+    """Calls come in any order, weeks late included."""
+    got = run_twice(spark, root, scratch, "scoring_requests", SR.stream_request_volume)
     from cardwatch.plans import scoring
     calls = scoring.dedupe_scoring_requests(spark, root)
     records = scoring.validated_records(spark, root)
@@ -110,6 +103,18 @@ def test_request_volume_counts_every_call_once(spark, data_dir, scratch):
     assert got.count() == len(per_hour)
 
 
+def test_card_alerts_are_corrected_by_late_payments(spark, root, scratch):
+    got = run_twice(spark, root, scratch, "card_transactions", ST_ALERTS.stream_card_alerts)
+    ok, msg = compare(got, root, ST_ALERTS.CARD_ALERTS_SQL)
+    assert ok, msg
+
+
+def test_alerts_stay_quiet_for_a_day():
+    hours = [54, 0, 30, 20, 20]
+    payments = [(h * 3600, i, 300.0) for i, h in enumerate(hours)]
+    assert ST_ALERTS.alerts_of(payments) == [(0, 1, 3, 900.0), (30 * 3600, 2, 1, 300.0), (54 * 3600, 0, 1, 300.0)]
+
+
 def test_retrain_once_per_complete_batch(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     got = run_twice(spark, root, scratch, "batch_landings", RT.retrain_per_batch, n_parts=4)

@@ -14,6 +14,7 @@ marked as boilerplate by its class or id alone; an article inside it is text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 from pyspark.sql import DataFrame
@@ -57,14 +58,12 @@ BOILERPLATE_NAMES = re.compile(
     r"|comments?|related|respond")
 OTHERS_NAMES = frozenset("comment comments related respond".split())
 PLACES = frozenset("area bar bottom box left links list page primary right secondary section site top".split())
-NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|header|login|masthead"
-    r"|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|respond|share|sidebar|signup|social"
-    r"|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# A quote starts a value only after an equals sign; any other is part of a name. No
+# step is taken back, so a page takes time in proportion to its length.
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S | re.I)
+    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>|<[!?/][^>]*+>""", re.S | re.I)
 
 
 class Block:
@@ -112,6 +111,7 @@ def element_label(tag: str, attributes: str, around: int | None) -> int | None:
 def blocks_of(html: str) -> list[Block]:
     """The blocks of a page with some text, in page order."""
     open_tags: list[tuple[str, int, int | None]] = []
+    n_open: Counter[str] = Counter()
     region, inside, regions, in_link = 0, None, 0, False
     blocks = [Block(region, inside)]
     place = 0
@@ -122,7 +122,8 @@ def blocks_of(html: str) -> list[Block]:
             if in_link:
                 blocks[-1].linked += len(piece.strip())
 
-    for markup in MARKUP.finditer(html):
+    # What follows the last ">" holds no whole tag.
+    for markup in MARKUP.finditer(html, 0, html.rfind(">") + 1):
         add(html[place:markup.start()])
         place = markup.end()
         tag = (markup[3] or "").lower()
@@ -134,18 +135,21 @@ def blocks_of(html: str) -> list[Block]:
         if tag == "br":
             add(" ")
         label = None if closing or tag in VOID_TAGS else element_label(tag, markup[4], inside)
-        if tag in INLINE_TAGS and label is None and not (closing and any(t[0] == tag for t in open_tags)):
+        if tag in INLINE_TAGS and label is None and not (closing and n_open[tag]):
             continue
         if closing:
-            depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
-            if depth is not None:
-                _, region, inside = open_tags[depth]
-                del open_tags[depth:]
+            while n_open[tag]:
+                last, region, inside = open_tags.pop()
+                n_open[last] -= 1
+                if last == tag:
+                    break
         elif tag not in VOID_TAGS:
             if tag in SELF_CLOSING and open_tags and open_tags[-1][0] == tag:
                 _, region, inside = open_tags.pop()
+                n_open[tag] -= 1
                 label = element_label(tag, markup[4], inside)
             open_tags.append((tag, region, inside))
+            n_open[tag] += 1
             if label is not None:
                 regions += 1
                 region, inside = regions, label
@@ -158,7 +162,9 @@ def blocks_of(html: str) -> list[Block]:
 
 def decide(block: Block, text: str) -> int | None:
     """A block on its own."""
-    if block.inside in (BOILERPLATE, NAMED, NAMED_OTHERS) or block.linked > MAX_LINKED * len(text):
+    if block.inside in (BOILERPLATE, NAMED, NAMED_OTHERS):
+        return BOILERPLATE
+    if block.inside != TEXT and block.linked > MAX_LINKED * len(text):
         return BOILERPLATE
     words = text.lower().split()
     stop_words = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words)

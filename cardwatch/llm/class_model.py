@@ -13,8 +13,12 @@ Learning has four steps, each over all training texts:
    frequent words, or all other words with the same last three bytes. So a word
    that was never seen has a unit, and the table of pairs is bounded.
 3. Exchange clustering: each unit in turn moves to the class that raises the
-   likelihood of the pairs most, until none moves.
-4. Count tokens and distinct words of each class.
+   likelihood of the pairs most, until none moves. This gives a first set of classes.
+4. Exchange every frequent word on its own. For each word, Spark counts the classes
+   before and after it in all texts, and the word moves to the class that makes these
+   neighbours most likely. This runs over all words at once, ``WORD_SWEEPS`` times.
+   Only rarer and unseen words keep the class of their suffix.
+5. Count pairs of classes, and tokens and distinct words of each class.
 
 Scoring looks up frequent words in the task. Only rarer words are shuffled, to
 meet their counts.
@@ -24,7 +28,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +43,7 @@ OWN_UNITS = 1000
 SUFFIX_UNITS = 500
 CLASSES = 48
 MAX_SWEEPS = 20
+WORD_SWEEPS = 2
 SMOOTHING = 0.1
 # A word cannot hold a space, so this is no word.
 END = b" end"
@@ -65,9 +70,11 @@ class Units(dict):
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``counts`` has the count of each frequent word, ``unit_of`` its unit.
-    ``transition`` holds log10 probabilities between classes, ``emission`` the
-    log10 of what a smoothed count in a class is divided by."""
+    """``counts`` has the count of each frequent word and ``unit_of`` its unit.
+    ``class_of`` has the classes of frequent words, then those of suffix units from
+    the last to the first, so that numbers from ``Units`` are its indexes.
+    ``transition`` holds log10 probabilities between classes, ``emission`` the log10
+    of what a smoothed count in a class is divided by."""
 
     words: list[bytes]
     suffixes: list[bytes]
@@ -134,6 +141,72 @@ def count_pairs(texts: DataFrame, model: ClassModel) -> np.ndarray:
     return matrix.reshape(size, size)
 
 
+def count_neighbours(texts: DataFrame, model: ClassModel, k: int) -> DataFrame:
+    """(word, slot, n): how often each class stands after (slots 0 to k - 1) and
+    before (k to 2k - 1) each frequent word, by its number. The pairs of classes come
+    as words of their own, numbered from -1 down."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        numbers, n_words = Units(known.words, known.suffixes), len(known.words)
+        table = np.zeros(n_words * 2 * k, np.int32)
+        between = np.zeros(k * k, np.int64)
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            seen = np.flatnonzero(table)
+            for start in range(0, len(seen), COUNTER_SIZE):
+                part = seen[start:start + COUNTER_SIZE]
+                yield pa.RecordBatch.from_pydict({"word": part // (2 * k), "slot": part % (2 * k),
+                                                  "n": table[part].astype(np.int64)})
+            yield pa.RecordBatch.from_pydict({"word": -1 - np.arange(k * k) // k, "slot": np.arange(k * k) % k, "n": between})
+
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                found = numbers.of([END, *tokens_of(text)])
+                classes = known.class_of[found]
+                between += np.bincount(classes[:-1] * k + classes[1:], minlength=k * k)
+                left, right = found[:-1] >= 0, found[1:] >= 0
+                np.add.at(table, found[:-1][left] * (2 * k) + classes[1:][left], 1)
+                np.add.at(table, found[1:][right] * (2 * k) + k + classes[:-1][right], 1)
+        yield from counted()
+
+    return texts.mapInArrow(run, "word long, slot long, n long").groupBy("word", "slot").agg(F.sum("n").alias("n"))
+
+
+def class_pairs(neighbours: DataFrame, k: int) -> np.ndarray:
+    """The matrix of pairs of neighbouring classes."""
+    between = np.zeros((k, k))
+    for word, slot, n in neighbours.where("word < 0").collect():
+        between[-1 - word, slot] = n
+    return between
+
+
+def exchange_words(neighbours: DataFrame, between: np.ndarray, class_of: np.ndarray) -> np.ndarray:
+    """The class of each frequent word after one exchange of all of them. A word's
+    neighbours are met where their counts lie; only its class comes to the driver."""
+    k = len(between)
+    rows, columns = between.sum(axis=1, keepdims=True), between.sum(axis=0, keepdims=True)
+    pairs = np.log(between + SMOOTHING)
+    # Log-likelihood of a class after or before a word, for each class of the word.
+    gains = np.vstack([(pairs - np.log(rows + SMOOTHING * k)).T, pairs - np.log(columns + SMOOTHING * k)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        if not table.num_rows:
+            return
+        words, place = np.unique(table.column("word").to_numpy(), return_inverse=True)
+        counts = np.zeros((len(words), 2 * k))
+        counts[place, table.column("slot").to_numpy()] = table.column("n").to_numpy()
+        # The last class is that of the end token alone.
+        yield pa.RecordBatch.from_pydict({"word": words, "class": (counts @ gains)[:, :k - 1].argmax(axis=1)})
+
+    moved = neighbours.where("word > 0").repartition("word").mapInArrow(run, "word long, class long").toArrow()
+    class_of = class_of.copy()
+    class_of[moved.column("word").to_numpy()] = moved.column("class").to_numpy()
+    return class_of
+
+
 def entropy_terms(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
@@ -225,31 +298,31 @@ def fit_class_model(texts: DataFrame, text: str = "text") -> tuple[ClassModel, D
     unit_of = np.array([i if i < OWN_UNITS else OWN_UNITS - 1 - numbers[w] for i, w in enumerate(frequent)])
     model = ClassModel(frequent, suffixes, counts, unit_of,
                        np.empty(0), np.empty(0), np.empty(0), train_tokens, vocabulary)
-    pairs = count_pairs(texts, model)
-    class_of = exchange_classes(pairs, CLASSES, fixed=0)
-    k = int(class_of.max()) + 1
-    member = np.zeros((len(pairs), k))
-    member[np.arange(len(pairs)), class_of] = 1
-    between = member.T @ pairs @ member
+    of_unit = exchange_classes(count_pairs(texts, model), CLASSES, fixed=0)
+    k = int(of_unit.max()) + 1
+    model = replace(model, class_of=np.concatenate([of_unit[unit_of], of_unit[:OWN_UNITS - 1:-1]]))
+    for sweep in range(WORD_SWEEPS + 1):
+        neighbours = durable(count_neighbours(texts, model, k))
+        between = class_pairs(neighbours, k)
+        if sweep < WORD_SWEEPS and k > 2:
+            model = replace(model, class_of=exchange_words(neighbours, between, model.class_of))
     transition = np.log10((between + SMOOTHING) / (between.sum(axis=1, keepdims=True) + SMOOTHING * k))
-    sizes = class_sizes(words, model, class_of)
-    emission = np.log10(sizes[:, 0] + SMOOTHING * (sizes[:, 1] + 1))
-    return ClassModel(model.words, suffixes, model.counts, unit_of, class_of, transition, emission,
-                      train_tokens, vocabulary), words
+    sizes = class_sizes(words, model, k)
+    return replace(model, transition=transition, emission=np.log10(sizes[:, 0] + SMOOTHING * (sizes[:, 1] + 1))), words
 
 
-def class_sizes(words: DataFrame, model: ClassModel, class_of: np.ndarray) -> np.ndarray:
+def class_sizes(words: DataFrame, model: ClassModel, k: int) -> np.ndarray:
     """Tokens and distinct words of each class, over the full vocabulary."""
-    shared = words.sparkSession.sparkContext.broadcast((model, class_of))
+    shared = words.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, classes = shared.value
+        known = shared.value
         numbers = Units(known.words, known.suffixes)
         for batch in batches:
-            found = classes[known.units(numbers.of(batch.column(0).to_pylist()))]
+            found = known.class_of[numbers.of(batch.column(0).to_pylist())]
             yield pa.RecordBatch.from_pydict({"class": found, "n": batch.column(1)})
 
-    sizes = np.zeros((int(class_of.max()) + 1, 2))
+    sizes = np.zeros((k, 2))
     for c, tokens, distinct in (words.select("word", "n").mapInArrow(run, "class long, n long")
                                 .groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect()):
         sizes[c] = tokens, distinct
@@ -283,7 +356,7 @@ def score_texts(docs: DataFrame, model: ClassModel, words: DataFrame, keep: list
             for row, body in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 tokens = tokens_of(body)
                 found = numbers.of(tokens)
-                classes = known.class_of[known.units(found)]
+                classes = known.class_of[found]
                 seen = found[found >= 0]
                 steps = known.transition[np.append(known.class_of[0], classes[:-1]), classes].sum()
                 own.append((b" %d" % row, 0, row, len(tokens), int((known.counts[seen] > 0).sum()),

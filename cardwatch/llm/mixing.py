@@ -23,9 +23,6 @@ SHARD_WORDS = 1_000_000
 MAX_BLOCK_WORDS = 1024
 # A source with the smallest target still gets about so many blocks.
 BLOCKS_PER_SOURCE = 500
-# Texts at a shard's cut stay whole if they hold at most this share of what the
-# mix takes of the shard.
-MAX_ERROR = 0.01
 # Tables of sources and shards are broadcast up to so many rows (about 100
 # bytes each); above that they are joined by shuffling.
 BROADCAST_ROWS = 100_000
@@ -118,8 +115,7 @@ def plan_mix(rows: DataFrame, weights: list[float], share: float = 1.5, max_repe
     of its shards. ``shards`` says what the mix takes of each shard: every
     document ``passes`` times, those with a key below ``cut_key`` once more,
     and ``cut_words`` words of each document at that key. ``whole_words`` is the
-    same to the nearest whole document, unless that would miss the target by
-    more than ``MAX_ERROR`` allows.
+    same to the nearest whole document.
     """
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = durable(source_targets(cyclic_weights(sizes, weights), share, max_repeats)
@@ -141,8 +137,7 @@ def plan_mix(rows: DataFrame, weights: list[float], share: float = 1.5, max_repe
     before = Window.partitionBy("source", "shard").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
     placed = units.withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0)))
     cut_words = F.round((F.col("g.cut") - F.col("u.start")) / F.col("u.copies")).cast("long")
-    whole_words = (F.when(F.col("u.size") > MAX_ERROR * F.col("g.shard_target"), cut_words)
-                   .when(2 * (F.col("g.cut") - F.col("u.start")) >= F.col("u.size"), F.col("u.size")).otherwise(0))
+    whole_words = F.when(2 * (F.col("g.cut") - F.col("u.start")) >= F.col("u.size"), F.col("u.size")).otherwise(0)
     at_cut = (placed.alias("u").join(small_enough(given).alias("g"),
                                      F.col("u.source").eqNullSafe(F.col("g.source"))
                                      & (F.col("u.shard") == F.col("g.shard")))
@@ -172,19 +167,11 @@ def take_mix(rows: DataFrame, sources: DataFrame, shards: DataFrame) -> DataFram
             .drop("_source", "_shard", "shard", "passes", "cut_key", "cut_words"))
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """``text`` up to the end of its n-th word."""
-    pieces = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    return F.array_join(F.slice(pieces, F.lit(1), n.cast("int")), "")
-
-
 def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.5, max_repeats: int = 2,
                     seed: int = 42) -> DataFrame:
     """The mix itself: the rows of ``docs`` as often as the mix takes them, with
-    all their columns. Only a text too long to be left out or taken whole is cut
-    where the mix stops; ``n_chars``, where there is one, follows the text.
-
-    Helper columns start with ``_mix_``. Documents without a word go.
+    all their columns. Texts stay whole, so each shard's share is met to the nearest
+    document. Helper columns start with ``_mix_``. Documents without a word go.
     """
     def narrow(*more: str) -> DataFrame:
         return docs.select(*more, F.col("source"), order_key(seed, "doc_id", "text").alias("key"),
@@ -195,11 +182,6 @@ def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.5, m
     rows = docs.select(row, F.col("source"), order_key(seed, "doc_id", "text").alias("key"),
                        word_count(F.col("text")).alias("size"))
     whole = shards.withColumn("cut_words", F.col("whole_words"))
-    copies = (take_mix(rows, sources, whole).where("taken > 0")
-              .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))))
-              .withColumn("_mix_words", F.least("size", F.col("taken") - (F.col("_mix_copy") - 1) * F.col("size"))))
-    text = F.when(F.col("_mix_words") == F.col("size"), F.col("_mix_row.text")).otherwise(
-        first_words(F.col("_mix_row.text"), F.col("_mix_words")))
-    out = copies.select(F.col("_mix_row"), text.alias("_mix_text"))
-    changed = {"text": F.col("_mix_text"), "n_chars": F.length("_mix_text").cast("long")}
-    return out.select(*[changed.get(c, F.col(f"_mix_row.`{c}`")).alias(c) for c in docs.columns])
+    taken = take_mix(rows, sources, whole).where("taken > 0").withColumn(
+        "_mix_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.expr("taken div size"))))
+    return taken.select(*[F.col(f"_mix_row.`{c}`").alias(c) for c in docs.columns])

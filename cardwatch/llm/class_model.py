@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch.llm.texts import durable
+from cardwatch.session import new_run_dir
 
 FREQUENT = 200_000
 OWN_UNITS = 1000
@@ -49,6 +50,8 @@ SMOOTHING = 0.1
 END = b" end"
 # A task hands on its word counts whenever it holds so many different words.
 COUNTER_SIZE = 500_000
+# Texts worked on at a time.
+TEXTS = 1000
 
 
 class Units(dict):
@@ -86,10 +89,6 @@ class ClassModel:
     train_tokens: int
     vocabulary: int
 
-    def units(self, numbers: np.ndarray) -> np.ndarray:
-        """Units of words, given by their numbers in ``Units``."""
-        return np.where(numbers >= 0, self.unit_of[np.maximum(numbers, 0)], OWN_UNITS - 1 - numbers)
-
 
 def tokens_of(text: bytes | None) -> list[bytes]:
     """Lower-cased words (A-Z only) and the end token."""
@@ -119,37 +118,58 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(texts: DataFrame, model: ClassModel) -> np.ndarray:
+def number_texts(texts: DataFrame, model: ClassModel) -> DataFrame:
+    """The texts as lists of word numbers, stored once for all the counts that follow."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = Units(shared.value.words, shared.value.suffixes)
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS):
+                found = [numbers.of(tokens_of(text)) for text in batch.column(0).slice(start, TEXTS).to_pylist()]
+                yield pa.RecordBatch.from_pydict({"numbers": pa.array(found, pa.list_(pa.int32()))})
+
+    path = new_run_dir(texts.sparkSession, "numbered-texts")
+    texts.mapInArrow(run, "numbers array<int>").write.parquet(path)
+    return texts.sparkSession.read.schema("numbers array<int>").parquet(path)
+
+
+def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The numbers of some texts in a row. An end token, which is number 0, closes each
+    text, so one more before the first makes every text follow an end."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS):
+            yield np.concatenate([[0], batch.column(0).slice(start, TEXTS).flatten().to_numpy()])
+
+
+def count_pairs(numbered: DataFrame, model: ClassModel) -> np.ndarray:
     """Matrix of counts of neighbouring units over all texts."""
     size = OWN_UNITS + len(model.suffixes) + 1
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    # Like the classes, the units of suffixes stand at the end, for negative numbers.
+    shared = numbered.sparkSession.sparkContext.broadcast(
+        np.concatenate([model.unit_of, np.arange(size - 1, OWN_UNITS - 1, -1)]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        numbers = Units(known.words, known.suffixes)
         pairs = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                units = known.units(numbers.of([END, *tokens_of(text)]))
-                np.add.at(pairs, units[:-1] * size + units[1:], 1)
+        for numbers in streams(batches):
+            units = shared.value[numbers]
+            np.add.at(pairs, units[:-1] * size + units[1:], 1)
         seen = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_pydict({"pair": seen, "n": pairs[seen]})
 
-    found = texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    found = numbered.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     matrix = np.zeros(size * size)
     matrix[found.column("pair").to_numpy()] = found.column("n").to_numpy()
     return matrix.reshape(size, size)
 
 
-def count_neighbours(texts: DataFrame, model: ClassModel, k: int) -> DataFrame:
+def count_neighbours(numbered: DataFrame, model: ClassModel, k: int) -> DataFrame:
     """(word, slot, n): how often each class stands after (slots 0 to k - 1) and
     before (k to 2k - 1) each frequent word, by its number. The pairs of classes come
     as words of their own, numbered from -1 down."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared, n_words = numbered.sparkSession.sparkContext.broadcast(model.class_of), len(model.words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        numbers, n_words = Units(known.words, known.suffixes), len(known.words)
         table = np.zeros(n_words * 2 * k, np.int32)
         between = np.zeros(k * k, np.int64)
 
@@ -161,17 +181,15 @@ def count_neighbours(texts: DataFrame, model: ClassModel, k: int) -> DataFrame:
                                                   "n": table[part].astype(np.int64)})
             yield pa.RecordBatch.from_pydict({"word": -1 - np.arange(k * k) // k, "slot": np.arange(k * k) % k, "n": between})
 
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                found = numbers.of([END, *tokens_of(text)])
-                classes = known.class_of[found]
-                between += np.bincount(classes[:-1] * k + classes[1:], minlength=k * k)
-                left, right = found[:-1] >= 0, found[1:] >= 0
-                np.add.at(table, found[:-1][left] * (2 * k) + classes[1:][left], 1)
-                np.add.at(table, found[1:][right] * (2 * k) + k + classes[:-1][right], 1)
+        for found in streams(batches):
+            classes = shared.value[found]
+            between += np.bincount(classes[:-1] * k + classes[1:], minlength=k * k)
+            left, right = found[:-1] >= 0, found[1:] >= 0
+            np.add.at(table, found[:-1][left] * (2 * k) + classes[1:][left], 1)
+            np.add.at(table, found[1:][right] * (2 * k) + k + classes[:-1][right], 1)
         yield from counted()
 
-    return texts.mapInArrow(run, "word long, slot long, n long").groupBy("word", "slot").agg(F.sum("n").alias("n"))
+    return numbered.mapInArrow(run, "word long, slot long, n long").groupBy("word", "slot").agg(F.sum("n").alias("n"))
 
 
 def class_pairs(neighbours: DataFrame, k: int) -> np.ndarray:
@@ -298,11 +316,12 @@ def fit_class_model(texts: DataFrame, text: str = "text") -> tuple[ClassModel, D
     unit_of = np.array([i if i < OWN_UNITS else OWN_UNITS - 1 - numbers[w] for i, w in enumerate(frequent)])
     model = ClassModel(frequent, suffixes, counts, unit_of,
                        np.empty(0), np.empty(0), np.empty(0), train_tokens, vocabulary)
-    of_unit = exchange_classes(count_pairs(texts, model), CLASSES, fixed=0)
+    numbered = number_texts(texts, model)
+    of_unit = exchange_classes(count_pairs(numbered, model), CLASSES, fixed=0)
     k = int(of_unit.max()) + 1
     model = replace(model, class_of=np.concatenate([of_unit[unit_of], of_unit[:OWN_UNITS - 1:-1]]))
     for sweep in range(WORD_SWEEPS + 1):
-        neighbours = durable(count_neighbours(texts, model, k))
+        neighbours = durable(count_neighbours(numbered, model, k))
         between = class_pairs(neighbours, k)
         if sweep < WORD_SWEEPS and k > 2:
             model = replace(model, class_of=exchange_words(neighbours, between, model.class_of))

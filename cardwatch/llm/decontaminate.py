@@ -6,27 +6,29 @@ of letters: the shift table tells from the two words at the end of the current
 place how far the search can jump without missing a window. Where the shift is
 zero, the windows that end in these two words are compared directly.
 
-The windows of a block of at most ``BLOCK_WORDS`` benchmark words are sent to
-the tasks at a time. A larger benchmark is searched in several passes.
+The windows of about ``BLOCK_WORDS`` benchmark words are sent to a task. A larger
+benchmark is searched in blocks, each by tasks of its own, and only the places
+found are brought together.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from cardwatch.llm.texts import durable, map_texts
 
 # Words are runs of ASCII letters and digits and of all characters beyond
 # ASCII. Upper-case ASCII letters are lower-cased first.
 WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
 WINDOW = 10
 BLOCK_WORDS = 300_000
+FOUND_PLACES = "spans array<struct<start: int, end: int>>, items array<string>"
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -112,40 +114,35 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, keep: list[str], te
     # A word takes two bytes at least, with the character that ends it.
     most_words = items.agg(F.coalesce(F.sum(F.length("text") / 2 + 1), F.lit(0))).first()[0]
     passes = max(1, math.ceil(most_words / block_words))
-    found = "n_words long, spans array<struct<start: int, end: int>>, items array<string>"
-    rows = docs.select(*keep, F.col(text).cast("binary").alias("_text"), F.lit(0).cast("long").alias("n_words"),
-                       F.array().cast("array<struct<start: int, end: int>>").alias("spans"),
-                       F.array().cast("array<string>").alias("items"))
-    schema = T.StructType(rows.schema.fields[:len(keep) + 1] + T.StructType.fromDDL(found).fields)
-    for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number).collect()
-        tables = docs.sparkSession.sparkContext.broadcast(searches((r["item"], bytes(r["text"])) for r in part))
-        rows = rows.mapInArrow(search_pass(tables, len(keep), schema.fieldNames(), number + 1 == passes), schema)
-    return rows.drop("_text")
-
-
-def search_pass(tables: Broadcast, n_kept: int, names: list[str], last: bool) -> Callable:
-    """Adds what one block of windows finds to what earlier passes found. The
-    last pass lets the text go."""
-    spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text = batch.column(n_kept)
-            counts, all_spans, all_items = [], [], []
-            for body, spans, items in zip(text.to_pylist(), batch.column(n_kept + 2).to_pylist(),
-                                          batch.column(n_kept + 3).to_pylist(), strict=True):
-                n, new_spans, new_items = find_passages(body, tables.value)
-                spans = merged([(s["start"], s["end"]) for s in spans] + new_spans)
-                counts.append(n)
-                all_spans.append([{"start": a, "end": b} for a, b in spans])
-                all_items.append(sorted(new_items.union(items)))
-            kept = pa.nulls(len(text), text.type) if last else text
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:n_kept], kept, pa.array(counts, pa.int64()), pa.array(all_spans, spans_type),
-                 pa.array(all_items, pa.list_(pa.string()))], names=names)
-
-    return run
+    if passes == 1:
+        return search_block(docs, keep, text, items)
+    rows = durable(docs.select(F.struct(*keep).alias("_kept"), F.col(text).alias("_body"),
+                               F.monotonically_increasing_id().alias("_place")))
+    blocks = [items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number) for number in range(passes)]
+    first = search_block(rows, ["_kept", "_place"], "_body", blocks[0])
+    others = [search_block(rows, ["_place"], "_body", block).where(F.size("items") > 0) for block in blocks[1:]]
+    more = reduce(DataFrame.union, others).groupBy("_place").agg(
+        F.flatten(F.collect_list("spans")).alias("more_spans"), F.flatten(F.collect_list("items")).alias("more_items"))
+    found = map_texts(first.join(more, "_place", "left"), ["_kept", "n_words"], "spans", FOUND_PLACES,
+                      lambda: combined, binary=False, also=["more_spans", "items", "more_items"])
+    return found.select(*[F.col(f"_kept.`{c}`").alias(c) for c in keep], "n_words", "spans", "items")
+
+
+def search_block(docs: DataFrame, keep: list[str], text: str, items: DataFrame) -> DataFrame:
+    """What ``benchmark_matches`` returns, for ``items`` whose windows fit a task."""
+    tables = docs.sparkSession.sparkContext.broadcast(searches((r["item"], bytes(r["text"])) for r in items.collect()))
+
+    def search(texts: list[bytes | None]) -> tuple[list, list, list]:
+        found = [find_passages(body, tables.value) for body in texts]
+        return [n for n, _, _ in found], [spans for _, spans, _ in found], [sorted(own) for _, _, own in found]
+
+    return map_texts(docs, keep, text, f"n_words long, {FOUND_PLACES}", lambda: search)
+
+
+def combined(spans: list, more_spans: list, items: list, more_items: list) -> tuple[list, list]:
+    """Spans and items of each text from the first block and, if any, all others."""
+    return ([merged([(s["start"], s["end"]) for s in a + (b or [])]) for a, b in zip(spans, more_spans, strict=True)],
+            [sorted({*a, *(b or [])}) for a, b in zip(items, more_items, strict=True)])
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:

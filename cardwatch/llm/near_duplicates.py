@@ -182,10 +182,11 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     Rows are told apart by their place in the input, so ``docs`` must be read
     from storage or a checkpoint.
     """
-    row = F.monotonically_increasing_id()
+    row, place = F.monotonically_increasing_id(), max(docs.columns, key=len) + "_"
     narrow = docs.select(row.alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("body"))
     rows = durable(fingerprints(narrow, ["row", "id"], "body"))
     first = F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"]
-    chosen = (rows.join(duplicate_groups(rows, "id"), "fingerprint").groupBy("component").agg(first.alias("_row"))
-              .select("_row"))
-    return docs.withColumn("_row", row).join(chosen, "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    chosen = (rows.join(duplicate_groups(rows, "id"), "fingerprint").groupBy("component").agg(first.alias(place))
+              .select(f"`{place}`"))
+    return (docs.withColumn(place, row).join(chosen, place, "left_semi")
+            .select(*[F.col(f"`{c}`") for c in docs.columns]))

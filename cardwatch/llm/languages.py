@@ -34,6 +34,9 @@ PIECE = 1 << 22
 # by that factor.
 OVERLAP = 3.0
 EM_STEPS = 30
+# A text is taken for noise if more than this share of it fits no known language.
+MAX_NOISE = 0.7
+FEW_TRIGRAMS = 30
 
 # Non-letters of ASCII become blanks; bytes of other characters stay.
 LETTERS = np.full(256, 32, np.uint8)
@@ -177,19 +180,40 @@ def infer_languages(docs: DataFrame, model: LanguageModel, keep: list[str], text
     return rows.mapInArrow(run, schema)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.0,
+def noise_shares(texts: pa.Array, model: LanguageModel) -> list[float | None]:
+    """The share of each text that none of its languages explains: that of equally
+    likely trigrams, mixed with the languages chosen for the text. None for a text
+    that is null or has no letter, 0 for one of fewer than ``FEW_TRIGRAMS`` different
+    trigrams, which says too little."""
+    has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_pylist()
+    probabilities = np.vstack([model.probabilities, np.full((1, BUCKETS), 1 / BUCKETS)])
+    noise: list[float | None] = [None] * len(texts)
+    rows = [i for i, letter in enumerate(has_letter) if letter]
+    for start in range(0, len(rows), GROUP):
+        group = rows[start:start + GROUP]
+        counts = np.stack([trigram_counts(t) for t in lowered(texts.take(pa.array(group)))]).astype(float)
+        chosen, _ = estimate(counts, model)
+        shares, _ = mixture(counts, probabilities, np.hstack([chosen > 0, np.ones((len(group), 1))]))
+        told = (counts > 0).sum(axis=1) >= FEW_TRIGRAMS
+        for i, share in zip(group, np.where(told, shares[:, -1], 0), strict=True):
+            noise[i] = float(share)
+    return noise
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, max_noise: float = MAX_NOISE,
                     text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose language can be told, with all their columns:
-    rows without a text or without any letter go. Texts that mix known languages
-    stay, unless none of them holds at least ``min_share``. A model without
-    languages only looks for letters."""
+    """The rows of ``docs`` whose language can be told, with all their columns.
+
+    Rows without a text or without any letter go, and so do texts of which the known
+    languages leave more than ``max_noise`` unexplained. Texts that mix known languages
+    stay. A model without languages only looks for letters."""
     if not model.languages:
         return docs.where(F.col(text).rlike(r"\p{L}"))
     place = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, _, found = identify(batch.column(place), model)
-            yield batch.filter(pa.array([bool(f) and f[0]["share"] >= min_share for f in found], pa.bool_()))
+            noise = noise_shares(batch.column(place), model)
+            yield batch.filter(pa.array([n is not None and n <= max_noise for n in noise], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

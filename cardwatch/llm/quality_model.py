@@ -40,6 +40,9 @@ CAPITALS = bytes(range(65, 91))
 STOP_WORDS = frozenset(w.encode() for w in """
 the and of to in is that der die das und ist nicht le la les des et est que el los las una por
 """.split())
+# First bytes of kana and Chinese characters in UTF-8, each of three bytes. Texts made
+# up of them have no blanks between words.
+UNSPACED = bytes(range(0xE3, 0xEA))
 # Letters, capitals and digits by kind; all else as it stands. A character
 # beyond ASCII is taken as a letter.
 SHAPES = bytes(ord("a") if chr(b).islower() or b > 127 else ord("A") if chr(b).isupper()
@@ -51,8 +54,12 @@ def vote(bad: bool, good: bool) -> str:
 
 
 def votes(text: bytes, words: list[bytes]) -> str:
-    """One character for each rule: good, bad or abstain."""
+    """One character for each rule: good, bad or abstain. In Chinese and Japanese two
+    characters are taken as a word, and rules that compare words abstain."""
     n, size = max(len(words), 1), max(len(text), 1)
+    unspaced = not text.isascii() and 6 * (size - len(text.translate(None, UNSPACED))) > size
+    if unspaced:
+        n = size // 6 + 1
     symbols = len(text) - len(text.translate(None, SYMBOLS))
     capitals = len(text) - len(text.translate(None, CAPITALS))
     stops = sum(map(STOP_WORDS.__contains__, words))
@@ -60,14 +67,14 @@ def votes(text: bytes, words: list[bytes]) -> str:
     repeats = sum(map(eq, words, words[1:]))
     pairs = len(set(zip(words, words[1:])))
     lines = text.split(b"\n")
-    few = n < FEW_WORDS
+    few = unspaced or n < FEW_WORDS
     return "".join((
         vote(symbols > 0.2 * n, symbols == 0),
         vote(capitals > 0.3 * size, capitals < 0.1 * size),
         vote(not few and stops < 0.05 * n, not few and stops > 0.12 * n),
         vote(not few and not 0.01 * n < ends < 0.5 * n, not few and 0.02 * n < ends < 0.3 * n),
         vote(repeats > 0.1 * n, repeats <= 0.03 * n),
-        vote(not few and pairs < 0.6 * n, pairs > 0.8 * (n - 1)),
+        vote(not few and pairs < 0.6 * n, not unspaced and pairs > 0.8 * (n - 1)),
         vote(len(set(lines)) < 0.7 * len(lines), not few and len(set(lines)) == len(lines)),
         vote(size > 12 * n, 3 * n < size < 9 * n),
     ))

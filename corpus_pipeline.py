@@ -18,7 +18,8 @@ SOURCE_WEIGHTS = [5, 2, 1]
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose language, or mix of languages, can be told. Those without
-    a letter go. Languages are learned from the documents that carry one."""
+    a letter go, and those that are mostly noise in every known language. Languages
+    are learned from the documents that carry one."""
     return languages.keep_identified(docs, languages.fit_languages(docs))
 
 

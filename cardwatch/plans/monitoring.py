@@ -212,7 +212,8 @@ def area_under_pr_probability(spark: SparkSession, root: str) -> DataFrame:
 def customer_velocity_windows(spark: SparkSession, root: str) -> DataFrame:
     """Each payment with its cardholder's count and mean amount over the last 1,
     7 and 30 days."""
-    return customer_velocity(distinct_transactions(C.tx(spark, root)))
+    tx = C.tx(spark, root)
+    return customer_velocity(distinct_transactions(tx), hot_keys_of(tx, ["CUSTOMER_ID"])["CUSTOMER_ID"])
 
 
 def _velocity_sql() -> str:

@@ -1,6 +1,7 @@
 """Properties checked against brute force on the small tables and on random
 rows built by the tests."""
 
+import datetime as dt
 import os
 import random
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import metrics as MT
 from cardwatch.operators import spatial as G
+from cardwatch.operators.rolling import customer_velocity
 from cardwatch.plans import monitoring, quality, reach
 from cardwatch.sources.tables import CUSTOMERS, TERMINALS
 from conftest import tables_dir
@@ -214,3 +216,22 @@ def test_pr_area_of_many_distinct_scores(spark):
         area += (r - recall) * (p + (p if precision is None else precision)) / 2
         precision, recall = p, r
     assert got.first()["area_under_pr"] == pytest.approx(area)
+
+
+def test_trailing_windows_of_a_hot_cardholder(spark):
+    """Sums by hour give the same windows as a plain loop, at hour and window borders too."""
+    rnd, start = random.Random(9), dt.datetime(2024, 3, 1)
+    steps = [0, 1, 1800, 3599, 3600, 86_399, 86_400, 86_401, 7 * 86_400, 30 * 86_400]
+    seconds = steps + [rnd.choice(steps) + 3600 * rnd.randrange(900) for _ in range(150)]
+    rows = [(i, 7 if i % 5 else None, start + dt.timedelta(seconds=s), None if i % 11 == 0 else float(i))
+            for i, s in enumerate(seconds)]
+    txd = spark.createDataFrame(rows, "TRANSACTION_ID long, CUSTOMER_ID long, TX_DATETIME timestamp_ntz, TX_AMOUNT double")
+    for hot in ([7], []):
+        found = {r["TRANSACTION_ID"]: r for r in customer_velocity(txd, hot).collect()}
+        assert len(found) == len(rows)
+        for i, card, at, _ in rows:
+            for d in (1, 7, 30):
+                inside = [a for _, c, t, a in rows if c == card and at - dt.timedelta(days=d) < t <= at]
+                known = [a for a in inside if a is not None]
+                assert found[i][f"n_tx_{d}d"] == len(inside)
+                assert found[i][f"mean_amount_{d}d"] == (pytest.approx(sum(known) / len(known)) if known else None)

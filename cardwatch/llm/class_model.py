@@ -5,7 +5,7 @@ tokens, of the probability of a token's class after the class before it and of
 the token within its class. An end token closes every text and stands before
 the next one.
 
-Learning has four steps, each over all training texts:
+Learning has six steps, each over all training texts:
 
 1. Count every word. The full table of counts stays in Spark; the
    ``FREQUENT`` most frequent words also go to the tasks.
@@ -17,11 +17,14 @@ Learning has four steps, each over all training texts:
 4. Exchange every frequent word on its own. For each word, Spark counts the classes
    before and after it in all texts, and the word moves to the class that makes these
    neighbours most likely. This runs over all words at once, ``WORD_SWEEPS`` times.
-   Only rarer and unseen words keep the class of their suffix.
-5. Count pairs of classes, and tokens and distinct words of each class.
-
-Scoring looks up frequent words in the task. Only rarer words are shuffled, to
-meet their counts.
+5. Place every other word that was seen ``OWN_CLASS_COUNT`` times or more in the class
+   that makes the classes before it most likely. These words stay in Spark, however
+   many they are. Only words seen less often, or never, keep the class of their suffix.
+6. Count pairs of classes, and tokens and distinct words of each class.
+
+Scoring looks up frequent words in the task. Only the others are shuffled, to meet
+their counts and classes. As their own classes are not known in the task, they stand
+before the next word with the class of their suffix, in learning and in scoring alike.
 """
 
 from __future__ import annotations
@@ -45,6 +48,7 @@ SUFFIX_UNITS = 500
 CLASSES = 48
 MAX_SWEEPS = 20
 WORD_SWEEPS = 2
+OWN_CLASS_COUNT = 3
 SMOOTHING = 0.1
 # A word cannot hold a space, so this is no word.
 END = b" end"
@@ -119,19 +123,24 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def number_texts(texts: DataFrame, model: ClassModel) -> DataFrame:
-    """The texts as lists of word numbers, stored once for all the counts that follow."""
+    """The texts as lists of word numbers, and the words among them that are not
+    frequent, stored once for all the counts that follow."""
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = Units(shared.value.words, shared.value.suffixes)
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS):
-                found = [numbers.of(tokens_of(text)) for text in batch.column(0).slice(start, TEXTS).to_pylist()]
-                yield pa.RecordBatch.from_pydict({"numbers": pa.array(found, pa.list_(pa.int32()))})
+                tokens = [tokens_of(text) for text in batch.column(0).slice(start, TEXTS).to_pylist()]
+                found = [numbers.of(t) for t in tokens]
+                others = [[t[i] for i in np.flatnonzero(f < 0)] for t, f in zip(tokens, found, strict=True)]
+                yield pa.RecordBatch.from_pydict({"numbers": pa.array(found, pa.list_(pa.int32())),
+                                                  "others": pa.array(others, pa.list_(pa.binary()))})
 
     path = new_run_dir(texts.sparkSession, "numbered-texts")
-    texts.mapInArrow(run, "numbers array<int>").write.parquet(path)
-    return texts.sparkSession.read.schema("numbers array<int>").parquet(path)
+    schema = "numbers array<int>, others array<binary>"
+    texts.mapInArrow(run, schema).write.parquet(path)
+    return texts.sparkSession.read.schema(schema).parquet(path)
 
 
 def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -157,7 +166,7 @@ def count_pairs(numbered: DataFrame, model: ClassModel) -> np.ndarray:
         seen = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_pydict({"pair": seen, "n": pairs[seen]})
 
-    found = numbered.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    found = numbered.select("numbers").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     matrix = np.zeros(size * size)
     matrix[found.column("pair").to_numpy()] = found.column("n").to_numpy()
     return matrix.reshape(size, size)
@@ -189,7 +198,8 @@ def count_neighbours(numbered: DataFrame, model: ClassModel, k: int) -> DataFram
             np.add.at(table, found[1:][right] * (2 * k) + k + classes[:-1][right], 1)
         yield from counted()
 
-    return numbered.mapInArrow(run, "word long, slot long, n long").groupBy("word", "slot").agg(F.sum("n").alias("n"))
+    return (numbered.select("numbers").mapInArrow(run, "word long, slot long, n long")
+            .groupBy("word", "slot").agg(F.sum("n").alias("n")))
 
 
 def class_pairs(neighbours: DataFrame, k: int) -> np.ndarray:
@@ -225,6 +235,66 @@ def exchange_words(neighbours: DataFrame, between: np.ndarray, class_of: np.ndar
     return class_of
 
 
+def count_before(numbered: DataFrame, model: ClassModel, k: int) -> DataFrame:
+    """(word, n, found): the count of each word that is not frequent, and how often each
+    class stands before it. The frequent words of class 7 are counted together, as the
+    word " 7"."""
+    shared = numbered.sparkSession.sparkContext.broadcast(model.class_of)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        between = np.zeros(k * k, np.int64)
+
+        def counted() -> pa.RecordBatch:
+            out = pa.RecordBatch.from_pydict({"word": pa.array([w for w, _ in counts], pa.binary()),
+                                              "before": pa.array([c for _, c in counts], pa.int64()),
+                                              "n": pa.array(counts.values(), pa.int64())})
+            counts.clear()
+            return out
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(start, TEXTS)
+                found = np.concatenate([[0], part.column(0).flatten().to_numpy()])
+                classes, other = shared.value[found], found[1:] < 0
+                between += np.bincount(classes[:-1][~other] * k + classes[1:][~other], minlength=k * k)
+                counts.update(zip(part.column(1).flatten().to_pylist(), classes[:-1][other].tolist(), strict=True))
+                if len(counts) > COUNTER_SIZE:
+                    yield counted()
+        counts.update({(b" %d" % (pair % k), pair // k): int(between[pair]) for pair in np.flatnonzero(between).tolist()})
+        yield counted()
+
+    return (numbered.mapInArrow(run, "word binary, before long, n long").repartition("word")
+            .groupBy("word", "before").agg(F.sum("n").alias("n"))
+            .groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("before", "n")).alias("found")))
+
+
+def place_words(counted: DataFrame, model: ClassModel, between: np.ndarray) -> DataFrame:
+    """Adds the class of each word of ``counted``. ``between`` has the pairs of classes
+    in which the second word is frequent."""
+    k = len(between)
+    gains = np.log(between + SMOOTHING) - np.log(between.sum(axis=0, keepdims=True) + SMOOTHING * k)
+    suffixes, of_suffix = model.suffixes, model.class_of[len(model.words):]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = Units([], suffixes)
+        for batch in batches:
+            found = batch.column(2)
+            pairs = found.flatten()
+            counts = np.zeros((batch.num_rows, k))
+            counts[np.repeat(np.arange(batch.num_rows), found.value_lengths().to_numpy()),
+                   pairs.field("before").to_numpy()] = pairs.field("n").to_numpy()
+            # The last class is that of the end token alone.
+            own = (counts @ gains)[:, :k - 1].argmax(axis=1)
+            of_ending = of_suffix[numbers.of(batch.column(0).to_pylist())]
+            classes = np.where(batch.column(1).to_numpy() >= OWN_CLASS_COUNT, own, of_ending)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(classes, pa.int64())],
+                                             names=[*batch.schema.names, "class"])
+
+    schema = T.StructType([*counted.schema.fields, T.StructField("class", T.LongType())])
+    return counted.mapInArrow(run, schema)
+
+
 def entropy_terms(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
@@ -302,8 +372,8 @@ def frequent_words(words: DataFrame) -> tuple[list[bytes], np.ndarray]:
 
 
 def fit_class_model(texts: DataFrame, text: str = "text") -> tuple[ClassModel, DataFrame]:
-    """The model learned from all rows of ``texts``, and the full table of word
-    counts (word, n)."""
+    """The model learned from all rows of ``texts``, and the table (word, n, class) of
+    all words that are not among its frequent ones."""
     texts = texts.select(F.col(text).cast("binary").alias("text"))
     words = durable(count_words(texts))
     train_tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -320,32 +390,27 @@ def fit_class_model(texts: DataFrame, text: str = "text") -> tuple[ClassModel, D
     of_unit = exchange_classes(count_pairs(numbered, model), CLASSES, fixed=0)
     k = int(of_unit.max()) + 1
     model = replace(model, class_of=np.concatenate([of_unit[unit_of], of_unit[:OWN_UNITS - 1:-1]]))
-    for sweep in range(WORD_SWEEPS + 1):
+    for _ in range(WORD_SWEEPS if k > 2 else 0):
         neighbours = durable(count_neighbours(numbered, model, k))
-        between = class_pairs(neighbours, k)
-        if sweep < WORD_SWEEPS and k > 2:
-            model = replace(model, class_of=exchange_words(neighbours, between, model.class_of))
+        model = replace(model, class_of=exchange_words(neighbours, class_pairs(neighbours, k), model.class_of))
+    counted = durable(count_before(numbered, model, k))
+    of_frequent = F.startswith("word", F.lit(b" "))
+    between = np.zeros((k, k))
+    for word, _, found in counted.where(of_frequent).collect():
+        for before, n in found:
+            between[before, int(word)] = n
+    others = durable(place_words(counted.where(~of_frequent), model, between))
+    for before, c, n in (others.select("class", F.inline("found")).groupBy("before", "class").agg(F.sum("n")).collect()):
+        between[before, c] += n
     transition = np.log10((between + SMOOTHING) / (between.sum(axis=1, keepdims=True) + SMOOTHING * k))
-    sizes = class_sizes(words, model, k)
-    return replace(model, transition=transition, emission=np.log10(sizes[:, 0] + SMOOTHING * (sizes[:, 1] + 1))), words
-
-
-def class_sizes(words: DataFrame, model: ClassModel, k: int) -> np.ndarray:
-    """Tokens and distinct words of each class, over the full vocabulary."""
-    shared = words.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        numbers = Units(known.words, known.suffixes)
-        for batch in batches:
-            found = known.class_of[numbers.of(batch.column(0).to_pylist())]
-            yield pa.RecordBatch.from_pydict({"class": found, "n": batch.column(1)})
-
-    sizes = np.zeros((k, 2))
-    for c, tokens, distinct in (words.select("word", "n").mapInArrow(run, "class long, n long")
-                                .groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect()):
-        sizes[c] = tokens, distinct
-    return sizes
+    # Tokens and distinct words of each class.
+    of_words = model.class_of[:len(frequent)]
+    tokens, distinct = np.bincount(of_words, counts, minlength=k), np.bincount(of_words, counts > 0, minlength=k)
+    for c, n, n_words in others.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect():
+        tokens[c] += n
+        distinct[c] += n_words
+    emission = np.log10(tokens + SMOOTHING * (distinct + 1))
+    return replace(model, transition=transition, emission=emission), others.select("word", "n", "class")
 
 
 def score_texts(docs: DataFrame, model: ClassModel, words: DataFrame, keep: list[str],
@@ -354,17 +419,20 @@ def score_texts(docs: DataFrame, model: ClassModel, words: DataFrame, keep: list
     seen in training), ``base_score`` (log10 probability by word counts alone)
     and ``score`` (log10 probability by this model).
 
-    A text becomes one row for itself and one for each of its rarer words. Both
-    kinds go through the join with the word counts. The text's own row has a
+    ``words`` is the table that comes with the model. A text becomes one row for itself
+    and one for each of its words that are not frequent, by the class before it. Both
+    kinds go through the join with ``words``. The text's own row has a
     key of its own there, which is no word. Rows are told apart by their place
     in the input, so ``docs`` must be read from storage or a checkpoint.
     """
     rows = docs.select(F.struct(*keep).alias("kept"), F.monotonically_increasing_id().alias("row"),
                        F.col(text).cast("binary").alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    fields = T.StructType.fromDDL("word binary, n long, row long, n_tokens long, n_known long, logs double, "
-                                  "classes double")
+    fields = T.StructType.fromDDL("word binary, n long, row long, before long, ending long, n_tokens long, n_known long, "
+                                  "logs double, classes double")
     schema = T.StructType([T.StructField("kept", rows.schema["kept"].dataType), *fields.fields])
+    # log10 of what a word's smoothed count is multiplied by, for its class after each class.
+    steps = model.transition - model.emission
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -376,17 +444,19 @@ def score_texts(docs: DataFrame, model: ClassModel, words: DataFrame, keep: list
                 tokens = tokens_of(body)
                 found = numbers.of(tokens)
                 classes = known.class_of[found]
-                seen = found[found >= 0]
-                steps = known.transition[np.append(known.class_of[0], classes[:-1]), classes].sum()
-                own.append((b" %d" % row, 0, row, len(tokens), int((known.counts[seen] > 0).sum()),
-                            float(logs[seen].sum()), float(steps - known.emission[classes].sum())))
-                rest = Counter(tokens[i] for i in np.flatnonzero(found < 0))
-                rare.extend((word, n, row) for word, n in rest.items())
+                before = np.append(known.class_of[0], classes[:-1])
+                frequent = found >= 0
+                seen = found[frequent]
+                own.append((b" %d" % row, 0, row, 0, 0, len(tokens), int((known.counts[seen] > 0).sum()),
+                            float(logs[seen].sum()), float(steps[before[frequent], classes[frequent]].sum())))
+                places = np.flatnonzero(~frequent)
+                rest = Counter(zip([tokens[i] for i in places], before[places].tolist(), classes[places].tolist(), strict=True))
+                rare.extend((word, n, row, last, ending) for (word, last, ending), n in rest.items())
             yield batch_of(own, batch.column(0))
             for start in range(0, len(rare), 100_000):
                 yield batch_of([(*r, None, None, None, None) for r in rare[start:start + 100_000]], None, batch)
 
-    types = [pa.binary(), *[pa.int64()] * 4, pa.float64(), pa.float64()]
+    types = [pa.binary(), *[pa.int64()] * 6, pa.float64(), pa.float64()]
 
     def batch_of(values: list[tuple], kept: pa.Array | None, like: pa.RecordBatch | None = None) -> pa.RecordBatch:
         kept = pa.nulls(len(values), like.column(0).type) if kept is None else kept
@@ -396,11 +466,12 @@ def score_texts(docs: DataFrame, model: ClassModel, words: DataFrame, keep: list
 
     parts = rows.mapInArrow(run, schema).join(words.withColumnRenamed("n", "count"), "word", "left")
     count = F.coalesce("count", F.lit(0))
+    step = F.get(F.lit(steps.ravel()), (F.col("before") * len(steps) + F.coalesce("class", "ending")).cast("int"))
     sums = parts.groupBy("row").agg(
         F.first("kept", ignorenulls=True).alias("kept"), F.max("n_tokens").alias("n_tokens"),
         (F.max("n_known") + F.sum(F.when(count > 0, F.col("n")).otherwise(0))).alias("n_known"),
         (F.max("logs") + F.sum(F.col("n") * F.log10(count + SMOOTHING))).alias("logs"),
-        F.max("classes").alias("classes"))
+        (F.max("classes") + F.sum(F.col("n") * step)).alias("classes"))
     per_token = float(np.log10(model.train_tokens + SMOOTHING * (model.vocabulary + 1)))
     return sums.select(*[F.col(f"kept.`{c}`").alias(c) for c in keep], "n_tokens", "n_known",
                        (F.col("logs") - F.col("n_tokens") * per_token).alias("base_score"),

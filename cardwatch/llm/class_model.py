@@ -237,8 +237,8 @@ def exchange_words(neighbours: DataFrame, between: np.ndarray, class_of: np.ndar
 
 def count_before(numbered: DataFrame, model: ClassModel, k: int) -> DataFrame:
     """(word, n, found): the count of each word that is not frequent, and how often each
-    class stands before it. The frequent words of class 7 are counted together, as the
-    word " 7"."""
+    class stands before it. For frequent words only pairs of classes are counted. The pair
+    of classes 2 and 7 is the word " 103" if there are 48, so no task gets many of them."""
     shared = numbered.sparkSession.sparkContext.broadcast(model.class_of)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,7 +261,7 @@ def count_before(numbered: DataFrame, model: ClassModel, k: int) -> DataFrame:
                 counts.update(zip(part.column(1).flatten().to_pylist(), classes[:-1][other].tolist(), strict=True))
                 if len(counts) > COUNTER_SIZE:
                     yield counted()
-        counts.update({(b" %d" % (pair % k), pair // k): int(between[pair]) for pair in np.flatnonzero(between).tolist()})
+        counts.update({(b" %d" % pair, pair // k): int(between[pair]) for pair in np.flatnonzero(between).tolist()})
         yield counted()
 
     return (numbered.mapInArrow(run, "word binary, before long, n long").repartition("word")
@@ -398,7 +398,7 @@ def fit_class_model(texts: DataFrame, text: str = "text") -> tuple[ClassModel, D
     between = np.zeros((k, k))
     for word, _, found in counted.where(of_frequent).collect():
         for before, n in found:
-            between[before, int(word)] = n
+            between[before, int(word) % k] = n
     others = durable(place_words(counted.where(~of_frequent), model, between))
     for before, c, n in (others.select("class", F.inline("found")).groupBy("before", "class").agg(F.sum("n")).collect()):
         between[before, c] += n

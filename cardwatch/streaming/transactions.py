@@ -4,7 +4,8 @@ per-batch counts, and validation with a quarantine.
 Each job consumes everything available and stops (``availableNow``); run it
 again with the same ``out_root`` and it resumes from its checkpoint, so a
 stop and restart neither loses nor repeats rows. The profile tables are read
-whole as static tables and joined to each micro-batch.
+whole as static tables and joined to each micro-batch. The rows of cardholders and
+terminals that are hot among the payments landed when a job starts are salted there.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from cardwatch.operators import enrich as E
 from cardwatch.operators import quality as Q
 from cardwatch.plans import common as C
 from cardwatch.session import new_run_dir
-from cardwatch.sources.streams import epoch_sink, latest_per_key, read_epochs, run_until_consumed, table_stream
+from cardwatch.sources.streams import (epoch_sink, landed_rows, latest_per_key, read_epochs, run_until_consumed,
+                                       table_stream)
 
 FEATURE_STREAM_COLUMNS = ["batch_name", "TRANSACTION_ID", *E.FEATURE_COLUMNS]
 
@@ -27,6 +29,13 @@ def _source(spark: SparkSession, root: str, source_root: str | None, file_glob:
     return table_stream(spark, source_root or root, "card_transactions", max_files_per_trigger, file_glob)
 
 
+def _hot_keys(spark: SparkSession, root: str, source_root: str | None, file_glob: str | None) -> tuple[list, list]:
+    """Hot cardholders and hot terminals, by one aggregate over these two columns."""
+    landed = landed_rows(spark, source_root or root, "card_transactions", file_glob)
+    hot = E.hot_keys_of(landed, ["CUSTOMER_ID", "TERMINAL_ID"])
+    return hot["CUSTOMER_ID"], hot["TERMINAL_ID"]
+
+
 def stream_feature_table(spark: SparkSession, root: str, out_root: str | None = None,
                          source_root: str | None = None, file_glob: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,7 +44,8 @@ def stream_feature_table(spark: SparkSession, root: str, out_root: str | None =
     so a replayed micro-batch is not appended twice."""
     out_root = out_root or new_run_dir(spark, "stream_feature_table")
     tx = _source(spark, root, source_root, file_glob, max_files_per_trigger)
-    rows = E.feature_table(tx, C.customers(spark, root), C.terminals(spark, root), keep_ids=True)
+    rows = E.feature_table(tx, C.customers(spark, root), C.terminals(spark, root), True,
+                           *_hot_keys(spark, root, source_root, file_glob))
     writer = (rows.select(*FEATURE_STREAM_COLUMNS).writeStream.format("parquet").outputMode("append")
               .partitionBy("batch_name").option("path", f"{out_root}/features"))
     run_until_consumed(writer, f"{out_root}/checkpoint")
@@ -79,7 +89,8 @@ def stream_validate_transactions(spark: SparkSession, root: str, out_root: str |
     failing reason, to the quarantine sink."""
     out_root = out_root or new_run_dir(spark, "stream_validate_transactions")
     tx = _source(spark, root, source_root, file_glob, max_files_per_trigger).dropDuplicates(["TRANSACTION_ID"])
-    checked = Q.quarantine_reason(Q.with_key_checks(tx, C.customers(spark, root), C.terminals(spark, root)))
+    checked = Q.quarantine_reason(Q.with_key_checks(tx, C.customers(spark, root), C.terminals(spark, root),
+                                                    *_hot_keys(spark, root, source_root, file_glob)))
     clean_sink = epoch_sink(f"{out_root}/clean")
     quarantine_sink = epoch_sink(f"{out_root}/quarantine")
     cols = [f.name for f in C.tables.TRANSACTIONS.fields]

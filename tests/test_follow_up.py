@@ -1,6 +1,7 @@
 """Jobs that follow the forest from week to week, held against the rows they
 write, and the alerts against a plain Python ranking."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -132,3 +133,20 @@ def test_drift_follows_from_the_scores_of_the_saved_model(spark, root, scratch):
         assert got[batch]["n_rows"] == len(pairs)
         assert got[batch]["label_rate"] == pytest.approx(sum(y for y, _ in pairs) / len(pairs))
         assert got[batch]["predicted_rate"] == pytest.approx(sum(p for _, p in pairs) / len(pairs))
+
+
+def test_history_comes_with_the_payment(spark):
+    """Copies count once in the windows and come back as often as they landed. No join
+    on the payment id is needed to bring payments and windows together."""
+    at = [dt.datetime(2024, 3, d, 12) for d in (1, 2, 2, 4)]
+    rows = [(i, "b" if i < 3 else "c", t, 1 if i else None, 9, 10.0 * i, int(i == 1)) for i, t in enumerate(at)]
+    tx = spark.createDataFrame([*rows, rows[2], rows[2]], "TRANSACTION_ID long, batch_name string, TX_DATETIME timestamp_ntz, "
+                               "CUSTOMER_ID long, TERMINAL_ID long, TX_AMOUNT double, TX_FRAUD int")
+    got = FU.with_history(tx, spark.createDataFrame([("b",)], "batch_name string"))
+    found = {r["TRANSACTION_ID"]: r for r in got.collect()}
+    assert sorted(r["TRANSACTION_ID"] for r in got.collect()) == [0, 1, 2, 2, 2]
+    assert all(tuple(found[i][c] for c in FU.PAYMENT) == rows[i] for i in found)
+    assert [found[i]["customer_n_tx_7d"] for i in (1, 2)] == [2, 2]
+    assert [found[i]["terminal_n_tx_7d"] for i in range(3)] == [0, 1, 1] and found[2]["terminal_n_fraud_7d"] == 0
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "TRANSACTION_ID" in line]

@@ -118,7 +118,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
     """doc_id, the measures of the quality rules, base_failed and kept of every
     document. A document's source is its host."""
-    return line_rules.apply_line_rules(table(spark, root, "documents"), ["doc_id"])
+    return line_rules.apply_line_rules(table(spark, root, "documents"), ["doc_id"]).drop("left_text")
 
 
 def document_manifest(spark: SparkSession, root: str) -> DataFrame:

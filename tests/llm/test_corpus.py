@@ -414,6 +414,17 @@ def test_frequent_lines_go_from_hosts_of_any_size(spark):
     assert {tuple(r) for r in removed} == {("small", 20, 20), ("large", 20, 20), ("rare", 0, 0)}
 
 
+def test_frequent_lines_are_cut_and_the_rest_is_judged(spark):
+    menu = "Home and news and sport and all the other parts"
+    long, short = (" ".join(f"w{j}" for j in range(n)) for n in (30, 15))
+    rows = [(i, f"{menu}\n{long} {i}\n  {menu.upper()} ") for i in range(8)] + [(8, f"{menu}\n{short}"), (9, f"{long}\n\nend")]
+    found = {r["doc_id"]: r for r in line_rules.apply_line_rules(
+        spark.createDataFrame([(*r, "a") for r in rows], "doc_id long, text string, source string"), ["doc_id"]).collect()}
+    assert [found[i]["left_text"] for i in range(10)] == [f"{long} {i}" for i in range(8)] + [short, rows[9][1]]
+    # 15 of 25 words are over half, but too few to stand alone.
+    assert [found[i]["kept"] for i in range(10)] == [True] * 8 + [False, True] and not found[8]["base_failed"]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")

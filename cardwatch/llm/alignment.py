@@ -8,8 +8,8 @@ stand for the same bytes.
 The links come from sparse matrices kept by rows: A has a row for each token of the
 first tokenizer and a column for each byte, B likewise for the second. A row of
 A·Bᵀ has an entry for each token of the second tokenizer that shares a byte. The
-product of the two token-group matrices holds the pairs within groups. It is only
-counted, from the sizes of its rows, since a group of n and m tokens has n·m pairs.
+product of the two token-group matrices holds the pairs within groups. A group of n
+and m tokens has n·m pairs, so this product is made some rows at a time.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes of text aligned at a time. A longer text is aligned alone.
 SLICE = 1 << 20
+# Entries of the product of the token-group matrices made at a time.
+BLOCK = 1 << 20
 # Up to so many pairs, their counts are sent to all executors (about 40 MB).
 BROADCAST_PAIRS = 1_000_000
 STORED = ("n_a long, n_b long, n_groups long, n_links long, n_shared long, groups_sha256 string, "
@@ -89,6 +91,20 @@ def product(left: Rows, right: Rows) -> tuple[np.ndarray, np.ndarray]:
     return rows[new], columns[new]
 
 
+def row_sizes(left: Rows, right: Rows, block: int = BLOCK) -> np.ndarray:
+    """How many entries each row of left · right has. Rows are multiplied together as
+    long as they have about ``block`` entries; a row with more is multiplied alone."""
+    made = starts_of(np.diff(right.starts)[left.columns])[left.starts]
+    sizes, first, n_rows = [np.zeros(0, np.int64)], 0, len(left.starts) - 1
+    while first < n_rows:
+        last = max(first + 1, int(np.searchsorted(made, made[first] + block, "right")) - 1)
+        starts = left.starts[first:last + 1]
+        rows, _ = product(Rows(starts - starts[0], left.columns[starts[0]:starts[-1]]), right)
+        sizes.append(np.bincount(rows, minlength=last - first))
+        first = last
+    return np.concatenate(sizes)
+
+
 def starts_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes)])
 
@@ -146,7 +162,7 @@ class Aligner:
         last_a, last_b = both[ends_a[1:]] == 2, both[ends_b[1:]] == 2
         group_a, group_b = ended[ends_a[1:]] - last_a, ended[ends_b[1:]] - last_b
         size_a, size_b = np.bincount(group_a), np.bincount(group_b)
-        shared = starts_of(size_b[group_a])
+        shared = starts_of(row_sizes(Rows(np.arange(len(a) + 1), group_a), Rows(starts_of(size_b), np.arange(len(b)))))
         # In the text of the groups, a group's first tokens come before its second ones.
         codes = np.empty(len(a) + len(b), np.int64)
         n_a, n_b = len(self.first.pieces), len(self.second.pieces)

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -147,6 +148,17 @@ def test_token_alignment(docs):
             assert r["n_shared"] == sum(len(x) * len(y) for x, y in zip(list(groups)[::2], list(groups)[1::2]))
 
 
+def test_entries_of_a_product_by_blocks():
+    """Each row has its own entries once, whatever number of rows is multiplied together."""
+    rnd = random.Random(4)
+    left, right = ([sorted(rnd.sample(range(n), rnd.randrange(5))) for _ in range(m)] for n, m in ((12, 40), (9, 12)))
+    rows = [alignment.Rows(alignment.starts_of(np.array(list(map(len, r)))), np.array(sum(r, []), np.int64)) for r in (left, right)]
+    single = alignment.Rows(np.arange(41), np.array([(r or [0])[0] for r in left]))
+    for block in (1, 7, 10 ** 6):
+        assert alignment.row_sizes(single, rows[1], block).tolist() == [len(right[(r or [0])[0]]) for r in left]
+        assert alignment.row_sizes(rows[0], alignment.Rows(np.arange(13), np.arange(12)), block).tolist() == list(map(len, left))
+
+
 def test_byte_vocabulary_covers_all_text():
     folder = os.environ["TOKENIZER_DIR"]
     tokens = alignment.byte_tokenizer(f"{folder}/{alignment.BYTE_RANKS}")

@@ -4,6 +4,7 @@ rows built by the tests."""
 import datetime as dt
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -235,3 +236,19 @@ def test_trailing_windows_of_a_hot_cardholder(spark):
                 known = [a for a in inside if a is not None]
                 assert found[i][f"n_tx_{d}d"] == len(inside)
                 assert found[i][f"mean_amount_{d}d"] == (pytest.approx(sum(known) / len(known)) if known else None)
+
+
+def test_two_ids_with_several_places_are_one_pair_at_the_smallest_distance(spark):
+    places = {"c": [(1, 0.0, 0.0), (1, 6.0, 0.0), (2, 0.0, 0.0)], "t": [(7, 3.0, 0.0), (7, 9.0, 0.0), (8, 1.0, 0.0)]}
+    cust = spark.createDataFrame(places["c"], "CUSTOMER_ID long, x_customer_id double, y_customer_id double")
+    term = spark.createDataFrame(places["t"], "TERMINAL_ID long, x_terminal_id double, y_terminal_id double")
+    got = sorted(tuple(r) for r in G.terminals_within_radius(cust, term).collect())
+    assert got == [(1, 7, 3.0), (1, 8, 1.0), (2, 7, 3.0), (2, 8, 1.0)]
+    lists = {r["CUSTOMER_ID"]: r["available_terminals"] for r in G.customer_terminal_lists(cust, term).collect()}
+    assert lists == {1: [7, 8], 2: [7, 8]}
+
+
+@pytest.mark.parametrize("job", [reach.terminals_within_radius])
+def test_pairs_in_reach_are_not_shuffled(spark, data_dir, job):
+    plan = job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().toString()
+    assert "Join" in plan and not re.search(r"hashpartitioning\(lid#|collect_set\(TERMINAL_ID", plan)

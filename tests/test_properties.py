@@ -248,7 +248,7 @@ def test_two_ids_with_several_places_are_one_pair_at_the_smallest_distance(spark
     assert lists == {1: [7, 8], 2: [7, 8]}
 
 
-@pytest.mark.parametrize("job", [reach.terminals_within_radius, reach.customer_terminal_lists])
+@pytest.mark.parametrize("job", [reach.terminals_within_radius, reach.customer_terminal_lists, reach.pick_terminal_from_list])
 def test_pairs_in_reach_are_not_shuffled(spark, data_dir, job):
     plan = job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().toString()
     assert "Join" in plan and not re.search(r"hashpartitioning\(lid#|collect_set\(TERMINAL_ID", plan)

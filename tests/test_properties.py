@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cardwatch.operators import enrich, reports
 from cardwatch.operators import metrics as MT
 from cardwatch.operators import spatial as G
 from cardwatch.operators.rolling import customer_velocity
@@ -252,3 +253,21 @@ def test_two_ids_with_several_places_are_one_pair_at_the_smallest_distance(spark
 def test_pairs_in_reach_are_not_shuffled(spark, data_dir, job):
     plan = job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().toString()
     assert "Join" in plan and not re.search(r"hashpartitioning\(lid#|collect_set\(TERMINAL_ID", plan)
+
+
+@pytest.mark.parametrize("report", [reports.hot_terminal_share])
+def test_payments_are_compared_in_small_tasks(spark, monkeypatch, report):
+    tx = spark.range(4000).select(
+        (F.col("id") % 3000).alias("TRANSACTION_ID"), (F.col("id") % 3000 % 7).alias("TERMINAL_ID"),
+        F.lit("17_06_2018-23_06_2018").alias("batch_name"), (F.col("id") % 3000 % 11).cast("double").alias("TX_AMOUNT"),
+        F.lit("2018-06-17 10:00:00").cast("timestamp_ntz").alias("TX_DATETIME"))
+
+    def run():
+        return report(enrich.distinct_transactions(tx, "TERMINAL_ID", "batch_name", "TX_AMOUNT", "TX_DATETIME"))
+
+    plain = sorted(run().collect())
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(enrich, "TASK_ROWS", -(-4000 // tasks))
+    dealt = run()
+    assert "RepartitionByExpression" in dealt._jdf.queryExecution().toString()
+    assert sorted(dealt.collect()) == plain

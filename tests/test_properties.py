@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.operators import enrich, reports
+from cardwatch.operators import batches, enrich, reports
 from cardwatch.operators import metrics as MT
 from cardwatch.operators import spatial as G
 from cardwatch.operators.rolling import customer_velocity
@@ -255,7 +255,8 @@ def test_pairs_in_reach_are_not_shuffled(spark, data_dir, job):
     assert "Join" in plan and not re.search(r"hashpartitioning\(lid#|collect_set\(TERMINAL_ID", plan)
 
 
-@pytest.mark.parametrize("report", [reports.hot_terminal_share, reports.top_terminals_by_volume, reports.approx_amount_quantiles])
+@pytest.mark.parametrize("report", [reports.hot_terminal_share, reports.top_terminals_by_volume, reports.approx_amount_quantiles,
+                                    batches.batch_span_name])
 def test_payments_are_compared_in_small_tasks(spark, monkeypatch, report):
     tx = spark.range(4000).select(
         (F.col("id") % 3000).alias("TRANSACTION_ID"), (F.col("id") % 3000 % 7).alias("TERMINAL_ID"),

@@ -8,7 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cardwatch.operators import enrich
 from cardwatch.operators import metrics as MT
+from cardwatch.operators import model as M
 from cardwatch.plans import training as TR
 
 BATCH = "17_06_2018-23_06_2018"
@@ -138,3 +140,20 @@ def test_a_run_follows_the_tables_and_a_bad_batch_holds_up_no_other(spark, data_
     assert [r["batch_name"] for r in spark.read.parquet(f"{scratch}/out/failures/*").collect()] == [names[1]]
     tx.exceptAll(early).write.mode("append").parquet(f"{scratch}/card_transactions.parquet")
     assert TR.train_evaluate(spark, scratch, names[0]).n_train > before
+
+
+def test_forest_learns_from_small_tasks(spark, monkeypatch):
+    seen = []
+
+    class Pipeline:
+        def fit(self, rows):
+            seen.append((rows.rdd.getNumPartitions(), rows.count()))
+
+    row = spark.range(4000).coalesce(1).select(
+        *[F.col("id").cast("double").alias(c) for c in enrich.NUMERIC_FEATURES], F.lit(1).alias("day_of_week"),
+        F.lit(1).alias("hour"), F.lit(0).alias("TX_FRAUD"))
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(enrich, "TASK_ROWS", -(-4000 // tasks))
+    monkeypatch.setattr(M, "forest_pipeline", lambda *args, **forest: Pipeline())
+    M.fit_forest(row)
+    assert seen[0][0] > spark.sparkContext.defaultParallelism and seen[0][1] == 4000

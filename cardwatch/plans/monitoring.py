@@ -250,7 +250,7 @@ FROM exposed e JOIN everyone a ON e.TERMINAL_ID = a.TERMINAL_ID
 
 def terminal_risk_windows(spark: SparkSession, root: str) -> DataFrame:
     """Each terminal's payments and frauds over the last 7 and 28 days, by date."""
-    return terminal_risk(distinct_transactions(C.tx(spark, root)))
+    return terminal_risk(_txd(spark, root, "TERMINAL_ID", "TX_DATETIME", "TX_FRAUD"))
 
 
 TERMINAL_RISK_WINDOWS_SQL = f"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators import batches, enrich, reports
 from cardwatch.operators import metrics as MT
 from cardwatch.operators import spatial as G
-from cardwatch.operators.rolling import customer_velocity
+from cardwatch.operators.rolling import customer_velocity, terminal_risk
 from cardwatch.plans import monitoring, quality, reach
 from cardwatch.sources.tables import CUSTOMERS, TERMINALS
 from conftest import tables_dir
@@ -272,3 +272,10 @@ def test_payments_are_compared_in_small_tasks(spark, monkeypatch, report):
     dealt = run()
     assert "RepartitionByExpression" in dealt._jdf.queryExecution().toString()
     assert sorted(dealt.collect()) == plain
+
+
+def test_windows_of_terminals_stay_in_small_tasks(spark):
+    txd = spark.range(400).select((F.col("id") % 50).alias("TERMINAL_ID"), F.lit(0).alias("TX_FRAUD"), F.timestamp_seconds(
+        F.lit(1_530_000_000) + F.col("id") * 20_000).cast("timestamp_ntz").alias("TX_DATETIME"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert terminal_risk(txd).rdd.getNumPartitions() == tasks > 1

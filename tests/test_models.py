@@ -157,3 +157,19 @@ def test_forest_learns_from_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(M, "forest_pipeline", lambda *args, **forest: Pipeline())
     M.fit_forest(row)
     assert seen[0][0] > spark.sparkContext.defaultParallelism and seen[0][1] == 4000
+
+
+def test_forest_learns_in_no_more_tasks_than_cores(spark, monkeypatch):
+    seen = []
+
+    class Pipeline:
+        def fit(self, rows):
+            seen.append((rows.rdd.getNumPartitions(), rows.count()))
+
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(4000).repartition(5 * cores).select(
+        *[F.col("id").cast("double").alias(c) for c in enrich.NUMERIC_FEATURES], F.lit(1).alias("day_of_week"),
+        F.lit(1).alias("hour"), F.lit(0).alias("TX_FRAUD"))
+    monkeypatch.setattr(M, "forest_pipeline", lambda *args, **forest: Pipeline())
+    M.fit_forest(rows)
+    assert seen == [(cores, 4000)]

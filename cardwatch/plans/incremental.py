@@ -42,7 +42,7 @@ def apply_batch(spark: SparkSession, root: str, payments: DataFrame, landed: str
     touched = {r["event_batch"]: r["n_new"] for r in new.collect()}
     known = payments.where(F.col("batch_name").isin(list(touched)) & F.col("landed_batch").isin([*earlier, landed]))
     features = E.feature_table(known, C.customers(spark, root), C.terminals(spark, root), keep_ids=True, **hot)
-    table = C.replace_partitions(features, path, "batch_name")
+    table = C.replace_partitions(features, path, "batch_name", gather=False)
     rows = table.where(F.col("batch_name").isin(list(touched))).groupBy(F.col("batch_name").alias("event_batch")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("TX_FRAUD") == 1).alias("n_fraud"))
     counts = spark.createDataFrame(list(touched.items()), "event_batch string, n_new long")

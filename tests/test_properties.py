@@ -274,6 +274,23 @@ def test_payments_are_compared_in_small_tasks(spark, monkeypatch, report):
     assert sorted(dealt.collect()) == plain
 
 
+def test_feature_joins_move_no_timestamps(spark):
+    def joins(plan):
+        children = plan.children()
+        below = [j for i in range(children.size()) for j in joins(children.apply(i))]
+        return below + [plan.output().mkString(" ")] if plan.nodeName() == "Join" else below
+
+    tx = spark.range(100).select(
+        F.col("id").alias("TRANSACTION_ID"), (F.col("id") % 7).alias("CUSTOMER_ID"), (F.col("id") % 5).alias("TERMINAL_ID"),
+        F.lit("17_06_2018-23_06_2018").alias("batch_name"), F.lit(1.5).alias("TX_AMOUNT"), F.lit(0).alias("TX_FRAUD"),
+        F.timestamp_seconds(F.col("id") * 5000).cast("timestamp_ntz").alias("TX_DATETIME"))
+    customers = spark.createDataFrame([(i, 1.0, 1.0, 1.0, 1.0, 1.0) for i in range(7)], CUSTOMERS)
+    terminals = spark.createDataFrame([(i, 1.0, 1.0) for i in range(5)], TERMINALS)
+    features = enrich.feature_table(tx, customers, terminals, keep_ids=True)
+    moved = joins(features._jdf.queryExecution().optimizedPlan())
+    assert len(moved) == 2 and not any("TX_DATETIME" in columns for columns in moved)
+
+
 def test_windows_of_terminals_stay_in_small_tasks(spark):
     txd = spark.range(400).select((F.col("id") % 50).alias("TERMINAL_ID"), F.lit(0).alias("TX_FRAUD"), F.timestamp_seconds(
         F.lit(1_530_000_000) + F.col("id") * 20_000).cast("timestamp_ntz").alias("TX_DATETIME"))

@@ -173,3 +173,12 @@ def test_forest_learns_in_no_more_tasks_than_cores(spark, monkeypatch):
     monkeypatch.setattr(M, "forest_pipeline", lambda *args, **forest: Pipeline())
     M.fit_forest(rows)
     assert seen == [(cores, 4000)]
+
+
+def test_drift_joins_move_no_payment_ids(spark, root, monkeypatch):
+    scored = []
+    monkeypatch.setattr(TR, "serving_model", lambda *args: None)
+    monkeypatch.setattr(M, "score", lambda model, rows, keep: scored.append(rows) or rows.select(
+        *keep, F.lit(0.0).alias("prediction")))
+    TR.score_drift_by_batch(spark, root)
+    assert "batch_name" in scored[0].columns and "TRANSACTION_ID" not in scored[0].columns

@@ -182,3 +182,20 @@ def test_drift_joins_move_no_payment_ids(spark, root, monkeypatch):
         *keep, F.lit(0.0).alias("prediction")))
     TR.score_drift_by_batch(spark, root)
     assert "batch_name" in scored[0].columns and "TRANSACTION_ID" not in scored[0].columns
+
+
+def test_forest_learns_on_all_cores_from_one_file(spark, monkeypatch):
+    seen = []
+
+    class Pipeline:
+        def fit(self, rows):
+            seen.append((rows.rdd.getNumPartitions(), rows.count()))
+
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(4000).coalesce(1).select(
+        *[F.col("id").cast("double").alias(c) for c in enrich.NUMERIC_FEATURES], F.lit(1).alias("day_of_week"),
+        F.lit(1).alias("hour"), F.lit(0).alias("TX_FRAUD"))
+    monkeypatch.setattr(enrich, "LEAST_TASK_ROWS", 4000 // cores)
+    monkeypatch.setattr(M, "forest_pipeline", lambda *args, **forest: Pipeline())
+    M.fit_forest(rows)
+    assert seen == [(cores, 4000)]
